@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -20,12 +21,13 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions concurrently and return their results in order.
 
     Every action ends before the first error is raised, so no write is left running.
-    The threads inherit the caller's job group and scheduler pool.
+    The threads inherit the caller's job group, scheduler pool and workspace.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
 
 

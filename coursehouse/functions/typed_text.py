@@ -1,4 +1,4 @@
-"""Read numbers and dates from CSV text.
+"""Read typed values from CSV text.
 
 Spark's casts alone are too forgiving (``1e3``, ``2025-1-7``, ``12d``) and too strict
 (``31.0`` is no int), so a pattern admits the text first and the cast checks the range.
@@ -6,6 +6,8 @@ Spark's casts alone are too forgiving (``1e3``, ``2025-1-7``, ``12d``) and too s
 
 from __future__ import annotations
 
+from coursehouse.functions.missing import null_if_missing
+
 _INTEGER = r"[+-]?[0-9]++"
 _WHOLE_NUMBER = rf"{_INTEGER}(?:\.0++)?"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?"
@@ -17,6 +19,15 @@ def _matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A *+{pattern} *+\z')"
 
 
+def _is_left_to_cast(text: str) -> str:
+    """With a digit at both ends and no point, an integer cast judges the text correctly.
+
+    Nearly all values are like that, and this test costs a fraction of a pattern match.
+    """
+    ends = [f"{end} >= '0' AND {end} < ':'" for end in (text, f"substring({text}, -1)")]
+    return f"({' AND '.join(ends)} AND NOT contains({text}, '.'))"
+
+
 def is_number(text: str) -> str:
     """An optional sign, ASCII digits, and optionally a point with more digits."""
     return _matches(text, _NUMBER)
@@ -28,13 +39,15 @@ def is_bigint(text: str) -> str:
 
 
 def read_as(text: str, kind: str) -> str:
-    """The text as a value of the number or date type ``kind``; null if it isn't one.
+    """The text as a value of the SQL type ``kind``; null if it is missing or unreadable.
 
     Integer types take whole values only. Money rounds to cents, halves away from zero.
     """
+    if kind == "string":
+        return null_if_missing(text, kind)
     if kind in ("int", "bigint"):
         whole = f"try_cast(substring_index({text}, '.', 1) AS {kind})"
-        return f"IF({_matches(text, _WHOLE_NUMBER)}, {whole}, NULL)"
+        return f"IF({_is_left_to_cast(text)} OR {_matches(text, _WHOLE_NUMBER)}, {whole}, NULL)"
     value = f"try_cast({text} AS {kind})"
     if kind == "date":
         return f"IF({_matches(text, _DAY)}, {value}, NULL)"

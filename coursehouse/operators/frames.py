@@ -47,3 +47,14 @@ def status_frame(
 def summarize(rows: DataFrame, *keys: str, **measures: str) -> DataFrame:
     """Group by ``keys``, if any, and name one SQL aggregate per keyword."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
+def computed_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly SQL expressions as columns, each evaluated once per row.
+
+    Spark copies a plain column's expression into every later filter on it, which repeats
+    the work and can make the generated code too long for the JVM to compile. It leaves the
+    output of a generator alone.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

@@ -56,13 +56,13 @@ def export_tables(
         rows, count = table.read(), table.row_count()
         if count == 0:
             return Outcome(EXPORT, name, "empty", 0)
-        unique_name = f"{name}-{uuid.uuid4().hex[:12]}"
-        draft, target = f"{folder}/_{unique_name}", export_path(folder, name)
-        write_csv(sort_by(rows, table.notes.get("order", ())), draft)
-        if files.exists(target):
-            files.make_folder(f"{folder}/_earlier")
-            files.move(target, export_path(f"{folder}/_earlier", unique_name))
-        files.move(draft, target)
+        target = export_path(folder, name)
+        with files.temporary_folder(folder) as drafts:
+            write_csv(sort_by(rows, table.notes.get("order", ())), export_path(drafts, name))
+            if files.exists(target):
+                files.make_folder(earlier := f"{folder}/_earlier")
+                files.move(target, export_path(earlier, f"{name}-{uuid.uuid4().hex[:12]}"))
+            files.move(export_path(drafts, name), target)
         return Outcome(EXPORT, name, EXPORTED, count)
 
     return for_each(

@@ -10,17 +10,31 @@ from coursehouse.entities import Entity
 from coursehouse.functions.literals import labels, literal
 from coursehouse.operators.cleaning import first_rows, missing_as_null
 from coursehouse.operators.frames import stack, summarize
-from coursehouse.operators.joins import lookup
+from coursehouse.operators.joins import having_keys, lookup
+from coursehouse.workspace import materialized
 
 
 def discarded_rows(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """The raw rows that silver drops, one per ``src_seq``, with the reason and their values.
 
     A row has a ``null_id``, is a further ``copy`` of the kept row, a later ``resend`` of the
-    same values, or a ``correction`` that never lands. Copies are counted before the
-    shuffle, and each row is compared with its id's kept row alone.
+    same values, or a ``correction`` that never lands.
+
+    Few ids repeat, so they are found first, from the id columns alone. Only their rows are
+    then compared, each with its id's kept row, after copies have been counted.
     """
-    return stack(_discarded(rows, entity) for entity, rows in raw.items())
+    ids = stack(
+        rows.selectExpr(*labels(entity=entity.name), f"{entity.key} AS id")
+        for entity, rows in raw.items()
+    )
+    counted = summarize(ids, "entity", "id", arrivals="count(*)")
+    contested = materialized(counted.where("arrivals > 1 OR id IS NULL"), "contested-ids")
+
+    def contested_rows(entity: Entity) -> DataFrame:
+        own = contested.where(f"entity = {literal(entity.name)}").selectExpr(f"id AS {entity.key}")
+        return having_keys(raw[entity], own, [entity.key], nulls_match=True)
+
+    return stack(_discarded(contested_rows(entity), entity) for entity in raw)
 
 
 def fill_report(raw: Mapping[Entity, DataFrame]) -> DataFrame:

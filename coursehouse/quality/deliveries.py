@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from coursehouse.entities import ENTITIES
 from coursehouse.functions.csv_fields import unquoted
-from coursehouse.functions.literals import literal_list
-from coursehouse.functions.missing import is_marker, null_if_missing
-from coursehouse.functions.typed_text import is_bigint, is_number
-from coursehouse.operators.frames import summarize
+from coursehouse.functions.literals import literal, literal_list
+from coursehouse.functions.missing import is_marker, is_present, null_if_missing
+from coursehouse.functions.typed_text import is_bigint, is_number, read_as
+from coursehouse.operators.frames import computed_once, summarize
 from coursehouse.sources.deliveries import Delivery
 
 _EXTRA_COLUMNS = "filter(header, name -> NOT array_contains(declared, name))"
@@ -55,23 +55,16 @@ def folder_check(files: DataFrame) -> DataFrame:
 
 def line_findings(delivery: Delivery) -> DataFrame:
     """Every malformed line, unreadable value and missing id, with the text at fault."""
-    return (
-        delivery.cells()
-        .where("problem IS NOT NULL")
-        .selectExpr(
-            "line_id",
-            "column_name",
-            "file_path",
-            "problem",
-            "IF(problem = 'missing_id', NULL, text) AS raw_value",
-        )
+    raw_value = "IF(problem = 'missing_id', NULL, text) AS raw_value"
+    return _faulty_cells(delivery).selectExpr(
+        "line_id", "column_name", "file_path", "problem", raw_value
     )
 
 
 def file_verdicts(delivery: Delivery) -> DataFrame:
     """Per file, its ``data_lines`` and its gravest flaw as ``status``, or else ``committed``."""
     flaws = summarize(
-        delivery.cells().where("problem IS NOT NULL"),
+        _faulty_cells(delivery),
         "file_path",
         malformed="bool_or(defect IS NOT NULL)",
         unreadable="bool_or(problem = 'unreadable')",
@@ -119,9 +112,10 @@ def inferred_types(delivery: Delivery) -> DataFrame:
         not_bigints=f"count_if(NOT {is_bigint('value')})",
         not_numbers=f"count_if(NOT {is_number('value')})",
     )
-    columns = delivery.files.selectExpr(
-        "file_path", "header", "explode(array_distinct(header)) AS column_name"
-    ).selectExpr("file_path", "column_name", "int(array_position(header, column_name)) - 1 AS place")
+    names = delivery.files.selectExpr("*", "explode(array_distinct(header)) AS column_name")
+    columns = names.selectExpr(
+        "file_path", "column_name", "int(array_position(header, column_name)) - 1 AS place"
+    )
     # Every line has a first field, so a file's fullest column tells how many lines count.
     sound_lines = "coalesce(max(fields) OVER (PARTITION BY file_path), 0)"
     return (
@@ -140,3 +134,17 @@ def inferred_types(delivery: Delivery) -> DataFrame:
             "lines - value_count AS missing_count",
         )
     )
+
+
+def _faulty_cells(delivery: Delivery) -> DataFrame:
+    """The cells that would break a typed load, with the ``problem``."""
+    kinds = {kind for entity in ENTITIES for kind in entity.types.values()} - {"string"}
+    unreadable = " ".join(
+        f"WHEN {literal(kind)} THEN {read_as('text', kind)} IS NULL" for kind in sorted(kinds)
+    )
+    problem = f"""CASE
+        WHEN defect IS NOT NULL THEN defect
+        WHEN NOT {is_present("text")} THEN IF(slot = 0, 'missing_id', NULL)
+        WHEN CASE kind {unreadable} END THEN 'unreadable'
+    END"""
+    return computed_once(delivery.cells(), problem=problem).where("problem IS NOT NULL")

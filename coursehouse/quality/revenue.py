@@ -20,24 +20,30 @@ def revenue_bridge(raw_payments: DataFrame, courses: DataFrame) -> DataFrame:
     one, and each kept row is then moved to its own bucket. So the copies of an id never
     have to meet in one task.
     """
-    arrived = with_defaults(raw_payments, PAYMENTS).selectExpr(
-        "currency", "amount", "IF(payment_id IS NULL, 'null_id', 'duplicate') AS bucket", "1 AS sign"
+    totals = {"payments": "count(*)", "amount": money_sum()}
+    booked = with_defaults(raw_payments, PAYMENTS).selectExpr(
+        "*", "IF(payment_id IS NULL, 'null_id', 'duplicate') AS bucket"
     )
+    kept = summarize(clean(raw_payments, PAYMENTS), "currency", "course_id", "status", **totals)
     listed = courses.selectExpr("course_id", "true AS listed")
     own_bucket = f"""CASE
         WHEN {COMPLETED} AND listed THEN 'reported'
         WHEN {COMPLETED} THEN 'unknown_course'
         ELSE 'not_completed'
     END"""
-    moved = lookup(clean(raw_payments, PAYMENTS), listed, "course_id", "left").selectExpr(
-        "currency", "amount", f"stack(2, 'duplicate', -1, {own_bucket}, 1) AS (bucket, sign)"
+    moved = lookup(kept, listed, "course_id", "left").selectExpr(
+        "currency",
+        f"""stack(2,
+            'duplicate', -payments, -amount,
+            {own_bucket}, payments, amount
+        ) AS (bucket, payments, amount)""",
     )
     return summarize(
-        stack([arrived, moved]),
+        stack([summarize(booked, "currency", "bucket", **totals), moved]),
         "currency",
         "bucket",
-        payment_rows="sum(sign)",
-        total_amount=money_sum("IF(sign > 0, amount, -amount)"),
+        payment_rows="sum(payments)",
+        total_amount="sum(amount)",
     ).where("payment_rows > 0")
 
 

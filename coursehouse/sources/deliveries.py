@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.functions.csv_fields import header_names, split_fields, unquoted
 from coursehouse.functions.literals import literal, literal_list
-from coursehouse.functions.missing import is_present, null_if_missing
 from coursehouse.functions.typed_text import read_as
+from coursehouse.operators.frames import computed_once, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.workspace import materialized_with
 
@@ -33,22 +32,20 @@ def describe_files(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
         f"WHEN {_is_file_of(entity)} THEN array({literal_list(entity.columns)})"
         for entity in entities
     )
-    return (
-        _lines_of(lines, entities)
-        .groupBy("file_path")
-        .agg(
-            F.expr("min(line_id) AS header_line_id"),
-            F.expr("min_by(line_text, line_id) AS first_line"),
-            F.expr("count_if(line_text != '') AS filled_lines"),
-        )
-        .selectExpr(
-            "file_path",
-            f"CASE {entity_name} END AS entity",
-            "header_line_id",
-            "filled_lines - IF(first_line != '', 1, 0) AS data_lines",
-            f"{header_names('first_line')} AS header",
-            f"CASE {declared} END AS declared",
-        )
+    files = summarize(
+        _lines_of(lines, entities),
+        "file_path",
+        header_line_id="min(line_id)",
+        first_line="min_by(line_text, line_id)",
+        filled_lines="count_if(line_text != '')",
+    )
+    return files.selectExpr(
+        "file_path",
+        f"CASE {entity_name} END AS entity",
+        "header_line_id",
+        "filled_lines - IF(first_line != '', 1, 0) AS data_lines",
+        f"{header_names('first_line')} AS header",
+        f"CASE {declared} END AS declared",
     )
 
 
@@ -75,18 +72,13 @@ class Delivery:
         """Every data line with its still quoted ``fields``, and its ``defect`` if malformed."""
         layouts = self.files.drop("header", "declared", "data_lines")
         filled = _lines_of(self._lines, entities or self._wanted).where("line_text != ''")
-        # A generator keeps later filters from being pushed into the split and repeating it.
-        return (
-            lookup(filled, layouts, "file_path")
-            .where("line_id > header_line_id")
-            .selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
-            .selectExpr(
-                "*",
-                """CASE
-                    WHEN fields IS NULL THEN 'broken_quoting'
-                    WHEN size(fields) > width THEN 'too_many_fields'
-                END AS defect""",
-            )
+        data_lines = lookup(filled, layouts, "file_path").where("line_id > header_line_id")
+        return computed_once(data_lines, fields=split_fields("line_text")).selectExpr(
+            "*",
+            """CASE
+                WHEN fields IS NULL THEN 'broken_quoting'
+                WHEN size(fields) > width THEN 'too_many_fields'
+            END AS defect""",
         )
 
     def malformed_lines(self) -> DataFrame:
@@ -99,53 +91,29 @@ class Delivery:
 
         Absent, missing and unreadable values are null; no default is filled.
         """
-        origin = ("file_path", "header_line_id")
-        texts = [
-            f"{_field_text(slot)} AS {column}" for slot, column in enumerate(entity.columns)
-        ]
-        values = [
-            f"{null_if_missing(name, kind) if kind == 'string' else read_as(name, kind)} AS {name}"
-            for name, kind in entity.types.items()
-        ]
         sound = self.records([entity]).where("defect IS NULL")
-        return sound.selectExpr("line_id", *texts, *origin).selectExpr("line_id", *values, *origin)
+        texts = {column: _field_text(slot) for slot, column in enumerate(entity.columns)}
+        values = [f"{read_as(name, kind)} AS {name}" for name, kind in entity.types.items()]
+        return computed_once(sound, **texts).selectExpr(
+            "line_id", *values, "file_path", "header_line_id"
+        )
 
     def cells(self) -> DataFrame:
         """One row per declared column of a sound line, and one, named ``*``, per malformed line.
 
-        ``text`` is the unquoted field, null if absent, or the whole malformed line.
-        ``problem`` says why the cell would break a typed load, if it would.
+        Beside the columns of ``records``, a cell has its ``column_name``, its ``slot`` among
+        the declared columns and its SQL type ``kind``. ``text`` is the unquoted field, null
+        if absent, or the whole malformed line.
         """
         declared = " ".join(
             f"WHEN entity = {literal(entity.name)} THEN {_column_array(entity.types)}"
             for entity in self._wanted
         )
         whole_line = _column_array({"*": "string"})
-        kinds = {kind for entity in self._wanted for kind in entity.types.values()} - {"string"}
-        unreadable = " ".join(
-            f"WHEN {literal(kind)} THEN {read_as('text', kind)} IS NULL" for kind in sorted(kinds)
-        )
-        problem = f"""CASE
-            WHEN defect IS NOT NULL THEN defect
-            WHEN NOT {is_present("text")} THEN IF(slot = 0, 'missing_id', NULL)
-            WHEN CASE kind {unreadable} END THEN 'unreadable'
-        END"""
-        return (
-            self.records()
-            .selectExpr(
-                "*", f"inline(CASE WHEN defect IS NOT NULL THEN {whole_line} {declared} END)"
-            )
-            .selectExpr("*", f"IF(defect IS NULL, {_field_text('slot')}, line_text) AS text")
-            .selectExpr(
-                "line_id",
-                "file_path",
-                "entity",
-                "column_name",
-                "text",
-                "defect",
-                f"{problem} AS problem",
-            )
+        columns = self.records().selectExpr(
+            "*", f"inline(CASE WHEN defect IS NOT NULL THEN {whole_line} {declared} END)"
         )
+        return computed_once(columns, text=f"IF(defect IS NULL, {_field_text('slot')}, line_text)")
 
 
 def _is_file_of(entity: Entity) -> str:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It offers no way to delete."""
+    """The Hadoop file system that holds ``location``. It deletes only its temporary folders."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -30,6 +32,16 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in ``parent``, and remove that folder when the block ends."""
+        made = f"{parent}/_work-{uuid.uuid4().hex}"
+        self.make_folder(made)
+        try:
+            yield made
+        finally:
+            self._hadoop.delete(self._path(made), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a path that must be free."""
         if self.exists(target):

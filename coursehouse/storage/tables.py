@@ -139,15 +139,25 @@ class Table:
         return self._store(rows, base, notes)
 
     def compact(self) -> int:
-        """Rewrite many small loads as one with evenly sized files."""
+        """Rewrite many small loads as one with evenly sized files.
+
+        The new load stands for the current version, so a summary that has read up to there
+        carries on without a rebuild.
+        """
         partition_by = self._commit.partition_by
         evened = self.read().hint("rebalance", *filter(None, [partition_by]))
-        return self.replace(evened, self.notes, partition_by)
+        load = self._write(evened, self.version, partition_by)
+        self._publish(
+            dataclasses.replace(
+                self._commit, loads=(load,) if load.rows else (), rewritten_in=self.version
+            )
+        )
+        return load.rows
 
     def drop(self) -> None:
         """Make the table absent. Its files stay, and show up in ``unused_folders``."""
         if self.exists:
-            self._publish(Commit(version=self.version + 1, rewritten_in=self.version + 1))
+            self._publish(Commit(rewritten_in=self.version + 1))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, empty and unfinished loads, for a retention job to remove."""
@@ -184,21 +194,20 @@ class Table:
 
     def _store(self, rows: DataFrame, base: Commit, notes: Notes | None) -> int:
         """Write ``rows`` as a new load and commit it on top of ``base``."""
-        version = self.version + 1
         schema = _widened(base.schema, rows.schema)
-        name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-        count = self._write(rows, name, base.partition_by)
-        merged_notes = {**base.notes, **(notes or {})}
-        if count or schema != base.schema or merged_notes != base.notes:
-            loads = (*base.loads, Load(version, name, count)) if count else base.loads
-            self._publish(
-                dataclasses.replace(
-                    base, version=version, schema=schema, loads=loads, notes=merged_notes
-                )
-            )
-        return count
+        load = self._write(rows, self.version + 1, base.partition_by)
+        changed = dataclasses.replace(
+            base,
+            schema=schema,
+            loads=(*base.loads, load) if load.rows else base.loads,
+            notes={**base.notes, **(notes or {})},
+        )
+        if changed != base:
+            self._publish(changed)
+        return load.rows
 
-    def _write(self, rows: DataFrame, name: str, partition_by: str | None) -> int:
+    def _write(self, rows: DataFrame, version: int, partition_by: str | None) -> Load:
+        name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         if partition_by:
@@ -206,9 +215,10 @@ class Table:
             writer.partitionBy(partition_by, _LOAD_COLUMN).parquet(self.folder)
         else:
             counted.write.parquet(f"{self.folder}/{_LOAD_COLUMN}={name}")
-        return written.get["rows"]
+        return Load(version, name, written.get["rows"])
 
-    def _publish(self, commit: Commit) -> None:
+    def _publish(self, content: Commit) -> None:
+        commit = dataclasses.replace(content, version=self.version + 1)
         publish_commit(self._files, self.folder, commit)
         self._commit = commit
 

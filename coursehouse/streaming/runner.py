@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from coursehouse.storage.lakehouse import Lakehouse
+from coursehouse.workspace import temporary_workspace
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,14 @@ def start(
 
     Spark replays a batch that was interrupted, so ``apply`` must be harmless to repeat.
     """
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with temporary_workspace(lake.spark):
+            apply(batch)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        rows.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{lake.root}/streams/{name}")
         .trigger(**trigger)
         .start()
