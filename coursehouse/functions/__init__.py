@@ -1 +1,5 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text."""
+"""Scalar building blocks. Each takes and returns Spark SQL expression text.
+
+A job applies these to dozens of columns. Text reaches the JVM in one call per expression,
+where ``Column`` objects need several calls per operator and would dominate a small load.
+"""

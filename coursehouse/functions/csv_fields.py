@@ -13,20 +13,20 @@ _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def split_fields(line: str) -> str:
-    """The line's fields with their quotes still on; null if its quoting is broken."""
+    """The line's fields without their quoting; null if the quoting is broken."""
+    quoted_fields = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
+        WHEN {line} RLIKE r'{_LINE}' THEN transform({quoted_fields}, field -> {_unquoted("field")})
     END"""
 
 
-def unquoted(field: str) -> str:
-    """The text that a field from ``split_fields`` stands for."""
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
-
-
 def header_names(line: str) -> str:
     """The names in a header line, without a byte order mark; none if it is empty or broken."""
     text = rf"nullif(regexp_replace({line}, r'\A\x{{FEFF}}', ''), '')"
-    return f"coalesce(transform({split_fields(text)}, field -> {unquoted('field')}), array())"
+    return f"coalesce({split_fields(text)}, array())"
+
+
+def _unquoted(field: str) -> str:
+    inside = f"substring({field}, 2, length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

@@ -1,14 +1,12 @@
-"""Python values as Spark SQL literals."""
+"""The library's own constants, such as defaults and entity names, as Spark SQL literals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 
-def literal(value: str | int | None) -> str:
-    """A text or whole-number literal; ``None`` is a null text."""
-    if value is None:
-        return "CAST(NULL AS string)"
+def literal(value: str | int) -> str:
+    """A text or whole-number literal."""
     if isinstance(value, str):
         escaped = value.replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
@@ -20,6 +18,6 @@ def literal_list(values: Iterable[str | int]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
-def labels(**values: str | int | None) -> list[str]:
+def labels(**values: str | int) -> list[str]:
     """Constant columns for ``selectExpr``."""
     return [f"{literal(value)} AS {name}" for name, value in values.items()]

@@ -2,48 +2,65 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coursehouse.concurrency import together
-from coursehouse.operators.frames import stack, summarize
+from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.sources.silver import Silver
 from coursehouse.storage.lakehouse import GOLD, Lakehouse
-from coursehouse.workspace import materialized
+from coursehouse.workspace import materialized, temporary_workspace
 
+COMPLETION_MODEL = "completion_model"
 COMPLETION_SCORES = "completion_scores"
 COMPLETION_QUALITY = "completion_quality"
 
 # The model's inputs, as SQL over an enrollment's student, course and activity. Null counts
 # as 0. Logarithms and bounds tame the shared account and implausible values.
-PREDICTORS = (
-    "log1p(sittings)",
-    "sittings IS NULL",
-    "log1p(minutes)",
-    "quizzes > 0",
-    "try_divide(quiz_points, 100 * quizzes)",
-    "assignments > 0",
-    "try_divide(assignment_points, 100 * assignments)",
-    "log1p(student_sittings)",
-    "student_quiz / 100",
-    "log1p(course_sittings)",
-    "subscription_type = 'premium'",
-    "subscription_type = 'basic'",
-    "least(greatest(age, 0), 100) / 100",
-    "difficulty_level = 'Advanced'",
-    "difficulty_level = 'Intermediate'",
-    "log1p(least(greatest(duration_hours, 0), 200))",
-    "price > 0",
-)
+PREDICTORS = {
+    "log_sittings": "log1p(sittings)",
+    "never_studied": "sittings IS NULL",
+    "log_minutes": "log1p(minutes)",
+    "took_quizzes": "quizzes > 0",
+    "quiz_level": "try_divide(quiz_points, 100 * quizzes)",
+    "took_assignments": "assignments > 0",
+    "assignment_level": "try_divide(assignment_points, 100 * assignments)",
+    "log_student_sittings": "log1p(student_sittings)",
+    "student_quiz_level": "student_quiz / 100",
+    "log_course_sittings": "log1p(course_sittings)",
+    "is_premium": "subscription_type = 'premium'",
+    "is_basic": "subscription_type = 'basic'",
+    "age_level": "least(greatest(age, 0), 100) / 100",
+    "is_advanced": "difficulty_level = 'Advanced'",
+    "is_intermediate": "difficulty_level = 'Intermediate'",
+    "log_duration": "log1p(least(greatest(duration_hours, 0), 200))",
+    "is_paid": "price > 0",
+}
+INTERCEPT = "intercept"
+
+
+def build_completion_scores(lake: Lakehouse, silver: Silver, cutoff: date) -> DataFrame:
+    """Train and store a model, then store its scores and test quality; return the scores."""
+    model, scores = lake.table(GOLD, COMPLETION_MODEL), lake.table(GOLD, COMPLETION_SCORES)
+    with temporary_workspace(lake.spark):
+        examples = materialized(enrollment_examples(silver, cutoff), "examples")
+        model.replace(train(examples))
+        scored = score(examples, model.read())
+        together(
+            lake.spark,
+            lambda: scores.replace(scored.select("enrollment_id", "split", "label", "p_complete")),
+            lambda: lake.table(GOLD, COMPLETION_QUALITY).replace(ranking_quality(scored)),
+        )
+    return scores.read()
 
 
 def enrollment_examples(silver: Silver, cutoff: date) -> DataFrame:
-    """Every enrollment with its ``label``, ``split``, ``sittings`` and ``predictors``.
+    """Every enrollment with its ``label``, ``split``, ``sittings`` and the predictors.
 
     Finished enrollments from before ``cutoff`` are ``train``, other finished ones ``test``,
     and the rest ``open``. Status and progress would give the answer away and are no input.
@@ -70,7 +87,6 @@ def enrollment_examples(silver: Silver, cutoff: date) -> DataFrame:
     rows = lookup(silver.enrollments, effort, ["student_id", "course_id"], "left")
     rows = lookup(rows, silver.students.join(habits, "student_id", "left"), "student_id", "left")
     rows = lookup(rows, silver.courses.join(demands, "course_id", "left"), "course_id", "left")
-    predictors = ", ".join(f"coalesce(double({sql}), 0D)" for sql in PREDICTORS)
     return rows.selectExpr(
         "enrollment_id",
         "CASE status WHEN 'completed' THEN 1 WHEN 'dropped' THEN 0 END AS label",
@@ -80,28 +96,34 @@ def enrollment_examples(silver: Silver, cutoff: date) -> DataFrame:
             ELSE 'test'
         END AS split""",
         "coalesce(sittings, 0) AS sittings",
-        f"array({predictors}) AS predictors",
+        *(f"coalesce(double({sql}), 0D) AS {name}" for name, sql in PREDICTORS.items()),
     )
 
 
-def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the ``train`` examples and store it at a new path.
+def train(examples: DataFrame) -> DataFrame:
+    """Fit a logistic regression to the ``train`` examples: one ``weight`` per ``term``.
 
     One blank example of each label acts as a prior, so a model exists even while no
     enrollment, or only one kind, has finished.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "int(id) AS label", f"array_repeat(0D, {len(PREDICTORS)}) AS predictors"
-    )
-    labelled = stack([examples.where("split = 'train'").select("label", "predictors"), prior])
+    spark = examples.sparkSession
+    blanks = (f"0D AS {name}" for name in PREDICTORS)
+    prior = spark.range(2, numPartitions=1).selectExpr("int(id) AS label", *blanks)
+    labelled = stack([examples.where("split = 'train'").selectExpr("label", *PREDICTORS), prior])
+    features = array_to_vector(F.expr(f"array({', '.join(PREDICTORS)})"))
     learner = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
-    learner.fit(_with_features(labelled)).save(model_path)
+    fitted = learner.fit(labelled.withColumn("features", features))
+    weights = zip(PREDICTORS, fitted.coefficients.toArray().tolist(), strict=True)
+    terms = [(INTERCEPT, fitted.intercept), *weights]
+    return small_frame(spark, terms, "term string, weight double").coalesce(1)
 
 
-def score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add ``p_complete``, the stored model's probability of completion."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(examples))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("p_complete"))
+def score(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``p_complete``, the probability of completion by a model from ``train``."""
+    weights = dict(model.collect())
+    terms = " + ".join(f"{weights[name]!r}D * {name}" for name in PREDICTORS)
+    log_odds = f"{weights[INTERCEPT]!r}D + {terms}"
+    return examples.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS p_complete")
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -122,23 +144,3 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         dropped="sum(lost)",
         area_under_roc="try_divide(sum(done * beaten), double(sum(done)) * sum(lost))",
     )
-
-
-def build_completion_scores(lake: Lakehouse, silver: Silver, cutoff: date) -> DataFrame:
-    """Train and store a model, then store its scores and test quality; return the scores."""
-    examples = materialized(enrollment_examples(silver, cutoff), "examples")
-    model_path = f"{lake.root}/models/completion-{uuid.uuid4().hex[:12]}"
-    train(examples, model_path)
-    scored = score(examples, model_path)
-    scores = lake.table(GOLD, COMPLETION_SCORES)
-    notes = {"model": model_path}
-    together(
-        lake.spark,
-        lambda: scores.replace(scored.select("enrollment_id", "split", "label", "p_complete"), notes),
-        lambda: lake.table(GOLD, COMPLETION_QUALITY).replace(ranking_quality(scored), notes),
-    )
-    return scores.read()
-
-
-def _with_features(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector("predictors"))

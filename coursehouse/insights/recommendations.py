@@ -3,6 +3,10 @@
 Courses come in series, so the best hint is the course that a student took last. A course's
 score is the share of moves from that last course that lead to it, smoothed towards overall
 popularity. Where few have moved on from a course, popularity decides.
+
+The model is a set of ranked lists: all courses by popularity, and each course's successors.
+Someone with k enrollments finds their five best new courses within the first k + 5 entries
+of two lists. So the result is exact, although no student meets the whole catalog.
 """
 
 from __future__ import annotations
@@ -11,13 +15,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from coursehouse.concurrency import together
+from coursehouse.functions.literals import labels
 from coursehouse.insights.paths import course_moves, path_steps
 from coursehouse.operators.frames import stack, summarize
-from coursehouse.operators.joins import having_keys, lacking_keys, lookup
-from coursehouse.operators.sequences import with_position
+from coursehouse.operators.joins import having_keys, lookup
+from coursehouse.operators.sequences import expand_ranges, with_position
 from coursehouse.sources.silver import Silver
 from coursehouse.storage.lakehouse import GOLD, Lakehouse
-from coursehouse.workspace import materialized, materialized_with
+from coursehouse.workspace import materialized, materialized_with, temporary_workspace
 
 RECOMMENDATIONS = "course_recommendations"
 RECOMMENDATION_QUALITY = "course_recommendation_quality"
@@ -27,63 +33,6 @@ PER_STUDENT = 5
 SMOOTHING = 20
 
 _SEAT = ["student_id", "course_id"]
-_ENTRIES_PER_STRETCH = 10_000
-
-
-class NextCourseModel:
-    """Ranked lists learned from ``history``, the ``path_steps`` of the past.
-
-    Each course has a list of its successors, and the list without a ``source`` holds all
-    courses by popularity. Someone with k courses finds their best five new ones within the
-    first k + 5 entries of a list, so the result is exact although no student is ever
-    combined with the whole catalog.
-    """
-
-    def __init__(self, history: DataFrame):
-        history = materialized(history, "history")
-        self._taken = history.select(*_SEAT).distinct()
-        self.students = summarize(
-            history,
-            "student_id",
-            taken="count(DISTINCT course_id)",
-            last_course="max_by(course_id, struct(enrollment_date, enrollment_id))",
-        )
-        self._entries = _ranked_lists(self._taken, course_moves(history))
-        self._lists = summarize(
-            self._entries, "source", first="min(position)", last="max(position)", moves="sum(moves)"
-        )
-
-    def recommend(self) -> DataFrame:
-        """``(student_id, rank, course_id, score)`` for every student with history."""
-        best = self._best_new_courses("explode(array(last_course, NULL))")
-        departures = self._lists.selectExpr("source AS last_course", "moves")
-        scales = lookup(self.students, departures, "last_course", "left")
-        return best.join(scales, "student_id").selectExpr(
-            "student_id", "rank", "course_id", f"appeal / (coalesce(moves, 0) + {SMOOTHING}) AS score"
-        )
-
-    def recommend_by_popularity(self) -> DataFrame:
-        """The baseline: the new courses with the most students; ties go to the lower id."""
-        return self._best_new_courses("bigint(NULL)")
-
-    def _best_new_courses(self, sources: str) -> DataFrame:
-        """Each student's best new courses on the lists that the SQL ``sources`` names."""
-        wanted = self.students.selectExpr("student_id", "taken", f"{sources} AS source")
-        # A long stretch of a list is cut up and spread before it is expanded.
-        positions = (
-            lookup(wanted, self._lists, "source")
-            .selectExpr("student_id", "first", f"least(last, first + taken + {PER_STUDENT - 1}) AS stop")
-            .selectExpr("*", f"explode(sequence(first, stop, {_ENTRIES_PER_STRETCH}L)) AS start")
-            .repartition("student_id", "start")
-            .selectExpr(
-                "student_id",
-                f"explode(sequence(start, least(stop, start + {_ENTRIES_PER_STRETCH - 1}))) AS position",
-            )
-        )
-        offers = summarize(lookup(positions, self._entries, "position"), *_SEAT, appeal="max(appeal)")
-        rank = "row_number() OVER (PARTITION BY student_id ORDER BY appeal DESC, course_id)"
-        new = lacking_keys(offers, self._taken, _SEAT)
-        return new.selectExpr("*", f"{rank} AS rank").where(f"rank <= {PER_STUDENT}")
 
 
 def build_recommendations(lake: Lakehouse, silver: Silver, cutoff: date) -> DataFrame:
@@ -91,37 +40,107 @@ def build_recommendations(lake: Lakehouse, silver: Silver, cutoff: date) -> Data
 
     Later enrollments serve only to count hits, which are stored beside those of the baseline.
     """
-    steps = lookup(path_steps(silver), silver.students.select("student_id"), "student_id")
+    table, quality = lake.table(GOLD, RECOMMENDATIONS), lake.table(GOLD, RECOMMENDATION_QUALITY)
     is_history = f"enrollment_date < DATE '{cutoff}'"
-    model = NextCourseModel(steps.where(is_history))
-    table = lake.table(GOLD, RECOMMENDATIONS)
-    table.replace(model.recommend())
-
-    later = steps.where(f"NOT {is_history}").select(*_SEAT).distinct()
-    groups = {
-        "evaluated_students": having_keys(model.students, later.select("student_id").distinct(), ["student_id"]),
-        "hits": having_keys(table.read(), later, _SEAT),
-        "baseline_hits": having_keys(model.recommend_by_popularity(), later, _SEAT),
-    }
-    members = stack(rows.selectExpr(f"'{name}' AS name", "student_id") for name, rows in groups.items())
-    counts = summarize(members.distinct(), **{name: f"count_if(name = '{name}')" for name in groups})
-    lake.table(GOLD, RECOMMENDATION_QUALITY).replace(counts)
+    known = lookup(path_steps(silver), silver.students.select("student_id"), "student_id")
+    with temporary_workspace(lake.spark):
+        steps = materialized(known, "steps")
+        ranked = materialized(rank_new_courses(steps.where(is_history)), "ranked")
+        chosen = ranked.where("ranking = 'model'").drop("ranking")
+        together(
+            lake.spark,
+            lambda: table.replace(chosen),
+            lambda: quality.replace(count_hits(ranked, steps.where(f"NOT {is_history}"))),
+        )
     return table.read()
 
 
-def _ranked_lists(taken: DataFrame, moves: DataFrame) -> DataFrame:
-    """All lists end to end, each by falling ``appeal``, with every entry's ``position``."""
-    audiences, found = materialized_with(
-        summarize(taken, "course_id", students="count(*)"), "audiences", seats="sum(students)"
+def rank_new_courses(history: DataFrame) -> DataFrame:
+    """Each student's best new courses, by the ``model`` and by ``popularity`` as a baseline.
+
+    ``history`` holds stored ``path_steps``. Equal scores go to the lower course id.
+    """
+    entries, catalog_size = _ranked_lists(history)
+    offers = lookup(_positions_to_read(history, entries, catalog_size), entries, "position")
+    scored = offers.selectExpr(
+        *_SEAT,
+        f"(moves + {SMOOTHING} * popularity) / (departures + {SMOOTHING}) AS model",
+        "popularity",
+    )
+    courses = summarize(
+        stack([scored, history.selectExpr(*_SEAT, "true AS taken")], fill_gaps=True),
+        *_SEAT,
+        taken="max(taken)",
+        model="max(model)",
+        popularity="max(popularity)",
+    )
+    rank = "row_number() OVER (PARTITION BY student_id, ranking ORDER BY score DESC, course_id)"
+    return (
+        courses.where("taken IS NULL")
+        .unpivot(_SEAT, ["model", "popularity"], "ranking", "score")
+        .selectExpr("ranking", "student_id", f"{rank} AS rank", "course_id", "score")
+        .where(f"rank <= {PER_STUDENT}")
+    )
+
+
+def count_hits(ranked: DataFrame, later: DataFrame) -> DataFrame:
+    """Of the students who were advised and enrolled ``later``, how many each ranking got right."""
+    seats = later.select(*_SEAT).distinct()
+    returned = having_keys(ranked, seats.select("student_id").distinct(), ["student_id"])
+    students = stack(
+        [
+            returned.selectExpr("student_id", *labels(ranking="any")),
+            having_keys(ranked, seats, _SEAT).select("student_id", "ranking"),
+        ]
     )
-    priors = audiences.selectExpr(
-        "course_id", f"{SMOOTHING} * students / {found['seats'] or 1} AS prior"
+    return summarize(
+        students.distinct(),
+        evaluated_students="count_if(ranking = 'any')",
+        hits="count_if(ranking = 'model')",
+        baseline_hits="count_if(ranking = 'popularity')",
     )
+
+
+def _ranked_lists(history: DataFrame) -> tuple[DataFrame, int]:
+    """All lists end to end with each entry's ``position``, and the length of the first list.
+
+    The first list has no ``source`` and holds all courses by popularity.
+    """
+    counts = summarize(history, "course_id", students="count(DISTINCT student_id)")
+    moves, (audiences, totals) = together(
+        history.sparkSession,
+        lambda: course_moves(history),
+        lambda: materialized_with(counts, "audiences", courses="count(*)", seats="sum(students)"),
+    )
+    popular = audiences.selectExpr("course_id", f"students / {totals['seats'] or 1} AS popularity")
     successors = moves.selectExpr("source", "target AS course_id", "weight AS moves")
     entries = stack(
         [
-            lookup(successors, priors, "course_id"),
-            priors.selectExpr("*", "bigint(NULL) AS source", "0L AS moves"),
+            popular.selectExpr("*", "bigint(NULL) AS source", "0L AS moves"),
+            lookup(successors, popular, "course_id"),
         ]
-    ).selectExpr("source", "course_id", "moves", "moves + prior AS appeal", "-appeal AS falling")
-    return with_position(entries, ["source", "falling", "course_id"]).drop("falling")
+    ).selectExpr("*", f"-(moves + {SMOOTHING} * popularity) AS falling")
+    numbered = with_position(entries, ["source", "falling", "course_id"])
+    return numbered.drop("falling"), totals["courses"]
+
+
+def _positions_to_read(history: DataFrame, entries: DataFrame, catalog_size: int) -> DataFrame:
+    """Per student, the head of the popularity list and of their last course's list."""
+    students = summarize(
+        history,
+        "student_id",
+        depth=f"count(*) + {PER_STUDENT}",
+        source="max_by(course_id, struct(enrollment_date, enrollment_id))",
+    )
+    lists = summarize(
+        entries, "source", head="min(position)", length="count(*)", departures="sum(moves)"
+    )
+    heads = lookup(students, lists, "source", "left").selectExpr(
+        "student_id",
+        "coalesce(departures, 0) AS departures",
+        f"""stack(2,
+            1L, least(depth, {catalog_size}),
+            head, head + least(depth, length) - 1
+        ) AS (first, last)""",
+    )
+    return expand_ranges(heads, "first", "last", "position")

@@ -12,7 +12,7 @@ from coursehouse.operators.frames import summarize
 from coursehouse.reports.students import student_activity_totals
 from coursehouse.sources.silver import Silver
 from coursehouse.storage.lakehouse import GOLD, Lakehouse
-from coursehouse.workspace import materialized_with
+from coursehouse.workspace import materialized_with, temporary_workspace
 
 STUDENT_SEGMENTS = "student_segments"
 SEGMENT_CENTERS = "student_segment_centers"
@@ -64,15 +64,16 @@ def with_segments(profiles: DataFrame) -> DataFrame:
 
 def build_segments(lake: Lakehouse, silver: Silver) -> DataFrame:
     """Store each student's segment and each segment's center; return the former."""
-    segmented = with_segments(study_profiles(silver))
-    means = {measure: f"avg({measure})" for measure in MEASURES}
-    centers = summarize(segmented, "segment", students="count(*)", **means)
     table = lake.table(GOLD, STUDENT_SEGMENTS)
-    together(
-        lake.spark,
-        lambda: table.replace(segmented),
-        lambda: lake.table(GOLD, SEGMENT_CENTERS).replace(centers),
-    )
+    means = {measure: f"avg({measure})" for measure in MEASURES}
+    with temporary_workspace(lake.spark):
+        segmented = with_segments(study_profiles(silver))
+        centers = summarize(segmented, "segment", students="count(*)", **means)
+        together(
+            lake.spark,
+            lambda: table.replace(segmented),
+            lambda: lake.table(GOLD, SEGMENT_CENTERS).replace(centers),
+        )
     return table.read()
 
 

@@ -7,9 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from coursehouse.functions.literals import literal
+from pyspark.sql.types import StructField, StructType
 
 
 def stack(frames: Iterable[DataFrame], fill_gaps: bool = False) -> DataFrame:
@@ -26,21 +24,20 @@ def sort_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.orderBy(*terms) if terms else rows
 
 
-def status_frame(
-    spark: SparkSession, rows: Sequence[Sequence[str | int | None]], schema: str | StructType
+def small_frame(
+    spark: SparkSession, rows: Sequence[Sequence[str | float | None]], schema: str | StructType
 ) -> DataFrame:
-    """A few rows of text and counts as an inline table, which needs no Python worker."""
+    """No rows or a few, as an inline table. ``createDataFrame`` would start Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    kinds = [field.dataType.simpleString() for field in fields]
-    tuples = [
-        ", ".join(
-            f"CAST({'NULL' if value is None else literal(value)} AS {kind})"
-            for value, kind in zip(row, kinds, strict=True)
-        )
-        for row in rows or [[None] * len(kinds)]
-    ]
-    names = ", ".join(f"`{field.name}`" for field in fields)
-    table = spark.sql(f"SELECT * FROM VALUES ({'), ('.join(tuples)}) AS inline_rows({names})")
+    cells = {}
+
+    def cell(value: str | float | None, field: StructField) -> str:
+        cells[name := f"cell{len(cells)}"] = value
+        return f"CAST(:{name} AS {field.dataType.simpleString()})"
+
+    tuples = [", ".join(map(cell, row, fields)) for row in rows or [[None] * len(fields)]]
+    names = ", ".join(f"`{name}`" for name in fields.names)
+    table = spark.sql(f"VALUES ({'), ('.join(tuples)}) AS inline_rows({names})", args=cells)
     return table if rows else table.limit(0)
 
 

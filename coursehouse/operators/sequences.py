@@ -63,3 +63,16 @@ def with_previous(
         for column in columns
     ]
     return in_runs.selectExpr("*", *previous).where(f"_run = {own_run}").drop("_run", "_position")
+
+
+def expand_ranges(
+    rows: DataFrame, first: str, last: str, name: str, rows_per_run: int = ROWS_PER_RUN
+) -> DataFrame:
+    """Repeat each row for every number from its ``first`` to its ``last``, as column ``name``.
+
+    A long range is cut into runs, which are spread over the cluster before they are expanded.
+    """
+    runs = rows.selectExpr("*", f"explode(sequence({first}, {last}, {rows_per_run}L)) AS _start")
+    numbers = f"sequence(_start, least({last}, _start + {rows_per_run - 1}))"
+    expanded = runs.repartition(*runs.columns).selectExpr("*", f"explode({numbers}) AS {name}")
+    return expanded.drop(first, last, "_start")

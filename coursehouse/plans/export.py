@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from coursehouse.concurrency import for_each
-from coursehouse.functions.literals import labels
-from coursehouse.operators.frames import sort_by, stack
-from coursehouse.plans.gold import REFRESHED_TABLES, control_figures
+from coursehouse.operators.frames import sort_by
+from coursehouse.plans.gold import REFRESHED_TABLES
 from coursehouse.plans.outcomes import Outcome, attempt
 from coursehouse.sources.csv_files import read_csv, write_csv
 from coursehouse.storage.files import FileSystem
@@ -77,19 +76,3 @@ def read_export(lake: Lakehouse, folder: str, name: str) -> DataFrame:
     return text.selectExpr(
         *(f"CAST({c} AS {schema[c].dataType.simpleString()}) AS {c}" for c in text.columns)
     )
-
-
-def check_exports(lake: Lakehouse, folder: str, outcomes: Sequence[Outcome]) -> DataFrame:
-    """Read the exports back and give each one's header, control figures and amount of text."""
-
-    def check(outcome: Outcome) -> DataFrame:
-        name = outcome.table_name
-        copy = read_export(lake, folder, name) if outcome.status == EXPORTED else None
-        header = None if copy is None else ",".join(copy.columns)
-        return control_figures(lake.table(GOLD, name), copy).selectExpr(
-            *labels(table_name=name, status=outcome.status, header=header),
-            "*",
-            *labels(message=outcome.message),
-        )
-
-    return stack(for_each(lake.spark, outcomes, check))

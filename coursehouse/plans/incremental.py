@@ -14,7 +14,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from coursehouse.entities import Entity
-from coursehouse.operators.frames import stack, status_frame, summarize
+from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.storage.lakehouse import GOLD, SILVER, STATE, Lakehouse
 from coursehouse.storage.tables import Table
 
@@ -64,7 +64,8 @@ class RunningSummary(ABC):
             return 0
         changes = self._merged([feeds[source](rows) for source, rows in progress.unread()])
         if not progress.continues:
-            return table.replace(self._finished(changes, table), progress.notes)
+            notes = {**progress.notes, "shown": self._shown(), "condition": self.condition}
+            return table.replace(self._finished(changes, table), notes)
         stored = table.read_keys(changes, self.key).selectExpr(self.key, *self.measures)
         rows = self._finished(self._merged([changes, stored]), table)
         written = table.upsert(rows, self.key, "revision", progress.notes)
@@ -76,11 +77,14 @@ class RunningSummary(ABC):
         """The summary as of its last update."""
         table = self.lake.table(GOLD, self.name)
         rows = table.read() if table.exists else self._finished(self._merged([]), table)
-        return rows.where(self.condition).selectExpr(self.key, *(self.shown or self.measures))
+        return rows.where(self.condition).selectExpr(*self._shown())
+
+    def _shown(self) -> list[str]:
+        return [self.key, *(self.shown or self.measures)]
 
     def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
-        columns = [f"{name} {kind}" for name, (_, kind) in self.measures.items()]
-        blank = status_frame(self.lake.spark, [], ", ".join([f"{self.key} {self.key_type}", *columns]))
+        columns = ", ".join(f"{name} {kind}" for name, (_, kind) in self.measures.items())
+        blank = small_frame(self.lake.spark, [], f"{self.key} {self.key_type}, {columns}")
         merges = {name: f"{merge}({name})" for name, (merge, _) in self.measures.items()}
         return summarize(stack([blank, *parts], fill_gaps=True), self.key, **merges)
 

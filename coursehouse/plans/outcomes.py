@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
+from coursehouse.operators.frames import small_frame
+
 FAILED = "failed"
 
 _log = logging.getLogger(__name__)
 
 
 class Outcome(NamedTuple):
-    """``row_count`` is the table's size afterwards; ``None`` if there is no such table."""
+    """``row_count`` is the table's size afterwards; ``None`` if it is absent or not counted."""
 
     layer: str
     table_name: str
@@ -21,6 +25,11 @@ class Outcome(NamedTuple):
     message: str | None = None
 
 
+def outcome_frame(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    schema = "layer string, table_name string, status string, row_count bigint, message string"
+    return small_frame(spark, outcomes, schema)
+
+
 def attempt(
     action: Callable[[], Outcome], layer: str, table_name: str, rows_kept: int | None = None
 ) -> Outcome:

@@ -12,24 +12,26 @@ from coursehouse.storage.lakehouse import QUARANTINE, Lakehouse
 
 MALFORMED_LINES = "malformed_lines"
 
-# Where a row came from. Extracts have the first column, deliveries the other two.
-_ORIGIN_TYPES = {"src_seq": "bigint", "file_path": "string", "line_id": "bigint"}
+# Counted from the header. Unlike ``line_id``, it doesn't depend on the other files of a run.
+_LINE_NO = "line_id - header_line_id + 1 AS line_no"
+
+_EXTRACT_ORIGIN = ("src_seq", "string(NULL) AS file_path", "bigint(NULL) AS line_no")
+_DELIVERY_ORIGIN = ("bigint(NULL) AS src_seq", "file_path", _LINE_NO)
 
 
 def quarantine_null_ids(lake: Lakehouse, entity: Entity, rows: DataFrame) -> int:
     """Store the rows without an id, identical ones once with their number of ``copies``."""
-    present = rows.columns
-    origin = [
-        name if name in present else f"CAST(NULL AS {kind}) AS {name}"
-        for name, kind in _ORIGIN_TYPES.items()
-    ]
+    origin = _DELIVERY_ORIGIN if "line_id" in rows.columns else _EXTRACT_ORIGIN
     rejected = missing_as_null(rows.where(f"{entity.key} IS NULL"), entity, origin)
-    identity = [*entity.columns, *_ORIGIN_TYPES]
+    identity = rejected.columns
     counted = summarize(rejected, *identity, copies="count(*)")
     return lake.table(QUARANTINE, entity.name).insert_unseen(counted, identity, nulls_match=True)
 
 
 def quarantine_malformed_lines(lake: Lakehouse, delivery: Delivery) -> int:
-    """Store the delivery's malformed lines with their file and defect."""
+    """Store the delivery's malformed lines with their file, place and defect."""
+    lines = delivery.malformed_lines().selectExpr(
+        "entity", "file_path", "line_id", _LINE_NO, "defect", "line_text"
+    )
     table = lake.table(QUARANTINE, MALFORMED_LINES)
-    return table.insert_unseen(delivery.malformed_lines(), ["file_path", "line_id", "line_text"])
+    return table.insert_unseen(lines, ["file_path", "line_no", "line_text"])

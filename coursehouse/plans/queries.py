@@ -17,8 +17,8 @@ from coursehouse.entities import (
     STUDENTS,
     Entity,
 )
-from coursehouse.operators.frames import status_frame
-from coursehouse.plans import bronze, export, gold, runs, silver
+from coursehouse.operators.frames import small_frame
+from coursehouse.plans import bronze, controls, export, gold, runs, silver
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.lines import read_line_table
 from coursehouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
@@ -117,7 +117,9 @@ def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, folder = Lakehouse.scratch(spark), work_folder(spark, "export")
     runs.load_history(lake, data_dir)
     gold.refresh(lake)
-    return export.check_exports(lake, folder, export.export_tables(lake, folder)).drop("message")
+    return controls.check_exports(lake, folder, export.export_tables(lake, folder)).selectExpr(
+        "table_name", "status", "header", "row_count", "control_total", "text_chars"
+    )
 
 
 def gold_builders_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def gold_builders_in_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
             action = actions.get(table.name, "unchanged")
             rows.append((step, table.name, action, table.notes["definition"], table.row_count()))
     schema = "step_no int, table_name string, action string, definition string, row_count bigint"
-    return status_frame(spark, rows, schema)
+    return small_frame(spark, rows, schema)
 
 
 def _bronze_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -34,7 +34,7 @@ def run_delivery(lake: Lakehouse, delivery: Delivery, export_folder: str) -> lis
     """The recurring run: take in a delivery, refresh gold and export it."""
     return [
         *bronze.load_delivery(lake, delivery),
-        *silver.load_from_bronze(lake),
+        *silver.load_from_bronze(lake, delivery.entities),
         *gold.refresh(lake),
         *export_tables(lake, export_folder),
     ]

@@ -12,7 +12,8 @@ from coursehouse.concurrency import for_each, together
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.functions.literals import labels
 from coursehouse.operators.cleaning import ARRIVAL_ORDER, clean
-from coursehouse.operators.frames import stack, status_frame, summarize
+from coursehouse.operators.dedup import descending
+from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.plans.outcomes import Outcome
 from coursehouse.plans.quarantine import quarantine_malformed_lines, quarantine_null_ids
@@ -54,7 +55,7 @@ def upsert_rows(lake: Lakehouse, entity: Entity, rows: DataFrame) -> int:
     Return the number of rows written.
     """
     table = lake.table(SILVER, entity.name)
-    newest = clean(rows, entity, order=["src_seq DESC"], carry=["src_seq"])
+    newest = clean(rows, entity, order=[descending("src_seq")], carry=["src_seq"])
     if table.exists and "src_seq" in table.schema.names:
         stored = table.read_keys(newest, entity.key).selectExpr(
             f"{entity.key} AS stored_id", "src_seq AS stored_seq"
@@ -83,13 +84,13 @@ def insert_all(
     return for_each(lake.spark, entities, load)
 
 
-def load_from_bronze(lake: Lakehouse) -> list[Outcome]:
-    """Add the unseen ids of every bronze table. An entity without one is skipped."""
-    bronze = {entity: lake.table(BRONZE, entity.raw_name) for entity in ENTITIES}
-    ready = [entity for entity in ENTITIES if bronze[entity].exists]
+def load_from_bronze(lake: Lakehouse, entities: Sequence[Entity] = ENTITIES) -> list[Outcome]:
+    """Add the unseen ids of the entities' bronze tables. An entity without one is skipped."""
+    bronze = {entity: lake.table(BRONZE, entity.raw_name) for entity in entities}
+    ready = [entity for entity in entities if bronze[entity].exists]
     skipped = [
         Outcome(SILVER, entity.name, "skipped", _size(lake, entity), "There is no bronze table")
-        for entity in ENTITIES
+        for entity in entities
         if entity not in ready
     ]
     return insert_all(lake, lambda entity: bronze[entity].read(), ready) + skipped
@@ -106,16 +107,9 @@ def load_with_balance(lake: Lakehouse) -> DataFrame:
         for done in load_from_bronze(lake)
         if done.status == "loaded"
     ]
-    sizes = status_frame(lake.spark, growth, "table_name string, inserted bigint, row_count bigint")
-    ids = [status_frame(lake.spark, [], "table_name string, id bigint")]
-    for entity in ENTITIES:
-        if (table := lake.table(BRONZE, entity.raw_name)).exists:
-            ids.append(table.read().selectExpr(*labels(table_name=entity.name), f"{entity.key} AS id"))
-    counts = summarize(
-        stack(ids), "table_name", rows_read="count(*)", with_id="count(id)", ids="count(DISTINCT id)"
-    )
+    sizes = small_frame(lake.spark, growth, "table_name string, inserted bigint, row_count bigint")
     return (
-        sizes.join(counts, "table_name", "left")
+        sizes.join(_bronze_id_counts(lake), "table_name", "left")
         .fillna(0)
         .selectExpr(
             "table_name",
@@ -169,6 +163,21 @@ def load_whole_files(lake: Lakehouse, delivery: Delivery) -> DataFrame:
     )
 
 
+def _bronze_id_counts(lake: Lakehouse) -> DataFrame:
+    ids = [small_frame(lake.spark, [], "table_name string, id bigint")]
+    for entity in ENTITIES:
+        if (table := lake.table(BRONZE, entity.raw_name)).exists:
+            rows = table.read()
+            ids.append(rows.selectExpr(*labels(table_name=entity.name), f"{entity.key} AS id"))
+    return summarize(
+        stack(ids),
+        "table_name",
+        rows_read="count(*)",
+        with_id="count(id)",
+        ids="count(DISTINCT id)",
+    )
+
+
 def _with_quarantine(
     lake: Lakehouse, entity: Entity, rows: DataFrame, write: Callable[[], int]
 ) -> int:

@@ -12,26 +12,31 @@ from coursehouse.functions.money import COMPLETED, TOTAL, money_sum
 from coursehouse.operators.frames import summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.plans.incremental import Contribution, RunningSummary, track_distinct
+from coursehouse.plans.outcomes import Outcome, attempt
 from coursehouse.plans.silver import insert_rows
-from coursehouse.storage.lakehouse import SILVER, Lakehouse
+from coursehouse.storage.lakehouse import GOLD, SILVER, Lakehouse
 from coursehouse.storage.tables import Table
 
 _COUNT = ("sum", "bigint")
 _MONEY = ("sum", TOTAL)
 _FLAG = ("max", "boolean")
 
+# Columns that silver has only if a load asked to carry them.
+_CARRIED = {"load_no": "int", "extract_date": "date"}
+
+_LAST_LOAD = "load_no AS last_load"
 _YEAR = "year(enrollment_date) AS year"
 
 
 def _columns(*expressions: str, where: str = "true") -> Contribution:
-    return lambda rows: rows.where(where).selectExpr(*expressions)
+    """Select from the rows that meet ``where``. A column that no load has carried is null."""
 
+    def contribution(rows: DataFrame) -> DataFrame:
+        absent = _CARRIED.keys() - rows.columns
+        nulls = (f"CAST(NULL AS {_CARRIED[name]}) AS {name}" for name in absent)
+        return rows.selectExpr("*", *nulls).where(where).selectExpr(*expressions)
 
-def _with_last_load(*expressions: str) -> Contribution:
-    """Like ``_columns``, plus the number of the load where the rows have one."""
-    return lambda rows: rows.selectExpr(
-        *expressions, f"{'load_no' if 'load_no' in rows.columns else 'int(NULL)'} AS last_load"
-    )
+    return contribution
 
 
 class PaymentsPerCourse(RunningSummary):
@@ -50,12 +55,14 @@ class PaymentsPerCourse(RunningSummary):
     condition = "listed AND total_revenue IS NOT NULL"
 
     def feeds(self) -> Mapping[Table, Contribution]:
-        payments = self.silver(PAYMENTS)
+        courses, payments = self.silver(COURSES), self.silver(PAYMENTS)
         pairs = _columns("course_id", "student_id", where="student_id IS NOT NULL")
         payers = track_distinct(self.lake, "course_payers", payments, pairs)
         return {
-            self.silver(COURSES): _with_last_load("course_id", "course_title", "true AS listed"),
-            payments: _with_last_load("course_id", "amount AS total_revenue", "0L AS total_students"),
+            courses: _columns("course_id", "course_title", "true AS listed", _LAST_LOAD),
+            payments: _columns(
+                "course_id", "amount AS total_revenue", "0L AS total_students", _LAST_LOAD
+            ),
             payers: _columns("course_id", "1L AS total_students"),
         }
 
@@ -159,6 +166,27 @@ class YearlyStudents(RunningSummary):
         }
 
 
+SUMMARIES = (
+    PaymentsPerCourse,
+    RevenuePerTitle,
+    StudentDashboard,
+    YearlyEnrollments,
+    YearlyStudents,
+)
+
+
+def update_summaries(lake: Lakehouse) -> list[Outcome]:
+    """Bring every running summary up to date with silver, going on past one that fails."""
+
+    def update(summary: RunningSummary) -> Outcome:
+        written = summary.update()
+        return Outcome(GOLD, summary.name, "updated", None, f"{written} rows written")
+
+    return for_each(
+        lake.spark, SUMMARIES, lambda kind: attempt(lambda: update(kind(lake)), GOLD, kind.name)
+    )
+
+
 def load_course_payments(
     lake: Lakehouse, courses: DataFrame, payments: DataFrame, load_no: int
 ) -> int:

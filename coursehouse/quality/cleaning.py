@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from coursehouse.entities import Entity
-from coursehouse.functions.literals import labels, literal
+from coursehouse.functions.literals import labels, literal, literal_list
 from coursehouse.operators.cleaning import first_rows, missing_as_null
 from coursehouse.operators.frames import stack, summarize
-from coursehouse.operators.joins import having_keys, lookup
+from coursehouse.operators.joins import lookup
 from coursehouse.workspace import materialized
 
 
@@ -23,18 +23,32 @@ def discarded_rows(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     Few ids repeat, so they are found first, from the id columns alone. Only their rows are
     then compared, each with its id's kept row, after copies have been counted.
     """
-    ids = stack(
-        rows.selectExpr(*labels(entity=entity.name), f"{entity.key} AS id")
-        for entity, rows in raw.items()
+    contested = materialized(_contested_ids(raw), "contested-ids")
+    rows = stack(_contested_rows(rows, entity, contested) for entity, rows in raw.items())
+    arrivals = materialized(summarize(rows, *rows.columns, copies="count(*)"), "arrivals")
+    kept = arrivals.where("is_kept").selectExpr("entity", "row_id", "texts AS kept_texts")
+    names = " ".join(
+        f"WHEN {literal(entity.name)} THEN array({literal_list(entity.columns)})" for entity in raw
+    )
+    changed = "filter(names, (name, place) -> NOT texts[place] <=> kept_texts[place])"
+    return (
+        lookup(arrivals.where("copies > 1 OR NOT is_kept"), kept, ["entity", "row_id"], "left")
+        .selectExpr("*", f"CASE entity {names} END AS names")
+        .selectExpr(
+            "entity",
+            "src_seq",
+            "row_id",
+            """CASE
+                WHEN row_id IS NULL THEN 'null_id'
+                WHEN is_kept THEN 'copy'
+                WHEN texts = kept_texts THEN 'resend'
+                ELSE 'correction'
+            END AS reason""",
+            f"IF(reason = 'correction', array_join({changed}, ','), NULL) AS changed_columns",
+            "copies - int(is_kept) AS row_count",
+            "map_from_arrays(names, texts) AS row_values",
+        )
     )
-    counted = summarize(ids, "entity", "id", arrivals="count(*)")
-    contested = materialized(counted.where("arrivals > 1 OR id IS NULL"), "contested-ids")
-
-    def contested_rows(entity: Entity) -> DataFrame:
-        own = contested.where(f"entity = {literal(entity.name)}").selectExpr(f"id AS {entity.key}")
-        return having_keys(raw[entity], own, [entity.key], nulls_match=True)
-
-    return stack(_discarded(contested_rows(entity), entity) for entity in raw)
 
 
 def fill_report(raw: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -42,36 +56,31 @@ def fill_report(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return stack(_filled(rows, entity) for entity, rows in raw.items())
 
 
-def _discarded(rows: DataFrame, entity: Entity) -> DataFrame:
-    key, attributes = entity.key, entity.columns[1:]
-    values = missing_as_null(rows, entity, ["src_seq"])
-    arrivals = summarize(values, "src_seq", *entity.columns, copies="count(*)")
-    kept = first_rows(values, entity).selectExpr(
-        key, f"struct(src_seq, {', '.join(attributes)}) AS kept"
+def _contested_ids(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The null id and the ids that repeat, with the ``src_seq`` of their first row."""
+    ids = stack(
+        rows.selectExpr(*labels(entity=entity.name), f"{entity.key} AS row_id", "src_seq")
+        for entity, rows in raw.items()
     )
-    changed = ", ".join(f"IF({name} <=> kept.{name}, NULL, '{name}')" for name in attributes)
-    return (
-        lookup(arrivals, kept, key, "left")
-        .selectExpr(
-            "*",
-            "copies - int(src_seq <=> kept.src_seq) AS row_count",
-            f"concat_ws(',', {changed}) AS changed",
-        )
-        .where("row_count > 0")
-        .selectExpr(
-            *labels(entity=entity.name),
-            "src_seq",
-            f"{key} AS row_id",
-            f"""CASE
-                WHEN {key} IS NULL THEN 'null_id'
-                WHEN src_seq = kept.src_seq THEN 'copy'
-                WHEN changed = '' THEN 'resend'
-                ELSE 'correction'
-            END AS reason""",
-            f"IF({key} IS NULL, NULL, nullif(changed, '')) AS changed_columns",
-            "row_count",
-            f"to_json(struct({', '.join(entity.columns)})) AS row_values",
-        )
+    counted = summarize(ids, "entity", "row_id", arrivals="count(*)", first_seq="min(src_seq)")
+    return counted.where("arrivals > 1 OR row_id IS NULL").drop("arrivals")
+
+
+def _contested_rows(rows: DataFrame, entity: Entity, contested: DataFrame) -> DataFrame:
+    """The rows of the contested ids, with their values as ``texts``, a form all entities share."""
+    own = contested.where(f"entity = {literal(entity.name)}")
+    found = lookup(rows, own.withColumnRenamed("row_id", entity.key), entity.key)
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    texts = ", ".join(
+        f"string({name} + 0)" if kind == "double" else f"string({name})"
+        for name, kind in entity.types.items()
+    )
+    return missing_as_null(found, entity, ["entity", "src_seq", "first_seq"]).selectExpr(
+        "entity",
+        "src_seq",
+        f"{entity.key} AS row_id",
+        f"{entity.key} IS NOT NULL AND src_seq = first_seq AS is_kept",
+        f"array({texts}) AS texts",
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coursehouse.entities import ENTITIES
-from coursehouse.functions.csv_fields import unquoted
 from coursehouse.functions.literals import literal, literal_list
 from coursehouse.functions.missing import is_marker, is_present, null_if_missing
 from coursehouse.functions.typed_text import is_bigint, is_number, read_as
@@ -99,8 +98,7 @@ def inferred_types(delivery: Delivery) -> DataFrame:
     values = (
         delivery.records()
         .where("defect IS NULL")
-        .selectExpr("file_path", "posexplode(fields) AS (place, field)")
-        .selectExpr("file_path", "place", f"{unquoted('field')} AS text")
+        .selectExpr("file_path", "posexplode(fields) AS (place, text)")
         .selectExpr("file_path", "place", f"{null_if_missing('text', 'string')} AS value")
     )
     profiles = summarize(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coursehouse.operators.dedup import keep_first
+from coursehouse.operators.dedup import descending, keep_first
 from coursehouse.operators.frames import summarize
 from coursehouse.reports.report import report
 from coursehouse.sources.silver import Silver
@@ -40,7 +40,7 @@ def top_course_per_year(silver: Silver) -> DataFrame:
     titled = counts.join(silver.courses, "course_id").select(
         "year", "course_id", "course_title", "total_enrollments"
     )
-    return keep_first(titled, "year", ["total_enrollments DESC", "course_id"])
+    return keep_first(titled, "year", [descending("total_enrollments"), "course_id"])
 
 
 @report(control="active_students")

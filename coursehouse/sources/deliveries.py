@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from coursehouse.entities import ENTITIES, Entity
-from coursehouse.functions.csv_fields import header_names, split_fields, unquoted
+from coursehouse.functions.csv_fields import header_names, split_fields
 from coursehouse.functions.literals import literal, literal_list
 from coursehouse.functions.typed_text import read_as
 from coursehouse.operators.frames import computed_once, summarize
@@ -69,7 +69,7 @@ class Delivery:
         self.entities = [entity for entity in wanted if entity.name in found["names"]]
 
     def records(self, entities: Sequence[Entity] | None = None) -> DataFrame:
-        """Every data line with its still quoted ``fields``, and its ``defect`` if malformed."""
+        """Every data line with its ``fields``, and its ``defect`` if malformed."""
         layouts = self.files.drop("header", "declared", "data_lines")
         filled = _lines_of(self._lines, entities or self._wanted).where("line_text != ''")
         data_lines = lookup(filled, layouts, "file_path").where("line_id > header_line_id")
@@ -82,9 +82,8 @@ class Delivery:
         )
 
     def malformed_lines(self) -> DataFrame:
-        """The lines that no row can be read from, with the reason."""
-        malformed = self.records().where("defect IS NOT NULL")
-        return malformed.selectExpr("line_id", "file_path", "entity", "defect", "line_text")
+        """The records that no row can be read from."""
+        return self.records().where("defect IS NOT NULL")
 
     def rows(self, entity: Entity) -> DataFrame:
         """One typed row per sound line, with ``line_id``, ``file_path`` and ``header_line_id``.
@@ -126,7 +125,7 @@ def _lines_of(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
 def _field_text(slot: int | str) -> str:
     """The text of a record's declared column number ``slot``; null if it has no such field."""
-    return unquoted(f"get(fields, get(positions, {slot}))")
+    return f"get(fields, get(positions, {slot}))"
 
 
 def _column_array(types: Mapping[str, str]) -> str:

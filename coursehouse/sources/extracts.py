@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.functions.missing import null_if_missing
 from coursehouse.functions.typed_text import read_as
-from coursehouse.operators.frames import status_frame
+from coursehouse.operators.frames import small_frame
 from coursehouse.operators.sequences import number_slots
 from coursehouse.sources.csv_files import read_csv
 from coursehouse.sources.history import ARRIVAL_TYPES, history_schema
@@ -46,7 +46,7 @@ class Extract:
         null. Without a ``src_seq`` column, records are numbered in file order.
         """
         if not self.header:
-            return status_frame(self._text.sparkSession, [], history_schema(self.entity))
+            return small_frame(self._text.sparkSession, [], history_schema(self.entity))
         typed = {name: f"{self._value(name, kind)} AS {name}" for name, kind in self._types.items()}
         if "src_seq" in self.header:
             return self._text.selectExpr(*typed.values())

@@ -49,14 +49,3 @@ class Lakehouse:
         logs = self.files.glob(f"{self.root}/{namespace}/*/_commits")
         opened = [self.table(namespace, log.split("/")[-2]) for log in logs]
         return [table for table in opened if table.exists]
-
-    def create_views(self) -> list[str]:
-        """Offer every table to ``spark.sql`` as ``<namespace>_<table>``; return the names."""
-        views = {
-            f"{namespace}_{table.name}": table
-            for namespace in NAMESPACES
-            for table in self.tables(namespace)
-        }
-        for view, table in views.items():
-            table.read().createOrReplaceTempView(view)
-        return list(views)

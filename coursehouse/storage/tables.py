@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursehouse.operators.dedup import keep_latest
-from coursehouse.operators.frames import status_frame
+from coursehouse.operators.frames import small_frame
 from coursehouse.operators.joins import having_keys, lacking_keys
 from coursehouse.storage.commits import Commit, Load, newest_commit, publish_commit
 from coursehouse.storage.files import FileSystem
@@ -22,7 +22,8 @@ Notes = Mapping[str, Any]
 # From this size on, stored keys are narrowed to those of a load before they are shuffled.
 LARGE_TABLE_ROWS = 50_000_000
 
-_LOAD_COLUMN = "stored_load"
+# Each write goes to folders named ``stored_load=<name>``.
+LOAD_COLUMN = "stored_load"
 
 
 class TableNotFoundError(LookupError):
@@ -59,6 +60,11 @@ class Table:
         """What writers recorded together with the rows, such as the sort order."""
         return self._commit.notes
 
+    @property
+    def latest_by(self) -> list[str] | None:
+        """The key and the version column, if rows were upserted."""
+        return self._commit.latest_by
+
     @property
     def schema(self) -> StructType:
         if not self.exists:
@@ -74,6 +80,10 @@ class Table:
     def load_count(self) -> int:
         return len(self._commit.loads)
 
+    def path_pattern(self) -> str:
+        """A glob of the folders that hold the stored rows, for readers of plain Parquet."""
+        return self._load_path(f"{{{','.join(load.name for load in self._commit.loads)}}}")
+
     def read(self) -> DataFrame:
         return self._current(self._scan(self._commit.loads))
 
@@ -161,15 +171,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, empty and unfinished loads, for a retention job to remove."""
-        used = {f"{_LOAD_COLUMN}={load.name}" for load in self._commit.loads}
-        found = self._files.glob(f"{self.folder}/{{{_LOAD_COLUMN}=*,*=*/{_LOAD_COLUMN}=*}}")
+        used = {f"{LOAD_COLUMN}={load.name}" for load in self._commit.loads}
+        found = self._files.glob(f"{self.folder}/{{{LOAD_COLUMN}=*,*=*/{LOAD_COLUMN}=*}}")
         return [path for path in found if path.rpartition("/")[2] not in used]
 
     def _stored_rows(self) -> int:
         return sum(load.rows for load in self._commit.loads)
 
     def _has_superseded_rows(self) -> bool:
-        return self._commit.latest_by is not None and self.load_count() > 1
+        return self.latest_by is not None and self.load_count() > 1
 
     def _current(self, stored: DataFrame) -> DataFrame:
         if self._has_superseded_rows():
@@ -179,13 +189,16 @@ class Table:
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = self.schema
         if not loads:
-            return status_frame(self.spark, [], schema)
+            return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        folders = [f"{_LOAD_COLUMN}={load.name}" for load in loads]
+        paths = [self._load_path(load.name) for load in loads]
         if not self._commit.partition_by:
-            return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
-        paths = [f"{self.folder}/{self._commit.partition_by}=*/{folder}" for folder in folders]
-        return reader.option("basePath", self.folder).parquet(*paths).drop(_LOAD_COLUMN)
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.folder).parquet(*paths).drop(LOAD_COLUMN)
+
+    def _load_path(self, name: str) -> str:
+        partitions = f"/{self._commit.partition_by}=*" if self._commit.partition_by else ""
+        return f"{self.folder}{partitions}/{LOAD_COLUMN}={name}"
 
     def _continued(self, partition_by: str | None) -> Commit:
         if self.exists:
@@ -211,10 +224,10 @@ class Table:
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         if partition_by:
-            writer = counted.withColumn(_LOAD_COLUMN, F.lit(name)).write.mode("append")
-            writer.partitionBy(partition_by, _LOAD_COLUMN).parquet(self.folder)
+            writer = counted.withColumn(LOAD_COLUMN, F.lit(name)).write.mode("append")
+            writer.partitionBy(partition_by, LOAD_COLUMN).parquet(self.folder)
         else:
-            counted.write.parquet(f"{self.folder}/{_LOAD_COLUMN}={name}")
+            counted.write.parquet(f"{self.folder}/{LOAD_COLUMN}={name}")
         return Load(version, name, written.get["rows"])
 
     def _publish(self, content: Commit) -> None:
