@@ -10,14 +10,17 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from coursehouse.insights import jobs as insights
-from coursehouse.plans import bronze, export, gold, runs, silver
+from coursehouse.plans import bronze, database, export, gold, runs, silver, summaries
 from coursehouse.plans.outcomes import FAILED, Outcome
 from coursehouse.quality import jobs as quality
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.lines import read_line_files
+from coursehouse.storage.catalog import register_tables
+from coursehouse.storage.database import Database, DatabaseSettings
 from coursehouse.storage.lakehouse import NAMESPACES, Lakehouse
 from coursehouse.streaming import jobs as streams
 from coursehouse.streaming.runner import Pace
+from coursehouse.workspace import temporary_workspace
 
 Job = Callable[[Lakehouse, Namespace], list[Outcome]]
 
@@ -26,6 +29,7 @@ GOLD_BUILDERS = {
     "reports": gold.build_once,
     "refresh": gold.refresh,
     "supplement": lambda lake: gold.refresh(lake, gold.SUPPLEMENTARY_TABLES),
+    "running": summaries.update_summaries,
 }
 
 STREAMS = {
@@ -42,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"coursehouse {options.command}").getOrCreate()
     try:
-        outcomes = options.job(Lakehouse(spark, options.store), options)
+        with temporary_workspace(spark):
+            outcomes = options.job(Lakehouse(spark, options.store), options)
     except bronze.MissingExtractError as error:
         print(error, file=sys.stderr)
         return 1
@@ -68,7 +73,9 @@ def build_parser() -> ArgumentParser:
     history = "folder with the six <entity>_raw.parquet tables"
     output = "folder for the CSV exports"
 
-    command("all", _all, extracts=extracts)
+    command("all", _all, extracts=extracts).add_argument(
+        "--by-line", action="store_true", help="split large files; no value may hold a line break"
+    )
     command("bronze", _bronze, extracts=extracts).add_argument(
         "--strict", action="store_true", help="need all six, and load tables outside the layers"
     )
@@ -77,6 +84,10 @@ def build_parser() -> ArgumentParser:
     chosen = command("export", _export, output=output).add_mutually_exclusive_group()
     chosen.add_argument("--tables", nargs="+", default=list(gold.REFRESHED_TABLES))
     chosen.add_argument("--pack", dest="tables", action="store_const", const=export.REPORT_PACK)
+    command("pack", _pack, output=output)
+    publish = command("publish", _publish)
+    publish.add_argument("--database", required=True, metavar="FILE", help="JDBC settings as JSON")
+    publish.add_argument("--tables", nargs="+", default=list(gold.REFRESHED_TABLES))
     command("history", _history, history=history)
     command("deliver", _deliver, deliveries=deliveries, output=output)
     command("check", _check, deliveries=deliveries)
@@ -89,13 +100,17 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, such as '1 minute'; else catch up and end")
     stream.add_argument("--files-per-batch", type=int)
     command("tables", _tables)
+    query = command("sql", _sql)
+    query.add_argument("statement")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     command("compact", _compact).add_argument("namespace", choices=NAMESPACES)
     return parser
 
 
 def _all(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Run bronze, silver and the gold student marts in order."""
-    return runs.run_all(lake, options.extracts)
+    folder = options.extracts
+    return runs.run_all(lake, _delivery(lake, folder) if options.by_line else folder)
 
 
 def _bronze(lake: Lakehouse, options: Namespace) -> list[Outcome]:
@@ -119,6 +134,17 @@ def _export(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     return export.export_tables(lake, options.output, options.tables)
 
 
+def _pack(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Rebuild the ten tables of the report pack and export them."""
+    return runs.run_report_pack(lake, options.output)
+
+
+def _publish(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Copy gold tables to a relational database."""
+    target = Database(lake.spark, DatabaseSettings.from_file(options.database))
+    return database.publish(lake, target, options.tables)
+
+
 def _history(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Fill silver from the archive of past deliveries."""
     return runs.load_history(lake, options.history)
@@ -126,17 +152,16 @@ def _history(lake: Lakehouse, options: Namespace) -> list[Outcome]:
 
 def _deliver(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Load delivered CSV files, refresh gold and export it."""
-    delivery = Delivery(read_line_files(lake.spark, options.deliveries))
-    return runs.run_delivery(lake, delivery, options.output)
+    return runs.run_delivery(lake, _delivery(lake, options.deliveries), options.output)
 
 
 def _check(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Check delivered CSV files without loading them, and store the findings."""
-    return quality.check_delivery(lake, Delivery(read_line_files(lake.spark, options.deliveries)))
+    return quality.check_delivery(lake, _delivery(lake, options.deliveries))
 
 
 def _audit(lake: Lakehouse, options: Namespace) -> list[Outcome]:
-    """Store what cleaning drops and fills, broken references and revenue gaps."""
+    """Store what cleaning drops and fills, odd values, broken references and revenue gaps."""
     return quality.audit_history(lake, options.history)
 
 
@@ -161,6 +186,13 @@ def _tables(lake: Lakehouse, _: Namespace) -> list[Outcome]:
     ]
 
 
+def _sql(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Show the result of a Spark SQL statement over tables such as silver.payments."""
+    register_tables(lake)
+    lake.spark.sql(options.statement).show(options.rows, truncate=False)
+    return []
+
+
 def _compact(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Rewrite each table of a namespace that consists of several loads as one."""
     return [
@@ -168,3 +200,7 @@ def _compact(lake: Lakehouse, options: Namespace) -> list[Outcome]:
         for table in lake.tables(options.namespace)
         if table.load_count() > 1
     ]
+
+
+def _delivery(lake: Lakehouse, folder: str) -> Delivery:
+    return Delivery(read_line_files(lake.spark, folder))

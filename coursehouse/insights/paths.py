@@ -37,7 +37,12 @@ def course_path_rank(silver: Silver) -> DataFrame:
     """Every course with its moves in and out, and its PageRank over those moves."""
     moves = course_moves(path_steps(silver))
     scores = pagerank(silver.courses.selectExpr("course_id AS node"), moves)
-    ends = moves.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, came, went)")
+    ends = moves.selectExpr(
+        """stack(2,
+            target, weight, 0L,
+            source, 0L, weight
+        ) AS (node, came, went)"""
+    )
     traffic = summarize(ends, "node", came="sum(came)", went="sum(went)")
     return scores.join(traffic, "node", "left").selectExpr(
         "node AS course_id",

@@ -78,15 +78,14 @@ def build_segments(lake: Lakehouse, silver: Silver) -> DataFrame:
 
 
 def _standardized(profiles: DataFrame) -> DataFrame | None:
-    """The profiles with their z-scores as ``features``; ``None`` if there are no profiles."""
+    """The profiles with their z-scores as ``features``; ``None`` if no two of them differ."""
     stored, found = materialized_with(
         profiles,
         "profiles",
-        students="count(*)",
         **{f"mean_{m}": f"avg({m})" for m in MEASURES},
         **{f"scale_{m}": f"IF(min({m}) < max({m}), 1 / stddev_pop({m}), 0D)" for m in MEASURES},
     )
-    if not found["students"]:
+    if not any(found[f"scale_{m}"] for m in MEASURES):
         return None
     scores = (f"({m} - {found[f'mean_{m}']!r}D) * {found[f'scale_{m}']!r}D" for m in MEASURES)
     return stored.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scores)})")))

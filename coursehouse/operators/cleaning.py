@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +18,13 @@ def first_rows(rows: DataFrame, entity: Entity, order: Sequence[str] = ARRIVAL_O
     return keep_first(rows.where(f"{entity.key} IS NOT NULL"), entity.key, order)
 
 
-def missing_as_null(rows: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
+def missing_as_null(rows: DataFrame, entity: Entity, carry: Iterable[str] = ()) -> DataFrame:
     """The declared columns with every kind of missing value as null, then ``carry``."""
     values = [f"{null_if_missing(name, kind)} AS {name}" for name, kind in entity.types.items()]
     return rows.selectExpr(*values, *carry)
 
 
-def with_defaults(rows: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
+def with_defaults(rows: DataFrame, entity: Entity, carry: Iterable[str] = ()) -> DataFrame:
     """The declared columns with missing values as their default or null, then ``carry``."""
     values = [
         f"{default_if_missing(name, kind, entity.defaults.get(name))} AS {name}"

@@ -13,6 +13,10 @@ TOLERANCE = 1e-8
 STEPS_PER_WRITE = 12
 MAX_WRITES = 100
 
+# The share of its score that the hub holds back in a step. Any share gives the same result;
+# a half keeps the scores from swinging to and fro when most nodes are dead ends.
+_HUB_KEEPS = 0.5
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
@@ -26,7 +30,8 @@ def pagerank(
     null. That leaves the other scores in the same proportions, and spares each step a
     global sum: a step is one join and one aggregation, and many steps run as one job.
     """
-    outgoing = summarize(edges.selectExpr("source AS node", "weight"), "node", outgoing="sum(weight)")
+    edges = edges.withColumnRenamed("source", "node")
+    outgoing = summarize(edges, "node", outgoing="sum(weight)")
     senders, found = materialized_with(
         nodes.join(outgoing, "node", "left"), "nodes", nodes="count(*)"
     )
@@ -55,17 +60,17 @@ def _flows(senders: DataFrame, edges: DataFrame, count: int, damping: float) ->
 
     Every node also has a flow to itself, which carries its previous score into the next step.
     """
-    along_edges = lookup(edges.withColumnRenamed("source", "node"), senders, "node").selectExpr(
+    along_edges = lookup(edges, senders, "node").selectExpr(
         "node", "target", f"{damping}D * weight / outgoing AS share"
     )
     with_hub = senders.selectExpr(
         f"""stack(3,
             node, node, 0D,
             node, NULL, IF(outgoing IS NULL, 1D, 1 - {damping}D),
-            NULL, node, {damping}D / {count}
+            NULL, node, (1 - {_HUB_KEEPS}D) / {count}
         ) AS (node, target, share)"""
     )
-    within_hub = senders.sparkSession.sql(f"SELECT 1 - {damping}D AS share")
+    within_hub = senders.sparkSession.sql(f"SELECT {_HUB_KEEPS}D AS share")
     return stack([along_edges, with_hub, within_hub], fill_gaps=True)
 
 

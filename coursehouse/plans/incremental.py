@@ -115,7 +115,7 @@ class _Progress:
     """How far ``target`` has read its sources. It starts over if one was rewritten."""
 
     def __init__(self, target: Table, sources: Sequence[Table], catalogs: Sequence[Table] = ()):
-        done = target.notes.get(_READ_UP_TO, {})
+        self._done = done = target.notes.get(_READ_UP_TO, {})
         self._sources = sources
         self.notes = {_READ_UP_TO: {table.name: table.version for table in (*sources, *catalogs)}}
         self.is_current = done == self.notes[_READ_UP_TO]
@@ -124,11 +124,14 @@ class _Progress:
             and all(source.only_grew(done[source.name]) for source in sources)
             and all(catalog.version == done[catalog.name] for catalog in catalogs)
         )
-        self._done = done if self.continues else {}
 
     def unread(self) -> list[tuple[Table, DataFrame]]:
+        """Each changed source with its new rows, or with all of its rows when starting over."""
+        sources = [source for source in self._sources if source.exists]
+        if not self.continues:
+            return [(source, source.read()) for source in sources]
         return [
-            (source, source.read_added(self._done.get(source.name, 0)))
-            for source in self._sources
-            if source.exists and source.version > self._done.get(source.name, 0)
+            (source, source.read_added(self._done[source.name]))
+            for source in sources
+            if source.version > self._done[source.name]
         ]

@@ -17,10 +17,14 @@ from coursehouse.entities import (
     STUDENTS,
     Entity,
 )
+from coursehouse.operators.changes import changed_rows
 from coursehouse.operators.frames import small_frame
 from coursehouse.plans import bronze, controls, export, gold, runs, silver
+from coursehouse.plans.outcomes import outcome_frame
+from coursehouse.reports.courses import payments_per_course
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.lines import read_line_table
+from coursehouse.sources.silver import Silver
 from coursehouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from coursehouse.workspace import work_folder
 
@@ -112,6 +116,36 @@ def delivery_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_export(lake, folder, table.name) if table.row_count() else table.read()
 
 
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The courses whose revenue or payers change when the deliveries are loaded."""
+    lake, delivery = _history_and_delivery(spark, data_dir, [COURSES, PAYMENTS])
+    before = payments_per_course(Silver.stored(lake))
+    silver.load_delivery(lake, delivery)
+    return changed_rows(before, payments_per_course(Silver.stored(lake)), "course_id").selectExpr(
+        "course_id",
+        "after.course_title",
+        "change",
+        "before.total_revenue AS revenue_before",
+        "after.total_revenue AS revenue_after",
+        "before.total_students AS students_before",
+        "after.total_students AS students_after",
+    )
+
+
+def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's outcome when the deliveries run through all layers of a new lakehouse."""
+    delivery = Delivery(read_line_table(spark, data_dir))
+    return outcome_frame(spark, runs.run_all(Lakehouse.scratch(spark), delivery)).drop("message")
+
+
+def export_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's outcome when the report pack is exported with all ten of its tables built."""
+    lake = Lakehouse.scratch(spark)
+    runs.load_history(lake, data_dir)
+    outcomes = outcome_frame(spark, runs.run_report_pack(lake, work_folder(spark, "export")))
+    return outcomes.where(f"layer = '{export.EXPORT}'").drop("message")
+
+
 def export_gold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and export the seven gold tables, and describe each export as read back."""
     lake, folder = Lakehouse.scratch(spark), work_folder(spark, "export")

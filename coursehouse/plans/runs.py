@@ -7,7 +7,7 @@ from functools import partial
 
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.plans import bronze, gold, silver
-from coursehouse.plans.export import export_tables
+from coursehouse.plans.export import REPORT_PACK, export_tables
 from coursehouse.plans.outcomes import Outcome
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.history import read_history
@@ -21,10 +21,11 @@ def load_history(
     return silver.insert_all(lake, partial(read_history, lake.spark, folder), entities)
 
 
-def run_all(lake: Lakehouse, extracts_folder: str) -> list[Outcome]:
-    """From six CSV extracts to the student dashboard: bronze, silver, then the student marts."""
+def run_all(lake: Lakehouse, source: str | Delivery) -> list[Outcome]:
+    """Bronze, silver, then the student marts, from a folder of extracts or from a delivery."""
+    load_bronze = bronze.load_delivery if isinstance(source, Delivery) else bronze.load_extracts
     return [
-        *bronze.load_extracts(lake, extracts_folder),
+        *load_bronze(lake, source),
         *silver.load_from_bronze(lake),
         *gold.build_student_marts(lake),
     ]
@@ -38,3 +39,12 @@ def run_delivery(lake: Lakehouse, delivery: Delivery, export_folder: str) -> lis
         *gold.refresh(lake),
         *export_tables(lake, export_folder),
     ]
+
+
+def run_report_pack(lake: Lakehouse, export_folder: str) -> list[Outcome]:
+    """Rebuild the ten tables of the report pack from silver and export them."""
+    reports = gold.REPORTING_TABLES | gold.REFRESHED_TABLES | gold.SUPPLEMENTARY_TABLES
+    return [
+        *gold.refresh(lake, {name: reports[name] for name in REPORT_PACK}),
+        *export_tables(lake, export_folder, REPORT_PACK),
+    ]

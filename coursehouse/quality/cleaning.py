@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from coursehouse.entities import Entity
 from coursehouse.functions.literals import labels, literal, literal_list
-from coursehouse.operators.cleaning import first_rows, missing_as_null
+from coursehouse.operators.cleaning import first_rows, missing_as_null, with_defaults
 from coursehouse.operators.frames import stack, summarize
 from coursehouse.operators.joins import lookup
+from coursehouse.sources.history import ARRIVAL_TYPES
 from coursehouse.workspace import materialized
 
 
@@ -56,6 +57,32 @@ def fill_report(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     return stack(_filled(rows, entity) for entity, rows in raw.items())
 
 
+def outdated_statuses(raw: Mapping[Entity, DataFrame]) -> DataFrame:
+    """How many ids silver holds with one status while their latest row has another.
+
+    The first row wins for good, so a payment that was still pending never becomes revenue.
+    """
+    ends = stack(
+        summarize(
+            with_defaults(rows.where(f"{entity.key} IS NOT NULL"), entity, ARRIVAL_TYPES),
+            entity.key,
+            stored_status="min_by(status, src_seq)",
+            latest_status="max_by(status, src_seq)",
+            days="datediff(max_by(extract_date, src_seq), min_by(extract_date, src_seq))",
+        ).selectExpr(*labels(entity=entity.name), "stored_status", "latest_status", "days")
+        for entity, rows in raw.items()
+        if "status" in entity.types
+    )
+    return summarize(
+        ends.where("NOT stored_status <=> latest_status"),
+        "entity",
+        "stored_status",
+        "latest_status",
+        row_count="count(*)",
+        avg_days_later="avg(days)",
+    )
+
+
 def _contested_ids(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """The null id and the ids that repeat, with the ``src_seq`` of their first row."""
     ids = stack(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coursehouse.concurrency import for_each
 from coursehouse.entities import PAYMENTS
 from coursehouse.plans.outcomes import Outcome, attempt
-from coursehouse.quality import cleaning, deliveries, references, revenue
+from coursehouse.quality import cleaning, deliveries, references, revenue, values
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.history import read_all_history
 from coursehouse.sources.silver import Silver
@@ -37,9 +37,13 @@ def audit_history(lake: Lakehouse, folder: str) -> list[Outcome]:
         {
             "discarded_rows": cleaning.discarded_rows(raw),
             "fill_report": cleaning.fill_report(raw),
+            "outdated_statuses": cleaning.outdated_statuses(raw),
+            "out_of_range": values.out_of_range(raw),
+            "stray_spellings": values.stray_spellings(silver),
             "broken_references": references.broken_references(raw),
             "revenue_bridge": revenue.revenue_bridge(raw[PAYMENTS], silver.courses),
             "seat_mismatches": revenue.seat_mismatches(silver),
+            "inflation_factors": revenue.inflation_factors(silver),
         },
     )
 

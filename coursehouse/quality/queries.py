@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursehouse.entities import PAYMENTS
-from coursehouse.quality import cleaning, deliveries, references, revenue
+from coursehouse.quality import cleaning, deliveries, references, revenue, values
 from coursehouse.sources.deliveries import Delivery, describe_files
 from coursehouse.sources.history import read_all_history, read_history
 from coursehouse.sources.lines import read_line_table
@@ -61,3 +61,23 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrollment_payment_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid seats, payments without an enrollment, and repeated charges."""
     return revenue.seat_mismatches(Silver.from_history(spark, data_dir))
+
+
+def report_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sums of the three established dashboards exceed the true ones."""
+    return revenue.inflation_factors(Silver.from_history(spark, data_dir))
+
+
+def stale_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments and payments whose status was corrected after silver had stored them."""
+    return cleaning.outdated_statuses(read_all_history(spark, data_dir))
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ages, ratings, prices, minutes and scores that can't be true, and their pull on the mean."""
+    return values.out_of_range(read_all_history(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, countries and other categories that stray from their usual spelling."""
+    return values.stray_spellings(Silver.from_history(spark, data_dir))

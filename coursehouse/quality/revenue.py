@@ -1,16 +1,27 @@
-"""Reconcile money: raw payments with reported revenue, and payments with enrollments."""
+"""Reconcile money: raw payments with revenue, payments with seats, and report with report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from coursehouse.entities import PAYMENTS
-from coursehouse.functions.money import COMPLETED, money_sum
+from coursehouse.functions.literals import labels
+from coursehouse.functions.money import COMPLETED, TOTAL, money_sum
 from coursehouse.operators.cleaning import clean, with_defaults
 from coursehouse.operators.frames import stack, summarize
 from coursehouse.operators.joins import lookup
+from coursehouse.reports.instructors import instructor_performance, instructor_performance_exact
+from coursehouse.reports.overview import dashboard_table, dashboard_table_exact
+from coursehouse.reports.students import student_dashboard_exact, student_dashboard_fanout
 from coursehouse.sources.silver import Silver
 
+# Each established report that repeats rows, its exact counterpart, and the sums that differ.
+INFLATED_REPORTS = (
+    (student_dashboard_fanout, student_dashboard_exact, ["total_paid", "total_video_minutes"]),
+    (instructor_performance, instructor_performance_exact, ["total_revenue"]),
+    (dashboard_table, dashboard_table_exact, ["total_revenue"]),
+)
+
 
 def revenue_bridge(raw_payments: DataFrame, courses: DataFrame) -> DataFrame:
     """Per currency, where every raw payment row ends up on its way to reported revenue.
@@ -81,3 +92,24 @@ def seat_mismatches(silver: Silver) -> DataFrame:
             "total_paid",
         )
     )
+
+
+def inflation_factors(silver: Silver) -> DataFrame:
+    """By what ``factor`` each inflated sum exceeds the true one.
+
+    It tells a report's readers what to expect when they move to its exact counterpart.
+    """
+    totals = [
+        summarize(report(silver), **{name: f"CAST(sum({name}) AS {TOTAL})" for name in measures})
+        .unpivot([], measures, "measure", side)
+        .selectExpr(*labels(report=established.name), "*")
+        for established, exact, measures in INFLATED_REPORTS
+        for side, report in {"established": established, "exact": exact}.items()
+    ]
+    return summarize(
+        stack(totals, fill_gaps=True),
+        "report",
+        "measure",
+        established_total="max(established)",
+        exact_total="max(exact)",
+    ).selectExpr("*", "try_divide(double(established_total), double(exact_total)) AS factor")

@@ -22,6 +22,6 @@ SELECT
     count(row_id) AS total_rows,
     count(row_id) - count(value) AS filled_rows,
     avg(number) FILTER (value IS NOT NULL) AS mean_before,
-    avg(number) AS mean_after
+    avg(number) FILTER (row_id IS NOT NULL) AS mean_after
 FROM cells
 GROUP BY ALL

@@ -1,4 +1,4 @@
--- Every raw row of courses, with missing values as null.
+-- Every raw row of courses, with missing values as null and -0.0 as 0.0.
 -- uses: missing_markers
 SELECT
     course_id,
@@ -6,7 +6,7 @@ SELECT
     instructor_id,
     CASE WHEN category NOT IN (FROM missing_markers) THEN category END AS category,
     CASE WHEN difficulty_level NOT IN (FROM missing_markers) THEN difficulty_level END AS difficulty_level,
-    CASE WHEN NOT isnan(duration_hours) THEN duration_hours END AS duration_hours,
+    CASE WHEN NOT isnan(duration_hours) THEN duration_hours + 0.0 END AS duration_hours,
     price,
     src_seq,
     extract_date

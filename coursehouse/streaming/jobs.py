@@ -20,6 +20,7 @@ from coursehouse.plans.incremental import RunningSummary
 from coursehouse.sources import lines
 from coursehouse.sources.deliveries import FILE_ORDER, Delivery
 from coursehouse.sources.history import history_schema
+from coursehouse.storage.files import FileSystem
 from coursehouse.storage.lakehouse import Lakehouse
 from coursehouse.streaming.runner import CATCH_UP, Pace, start, watch
 
@@ -39,8 +40,9 @@ def stream_rows(
     """
 
     def source(entity: Entity) -> DataFrame:
-        reader = watch(lake.spark, pace).schema(history_schema(entity))
-        rows = reader.parquet(f"{landing}/{entity.raw_name}")
+        folder = f"{landing}/{entity.raw_name}"
+        FileSystem(lake.spark, folder).make_folder(folder)
+        rows = watch(lake.spark, pace).schema(history_schema(entity)).parquet(folder)
         return rows.selectExpr(f"struct(*) AS {entity.name}")
 
     def load(batch: DataFrame, entity: Entity) -> int:
