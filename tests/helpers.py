@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.operators.cleaning import clean
+from coursehouse.plans.outcomes import Outcome
+from coursehouse.plans.silver import insert_all
+from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.history import ARRIVAL_TYPES
 from coursehouse.sources.silver import Silver
+from coursehouse.storage.lakehouse import Lakehouse
 
 DELIVERY_DAY = date(2024, 6, 1)
 LINE_TYPES = {"line_id": "bigint", "file_path": "string", "line_text": "string"}
@@ -38,16 +42,21 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def start_session() -> SparkSession:
+def start_session(folder: Path) -> SparkSession:
+    """A local session that writes only below ``folder`` and retries a failed task once."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
+        .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -92,6 +101,33 @@ def line_table(files: Mapping[str, Sequence[str]], first_id: int = 1) -> pa.Tabl
     return arrow_table(LINE_TYPES, [(n, *line) for n, line in enumerate(lines, first_id)])
 
 
+def delivery_of(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Delivery:
+    return Delivery(spark.createDataFrame(line_table(files)))
+
+
+def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write text files, given as lines by relative path, and return their folder."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8", newline="")
+    return str(folder)
+
+
+def load_silver(lake: Lakehouse, **rows: Iterable[Sequence]) -> None:
+    """Insert raw rows, by entity name, into stored silver."""
+    entities = [entity for entity in ENTITIES if entity.name in rows]
+    insert_all(lake, lambda entity: raw(lake.spark, entity, rows[entity.name]), entities)
+
+
+def stored(lake: Lakehouse, table: str, *columns: str) -> list[tuple]:
+    """The rows of ``namespace.name``, with all columns or the given ones."""
+    return rows_of(lake.table(*table.split(".")).read().selectExpr(*columns or "*"))
+
+
+def statuses(outcomes: Iterable[Outcome]) -> dict[str, str]:
+    return {outcome.table_name: outcome.status for outcome in outcomes}
+
+
 def write_parquet(table: pa.Table, path: Path) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, path)
