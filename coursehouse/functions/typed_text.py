@@ -46,8 +46,11 @@ def read_as(text: str, kind: str) -> str:
     if kind == "string":
         return null_if_missing(text, kind)
     if kind in ("int", "bigint"):
-        whole = f"try_cast(substring_index({text}, '.', 1) AS {kind})"
-        return f"IF({_is_left_to_cast(text)} OR {_matches(text, _WHOLE_NUMBER)}, {whole}, NULL)"
+        digits = f"""CASE
+            WHEN {_is_left_to_cast(text)} THEN {text}
+            WHEN {_matches(text, _WHOLE_NUMBER)} THEN substring_index({text}, '.', 1)
+        END"""
+        return f"try_cast({digits} AS {kind})"
     value = f"try_cast({text} AS {kind})"
     if kind == "date":
         return f"IF({_matches(text, _DAY)}, {value}, NULL)"

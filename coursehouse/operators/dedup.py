@@ -1,9 +1,9 @@
 """Keep one row per key.
 
-This is an aggregation, so each task sends at most one row per key to the shuffle, however
-often that key repeats. Every column is picked by an aggregate of its own: Spark then reads
-only the columns that are used later, and hashes instead of sorting unless one is text. The
-aggregates make the same comparisons, so they pick the same row even among ties.
+Spark plans a filter on ``row_number() = 1`` as a group limit on both sides of the shuffle,
+so each task sends at most one row per key, however often that key repeats. Aggregating with
+``min_by`` does so too, but per column it shuffles half as many bytes again, and over a struct
+it reads the columns that nobody uses.
 """
 
 from __future__ import annotations
@@ -12,27 +12,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coursehouse.operators.frames import summarize
-
-_LAST_PLACE = 2**63 - 1
-
 
 def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's row that is lowest in the whole-number SQL terms of ``order``.
+    """Each key's first row by the SQL sort terms in ``order``.
 
-    Null is a key like any other. A row whose term is null comes last.
+    Null is a key like any other. A row whose sort term is null comes last.
     """
-    terms = [f"coalesce({term}, {_LAST_PLACE})" for term in order]
-    place = terms[0] if len(terms) == 1 else f"struct({', '.join(terms)})"
-    picks = {column: f"min_by({column}, {place})" for column in rows.columns if column != key}
-    return summarize(rows, key, **picks)
+    terms = ", ".join(f"{term} NULLS LAST" for term in order)
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {terms})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
 def keep_latest(rows: DataFrame, key: str, version: str) -> DataFrame:
     """Each key's row with the highest ``version``. A row without one is the oldest."""
-    return keep_first(rows, key, [descending(version)])
-
-
-def descending(term: str) -> str:
-    """A whole number in reverse order. Unlike a minus sign, this can't overflow."""
-    return f"~{term}"
+    return keep_first(rows, key, [f"{version} DESC"])

@@ -64,9 +64,8 @@ def test_a_top_five_reads_few_columns_and_sorts_no_table(silver, explained):
 
 
 def test_copies_are_dropped_before_the_shuffle(silver, explained):
-    after_shuffle, before_shuffle = explained(silver.activity).split("Exchange")
-    assert "partial_min_by" in before_shuffle
-    assert "Sort" not in after_shuffle + before_shuffle
+    _, before_the_only_shuffle = explained(silver.activity).split("Exchange")
+    assert re.search(r"WindowGroupLimit \[activity_id.*, 1, Partial", before_the_only_shuffle)
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_in_a_lookup(spark):
