@@ -10,6 +10,7 @@ from __future__ import annotations
 # possessive, which keeps matching linear and off the stack on very long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_OPEN_LINE = rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'
 
 
 def split_fields(line: str) -> str:
@@ -27,6 +28,15 @@ def header_names(line: str) -> str:
     return f"coalesce({split_fields(text)}, array())"
 
 
+def has_odd_quotes(line: str) -> str:
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+
+
+def leaves_field_open(line: str) -> str:
+    """Whether the line is sound up to a last, quoted field that it doesn't close."""
+    return f"({line} RLIKE r'{_OPEN_LINE}')"
+
+
 def _unquoted(field: str) -> str:
     inside = f"substring({field}, 2, length({field}) - 2)"
     return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

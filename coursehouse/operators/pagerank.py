@@ -10,8 +10,9 @@ from coursehouse.workspace import materialized, materialized_with
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
-STEPS_PER_WRITE = 12
-MAX_WRITES = 100
+# Longer chains of steps cost more in planning than they save in writes.
+STEPS_PER_WRITE = 6
+MAX_WRITES = 200
 
 # The share of its score that the hub holds back in a step. Any share gives the same result;
 # a half keeps the scores from swinging to and fro when most nodes are dead ends.

@@ -32,7 +32,7 @@ def top5_courses_by_revenue(silver: Silver) -> DataFrame:
     return sort_by(revenue, _BY_REVENUE).limit(TOP_PLACES)
 
 
-@report(control="total_revenue", order=("-total_revenue",))
+@report(control="total_revenue", order=("-total_revenue", "course_title"))
 def revenue_per_course(silver: Silver) -> DataFrame:
     """Completed revenue per course title."""
     revenue = _per_course(silver, silver.payments.where(COMPLETED), revenue=money_sum())
@@ -57,7 +57,7 @@ def top_courses(silver: Silver) -> DataFrame:
     return sort_by(counts, _BY_ENROLLMENTS).limit(TOP_PLACES)
 
 
-@report(control="total_enrollments", order=("-total_enrollments",))
+@report(control="total_enrollments", order=("-total_enrollments", "course_title"))
 def enrollments_per_title(silver: Silver) -> DataFrame:
     """Enrollments per course title, with 0 for titles that nobody enrolled in."""
     counts = summarize(silver.enrollments, "course_id", enrollments="count(*)")
@@ -65,7 +65,7 @@ def enrollments_per_title(silver: Silver) -> DataFrame:
     return summarize(courses, "course_title", total_enrollments="coalesce(sum(enrollments), 0)")
 
 
-@report(control="total_courses", order=("-total_courses",))
+@report(control="total_courses", order=("-total_courses", "difficulty_level"))
 def course_difficulty_distribution(silver: Silver) -> DataFrame:
     """Courses per difficulty level."""
     return summarize(silver.courses, "difficulty_level", total_courses="count(*)")

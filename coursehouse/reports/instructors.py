@@ -11,6 +11,7 @@ from coursehouse.reports.report import TOP_PLACES, report
 from coursehouse.sources.silver import Silver
 
 _BY_REVENUE = ("-total_revenue", "instructor_id")
+_BY_ENROLLMENTS = ("-total_enrollments", "instructor_name", "expertise_area")
 
 
 @report(control="total_revenue", order=_BY_REVENUE)
@@ -34,7 +35,7 @@ def instructor_performance_exact(silver: Silver) -> DataFrame:
     return _performance(silver, summarize(silver.payments, "course_id", revenue=money_sum()))
 
 
-@report(control="total_enrollments", order=("-total_enrollments",))
+@report(control="total_enrollments", order=_BY_ENROLLMENTS)
 def enrollments_per_instructor(silver: Silver) -> DataFrame:
     """Enrollments per instructor name and area, with 0 for instructors without any."""
     per_course = summarize(silver.enrollments, "course_id", enrollments="count(*)")

@@ -17,8 +17,9 @@ TOP_PLACES = 5
 class Report:
     """A named summary of silver. Calling it gives the rows in no particular order.
 
-    ``order`` is how readers see the rows, with ``-`` before a descending column. Storing a
-    report skips that sort; showing or exporting it doesn't.
+    ``order`` is how readers see the rows, with ``-`` before a descending column. It ends
+    with the report's key, so that many rows with one total still spread over many tasks.
+    Storing a report skips that sort; showing or exporting it doesn't.
     ``control`` is the column whose sum is used to check one copy of it against another.
     """
 

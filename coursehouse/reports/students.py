@@ -49,7 +49,7 @@ def student_dashboard_preagg(silver: Silver) -> DataFrame:
     )
 
 
-@report(control="total_video_minutes", order=("-total_video_minutes",))
+@report(control="total_video_minutes", order=("-total_video_minutes", "student_id"))
 def student_activity_named(silver: Silver) -> DataFrame:
     """Video minutes and mean scores of each known student with activity, by name."""
     named = student_activity_totals(silver).join(_names(silver), "student_id")
@@ -127,7 +127,7 @@ def students_per_country(silver: Silver) -> DataFrame:
     return summarize(silver.students, "country", total_students="count(*)")
 
 
-@report(control="total_revenue", order=("-total_revenue",))
+@report(control="total_revenue", order=("-total_revenue", "country"))
 def revenue_by_country(silver: Silver) -> DataFrame:
     """Completed revenue per country of the paying student."""
     paid = summarize(silver.payments.where(COMPLETED), "student_id", paid=money_sum())

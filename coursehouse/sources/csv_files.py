@@ -5,24 +5,67 @@ Commas, quotes, backslashes, line breaks and surrounding white space survive a r
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from coursehouse.functions.csv_fields import split_fields
+from coursehouse.operators.frames import computed_once
+from coursehouse.operators.sequences import number_slots
+from coursehouse.sources.records import UnsplittableError, read_records
+from coursehouse.storage.files import FileSystem
+from coursehouse.workspace import materialized
+
+# A file above this size is spread over many tasks, at the price of a few more passes.
+LARGE_FILE_BYTES = 2**30
+
 _DIALECT = {
-    "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV part files. Null is an empty field."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).csv(path, header=True)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """A CSV file or folder of part files as text columns named by the header.
 
+    If the header has no column named ``position``, one is added that rises in file order.
     A part file with another header fails the read instead of filling the wrong columns.
     """
-    return spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false").csv(path)
+    text = spark.read.options(**_DIALECT).csv(
+        path, header=True, multiLine=True, enforceSchema=False
+    )
+    added = None if position in text.columns else position
+    if FileSystem(spark, path).largest_file(path) > LARGE_FILE_BYTES:
+        try:
+            return _read_in_splits(text, path, added)
+        except UnsplittableError as reason:
+            _log.warning("Each file of %s is read by one task. %s", path, reason)
+    return _numbered(text, added) if added else text
+
+
+def _read_in_splits(text: DataFrame, path: str, position: str | None) -> DataFrame:
+    """The columns of ``text``. A record with broken quoting is cut at every comma."""
+    fields = f"coalesce({split_fields('record')}, split(record, ','))"
+    records = computed_once(read_records(text.sparkSession, path), fields=fields)
+    values = {name: f"nullif(get(fields, {place}), '')" for place, name in enumerate(text.columns)}
+    if position:
+        values[position] = "line_id"
+    return records.selectExpr(*values.values()).toDF(*values)
+
+
+def _numbered(text: DataFrame, position: str) -> DataFrame:
+    """Number the rows of files that are each read by one task."""
+    if len(text.inputFiles()) <= 1:
+        return text.selectExpr("*", f"monotonically_increasing_id() + 1 AS {position}")
+    slotted = text.selectExpr(
+        "*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _slot"
+    )
+    return number_slots(materialized(slotted, "csv"), ["_file"], position).drop("_file")

@@ -1,7 +1,6 @@
 """Full extracts: a folder with one ``<entity>_raw.csv`` per entity.
 
-Text may hold line breaks, so a single file is read by a single task. A large extract
-should be a folder of that name with many part files.
+Each is a single file, or a folder of that name with part files.
 """
 
 from __future__ import annotations
@@ -13,12 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.functions.missing import null_if_missing
 from coursehouse.functions.typed_text import read_as
-from coursehouse.operators.frames import small_frame
-from coursehouse.operators.sequences import number_slots
 from coursehouse.sources.csv_files import read_csv
-from coursehouse.sources.history import ARRIVAL_TYPES, history_schema
+from coursehouse.sources.history import ARRIVAL_TYPES
 from coursehouse.storage.files import FileSystem
-from coursehouse.workspace import materialized
 
 
 class Extract:
@@ -26,15 +22,15 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity):
         self.entity = entity
-        self._text = read_csv(spark, extract_path(folder, entity))
-        self.header = self._text.columns
+        self._text = read_csv(spark, extract_path(folder, entity), position="src_seq")
+        self._found = dict(self._text.dtypes)
         self._types = {**entity.types, **ARRIVAL_TYPES}
 
     def drift(self) -> str | None:
         """How the header differs from the declared columns, in words, if it does."""
         differences = {
-            "absent columns": [name for name in self.entity.columns if name not in self.header],
-            "ignored columns": [name for name in self.header if name not in self._types],
+            "absent columns": [name for name in self.entity.columns if name not in self._found],
+            "ignored columns": [name for name in self._found if name not in self._types],
         }
         found = [f"{what}: {', '.join(names)}" for what, names in differences.items() if names]
         return "; ".join(found) or None
@@ -45,25 +41,13 @@ class Extract:
         Fields belong to columns by header name. Absent, missing and unreadable values are
         null. Without a ``src_seq`` column, records are numbered in file order.
         """
-        if not self.header:
-            return small_frame(self._text.sparkSession, [], history_schema(self.entity))
-        typed = {name: f"{self._value(name, kind)} AS {name}" for name, kind in self._types.items()}
-        if "src_seq" in self.header:
-            return self._text.selectExpr(*typed.values())
-        if len(self._text.inputFiles()) == 1:
-            typed["src_seq"] = "monotonically_increasing_id() + 1 AS src_seq"
-            return self._text.selectExpr(*typed.values())
-        slotted = self._text.selectExpr(
-            *typed.values(),
-            "_metadata.file_path AS _file",
-            "monotonically_increasing_id() AS _slot",
-        )
-        return number_slots(materialized(slotted, "extract"), ["_file"], "src_seq").select(*typed)
+        values = (f"{self._value(name, kind)} AS {name}" for name, kind in self._types.items())
+        return self._text.selectExpr(*values)
 
     def _value(self, name: str, kind: str) -> str:
-        if name not in self.header:
+        if name not in self._found:
             return f"CAST(NULL AS {kind})"
-        if kind == "string":
+        if kind == self._found[name]:
             return null_if_missing(name, kind)
         if kind == "double":
             # Programs write very large and very small doubles with an exponent.

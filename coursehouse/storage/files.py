@@ -29,6 +29,11 @@ class FileSystem:
         matches = self._hadoop.globStatus(self._path(pattern))
         return sorted(match.getPath().toString() for match in matches or ())
 
+    def largest_file(self, path: str) -> int:
+        """The bytes in a file, or in the largest file of a folder."""
+        listed = self._hadoop.listStatus(self._path(path))
+        return max((listed[place].getLen() for place in range(len(listed))), default=0)
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from coursehouse.cli import main
+from coursehouse.sources import csv_files
 from coursehouse.storage.lakehouse import NAMESPACES
 from tests.helpers import stored, write_files
 
@@ -59,8 +60,9 @@ def test_from_extracts_over_a_delivery_to_every_output(run, lake, tmp_path, caps
     assert "|Knots       |20.00 " in capsys.readouterr().out
 
 
-def test_extracts_read_by_line_give_the_same_dashboard(run, lake, tmp_path):
-    assert run("all", "--by-line", "--extracts", write_files(tmp_path / "in", EXTRACTS)) == 0
+def test_extracts_read_in_splits_give_the_same_dashboard(run, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    assert run("all", "--extracts", write_files(tmp_path / "in", EXTRACTS)) == 0
     assert stored(lake, "gold.student_dashboard") == [(1, 12.5, 1, 80, 0, 30), (2, *[None] * 5)]
 
 

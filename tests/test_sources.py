@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from decimal import Decimal
 
 import pytest
 
 from coursehouse.entities import COURSES, ENTITIES, INSTRUCTORS, STUDENTS
 from coursehouse.operators.cleaning import missing_as_null
+from coursehouse.sources import csv_files
 from coursehouse.sources.csv_files import read_csv, write_csv
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.extracts import Extract, extract_path
@@ -38,6 +40,34 @@ def test_text_survives_as_first_and_last_field(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)
 
 
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        yield
+
+
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_a_large_file_is_split_between_and_within_records(
+    spark, tmp_path, tiny_splits, caplog, line_ending
+):
+    texts = [*TEXTS, 'a ""\n\n"quoted",line\n' * 300]
+    rows = list(zip(texts, reversed(texts), strict=True)) + [(text, text) for text in texts]
+    with (tmp_path / "large.csv").open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_ending, quoting=csv.QUOTE_ALL)
+        writer.writerows([("a", "b c"), *rows[:5], (), *rows[5:]])
+    found = read_csv(spark, str(tmp_path / "large.csv"), position="n")
+    assert found.orderBy("n").select("a", "b c").collect() == rows
+    assert "one task" not in caplog.text
+
+
+@pytest.mark.parametrize("lines", [['5" disk', "plain", '3" disk'], ["plain", '"never closed']])
+def test_a_stray_quote_merges_no_records(spark, tmp_path, tiny_splits, caplog, lines):
+    folder = write_files(tmp_path, {"large.csv": ["a", *lines]})
+    assert read_csv(spark, folder).count() == len(lines)
+    assert "one task" in caplog.text
+
+
 def test_extract_columns_go_by_name_and_drift_is_described(spark, tmp_path):
     lines = ["﻿rating,shoe_size,instructor_id\r", "4.5,42,7.0\r", "NA,,8\r", "high,,\r"]
     extract = Extract(spark, write_files(tmp_path, {INSTRUCTORS.file_name: lines}), INSTRUCTORS)
