@@ -7,12 +7,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from coursehouse.insights import jobs as insights
 from coursehouse.plans import bronze, database, export, gold, runs, silver, summaries
 from coursehouse.plans.outcomes import FAILED, Outcome
 from coursehouse.quality import jobs as quality
+from coursehouse.session import session_builder
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.lines import read_line_files
 from coursehouse.storage.catalog import register_tables
@@ -44,7 +43,7 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and print one line per table. The exit code is 1 if anything failed."""
     options = build_parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"coursehouse {options.command}").getOrCreate()
+    spark = session_builder().appName(f"coursehouse {options.command}").getOrCreate()
     try:
         with temporary_workspace(spark):
             outcomes = options.job(Lakehouse(spark, options.store), options)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,15 +103,16 @@ def enrollment_examples(silver: Silver, cutoff: date) -> DataFrame:
 def train(examples: DataFrame) -> DataFrame:
     """Fit a logistic regression to the ``train`` examples: one ``weight`` per ``term``.
 
-    One blank example of each label acts as a prior, so a model exists even while no
-    enrollment, or only one kind, has finished.
+    With so few predictors, reweighted least squares takes a handful of passes over the
+    examples where a gradient method takes dozens. One blank example of each label acts as a
+    prior, so a model exists even while no enrollment, or only one kind, has finished.
     """
     spark = examples.sparkSession
     blanks = (f"0D AS {name}" for name in PREDICTORS)
     prior = spark.range(2, numPartitions=1).selectExpr("int(id) AS label", *blanks)
     labelled = stack([examples.where("split = 'train'").selectExpr("label", *PREDICTORS), prior])
     features = array_to_vector(F.expr(f"array({', '.join(PREDICTORS)})"))
-    learner = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
     fitted = learner.fit(labelled.withColumn("features", features))
     weights = zip(PREDICTORS, fitted.coefficients.toArray().tolist(), strict=True)
     terms = [(INTERCEPT, fitted.intercept), *weights]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursehouse.workspace import materialized
 
-ROWS_PER_RUN = 100_000
+ROWS_PER_RUN = 1_000
 
 
 def number_slots(rows: DataFrame, chunk: Sequence[str], name: str) -> DataFrame:

@@ -19,6 +19,7 @@ from coursehouse.plans.quarantine import quarantine_malformed_lines, quarantine_
 from coursehouse.quality.deliveries import file_verdicts
 from coursehouse.sources.deliveries import FILE_ORDER, LINE_ORDER, ORIGIN_COLUMNS, Delivery
 from coursehouse.storage.lakehouse import BRONZE, SILVER, Lakehouse
+from coursehouse.storage.tables import Partitions
 from coursehouse.workspace import materialized
 
 
@@ -28,7 +29,7 @@ def insert_rows(
     rows: DataFrame,
     order: Sequence[str] = ARRIVAL_ORDER,
     carry: Sequence[str] = (),
-    partition_by: str | None = None,
+    partition_by: Partitions | None = None,
 ) -> int:
     """Clean raw rows and add those whose id isn't stored yet; return their number.
 

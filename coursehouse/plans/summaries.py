@@ -200,11 +200,12 @@ def load_course_payments(
 def backfill_enrollments(lake: Lakehouse, rows: DataFrame) -> DataFrame:
     """Add raw enrollments to the folder of their own year, however late, and update the counts.
 
-    An id that is stored in any year is ignored. Return what the load did to each year.
+    An id that is stored in any year is ignored. A table that another job created keeps its
+    layout. Return what the load did to each year.
     """
     before = lake.table(SILVER, ENROLLMENTS.name).version
-    carry = ["extract_date", "year(enrollment_date) AS enrollment_year"]
-    insert_rows(lake, ENROLLMENTS, rows, carry=carry, partition_by="enrollment_year")
+    by_year = {"enrollment_year": "year(enrollment_date)"}
+    insert_rows(lake, ENROLLMENTS, rows, carry=["extract_date"], partition_by=by_year)
     counts = YearlyEnrollments(lake)
     counts.update()
     added = summarize(

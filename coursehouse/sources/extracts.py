@@ -48,6 +48,7 @@ class Extract:
         if name not in self._found:
             return f"CAST(NULL AS {kind})"
         if kind == self._found[name]:
+            # Text, or the numbers that were added as src_seq.
             return null_if_missing(name, kind)
         if kind == "double":
             # Programs write very large and very small doubles with an exponent.

@@ -31,14 +31,15 @@ class Commit:
     """A table as of one version. It has no ``schema`` while the table doesn't exist.
 
     ``rewritten_in`` is the last version that did more than add rows. ``latest_by`` is the
-    key and version column of an upserted table.
+    key and version column of an upserted table. ``partition_by`` maps each partition column
+    to the SQL that derives it.
     """
 
     version: int = 0
     schema: dict[str, Any] | None = None
     loads: tuple[Load, ...] = ()
     rewritten_in: int = 0
-    partition_by: str | None = None
+    partition_by: dict[str, str] = field(default_factory=dict)
     latest_by: list[str] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 

@@ -18,6 +18,7 @@ from coursehouse.storage.commits import Commit, Load, newest_commit, publish_com
 from coursehouse.storage.files import FileSystem
 
 Notes = Mapping[str, Any]
+Partitions = Mapping[str, str]
 
 # From this size on, stored keys are narrowed to those of a load before they are shuffled.
 LARGE_TABLE_ROWS = 50_000_000
@@ -100,12 +101,13 @@ class Table:
         return self._commit.rewritten_in <= after_version <= self.version
 
     def append(
-        self, rows: DataFrame, notes: Notes | None = None, partition_by: str | None = None
+        self, rows: DataFrame, notes: Notes | None = None, partition_by: Partitions | None = None
     ) -> int:
         """Add all rows and return their number.
 
-        A new table takes ``partition_by`` as its folder layout. Columns that only the old
-        or only the new rows have are null in the others.
+        A new table takes ``partition_by`` as its folder layout: columns, and the SQL by which
+        this and every later write derives them. Columns that only the old or only the new
+        rows have are null in the others.
         """
         return self._store(rows, self._continued(partition_by), notes)
 
@@ -115,7 +117,7 @@ class Table:
         keys: Sequence[str],
         nulls_match: bool = False,
         notes: Notes | None = None,
-        partition_by: str | None = None,
+        partition_by: Partitions | None = None,
     ) -> int:
         """Add the rows, unique by ``keys``, whose keys aren't stored; return their number.
 
@@ -142,10 +144,10 @@ class Table:
         return self._store(rows, base, notes)
 
     def replace(
-        self, rows: DataFrame, notes: Notes | None = None, partition_by: str | None = None
+        self, rows: DataFrame, notes: Notes | None = None, partition_by: Partitions | None = None
     ) -> int:
         """Make ``rows`` the whole table, whatever its columns were; return their number."""
-        base = Commit(rewritten_in=self.version + 1, partition_by=partition_by)
+        base = Commit(rewritten_in=self.version + 1, partition_by=dict(partition_by or {}))
         return self._store(rows, base, notes)
 
     def compact(self) -> int:
@@ -155,7 +157,7 @@ class Table:
         carries on without a rebuild.
         """
         partition_by = self._commit.partition_by
-        evened = self.read().hint("rebalance", *filter(None, [partition_by]))
+        evened = self.read().hint("rebalance", *partition_by)
         load = self._write(evened, self.version, partition_by)
         self._publish(
             dataclasses.replace(
@@ -197,16 +199,18 @@ class Table:
         return reader.option("basePath", self.folder).parquet(*paths).drop(LOAD_COLUMN)
 
     def _load_path(self, name: str) -> str:
-        partitions = f"/{self._commit.partition_by}=*" if self._commit.partition_by else ""
+        partitions = "".join(f"/{column}=*" for column in self._commit.partition_by)
         return f"{self.folder}{partitions}/{LOAD_COLUMN}={name}"
 
-    def _continued(self, partition_by: str | None) -> Commit:
+    def _continued(self, partition_by: Partitions | None) -> Commit:
         if self.exists:
             return self._commit
-        return dataclasses.replace(self._commit, partition_by=partition_by)
+        return dataclasses.replace(self._commit, partition_by=dict(partition_by or {}))
 
     def _store(self, rows: DataFrame, base: Commit, notes: Notes | None) -> int:
         """Write ``rows`` as a new load and commit it on top of ``base``."""
+        for column, sql in base.partition_by.items():
+            rows = rows.withColumn(column, F.expr(sql))
         schema = _widened(base.schema, rows.schema)
         load = self._write(rows, self.version + 1, base.partition_by)
         changed = dataclasses.replace(
@@ -219,13 +223,13 @@ class Table:
             self._publish(changed)
         return load.rows
 
-    def _write(self, rows: DataFrame, version: int, partition_by: str | None) -> Load:
+    def _write(self, rows: DataFrame, version: int, partition_by: Partitions) -> Load:
         name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         if partition_by:
             writer = counted.withColumn(LOAD_COLUMN, F.lit(name)).write.mode("append")
-            writer.partitionBy(partition_by, LOAD_COLUMN).parquet(self.folder)
+            writer.partitionBy(*partition_by, LOAD_COLUMN).parquet(self.folder)
         else:
             counted.write.parquet(f"{self.folder}/{LOAD_COLUMN}={name}")
         return Load(version, name, written.get["rows"])

@@ -41,9 +41,9 @@ TEXTS = [
     " ",
     "  padded  ",
     "#hash first",
-    "﻿mark first",
+    "\ufeffmark first",
     "nul\x00inside",
-    "Zoë \U0001f393 学生",
+    "Zoe\u0308 \U0001f393 \u5b66\u751f",
     "none",
     "N/A ",
     "${env:HOME}",
@@ -114,7 +114,7 @@ ROWS = {
 
 FILES = {
     "odd/a/students_raw.csv": [
-        '﻿"age",name,student_id,name',
+        '\ufeff"age",name,student_id,name',
         '31.0,"Quoted, ""twice""", 201 ,ignored',
         '18.5,literal "quote",202',
         'NA,"NA",203',
@@ -140,7 +140,7 @@ FILES = {
         "201,2025-02-30,45%",
         "202, 2024-02-29 ,\t45",
         "203,2025-1-7,45\t",
-        "204,0000-01-01,٤٥",
+        "204,0000-01-01,\u0664\u0665",
         "9223372036854775808,0001-01-01,-0.0",
     ],
     "odd/a/payments_raw.csv": [

@@ -19,6 +19,7 @@ from coursehouse.entities import ENTITIES, Entity
 from coursehouse.operators.cleaning import clean
 from coursehouse.plans.outcomes import Outcome
 from coursehouse.plans.silver import insert_all
+from coursehouse.session import session_builder
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.history import ARRIVAL_TYPES
 from coursehouse.sources.silver import Silver
@@ -45,13 +46,13 @@ def sample_folder(scale: str) -> str:
 def start_session(folder: Path) -> SparkSession:
     """A local session that writes only below ``folder`` and retries a failed task once."""
     session = (
-        SparkSession.builder.master("local[*,2]")
+        session_builder()
+        .master("local[*,2]")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

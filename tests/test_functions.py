@@ -45,9 +45,9 @@ def test_a_very_long_quoted_field_is_split_whole(spark):
 
 def test_header_loses_one_byte_order_mark(spark):
     headers = {
-        '﻿"a",b': ["a", "b"],
-        "﻿﻿a": ["﻿a"],
-        "﻿": [],
+        '\ufeff"a",b': ["a", "b"],
+        "\ufeff\ufeffa": ["\ufeffa"],
+        "\ufeff": [],
         "": [],
         '"broken': [],
         "a,": ["a", ""],
@@ -61,7 +61,7 @@ def test_header_loses_one_byte_order_mark(spark):
         (
             "int",
             {"31": 31, "31.00": 31, " -5 ": -5, "+007": 7, "2147483647": 2**31 - 1},
-            ["18.5", "31.", ".0", "2147483648", "1e3", "45%", "1 2", "\t1", "1\t", "1\n", "١"],
+            ["18.5", "31.", ".0", "2147483648", "1e3", "45%", "1 2", "\t1", "1\t", "1\n", "\u0661"],
         ),
         (
             "bigint",

@@ -136,16 +136,10 @@ def solve_pagerank(count: int, edges: list[tuple[int, int, int]]) -> np.ndarray:
     return np.linalg.solve(np.eye(count) - passed_on, np.full(count, 0.15 / count))
 
 
-@pytest.mark.parametrize(
-    "edges",
-    [
-        pytest.param([], id="no edges"),
-        pytest.param(
-            [(0, 1, 1), (1, 0, 1), (2, 0, 3), (2, 3, 1), (4, 5, 1), (5, 6, 2), (6, 4, 1), (7, 4, 9)],
-            id="closed loops and dead ends",
-        ),
-    ],
-)
+LOOPS = [(0, 1, 1), (1, 0, 1), (2, 0, 3), (2, 3, 1), (4, 5, 1), (5, 6, 2), (6, 4, 1), (7, 4, 9)]
+
+
+@pytest.mark.parametrize("edges", [[], LOOPS], ids=["no edges", "closed loops and dead ends"])
 def test_pagerank_reaches_the_fixed_point(spark, edges):
     nodes = spark.range(9).toDF("node")
     scores = pagerank(nodes, frame(spark, edges, source="bigint", target="bigint", weight="bigint"))

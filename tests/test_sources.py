@@ -69,7 +69,7 @@ def test_a_stray_quote_merges_no_records(spark, tmp_path, tiny_splits, caplog, l
 
 
 def test_extract_columns_go_by_name_and_drift_is_described(spark, tmp_path):
-    lines = ["﻿rating,shoe_size,instructor_id\r", "4.5,42,7.0\r", "NA,,8\r", "high,,\r"]
+    lines = ["\ufeffrating,shoe_size,instructor_id\r", "4.5,42,7.0\r", "NA,,8\r", "high,,\r"]
     extract = Extract(spark, write_files(tmp_path, {INSTRUCTORS.file_name: lines}), INSTRUCTORS)
     assert rows_of(extract.rows().select("src_seq", "instructor_id", "name", "rating")) == [
         (1, 7, None, 4.5),

@@ -93,3 +93,12 @@ def test_late_rows_join_their_own_year_and_leave_the_others_untouched(spark, lak
     ]
     assert files_of(2020) == untouched != {}
     assert (len(files_of(2021)), files_of(2022)) == (2, {})
+
+
+def test_an_ordinary_load_follows_the_layout_by_year(spark, lake):
+    summaries.backfill_enrollments(lake, raw(spark, ENROLLMENTS, [(1, 1, 1, date(2020, 3, 1))]))
+    load_silver(lake, enrollments=[(2, 1, 1, date(2023, 3, 1))])
+    table = lake.table(SILVER, "enrollments")
+    table.compact()
+    assert rows_of(table.read().select("enrollment_year")) == [(2020,), (2023,)]
+    assert len(table.unused_folders()) == 2

@@ -36,7 +36,7 @@ def test_a_table_without_rows_keeps_its_columns(spark, table):
 
 
 @pytest.mark.parametrize("write", ["append", "replace"])
-@pytest.mark.parametrize("partition_by", [None, "n"])
+@pytest.mark.parametrize("partition_by", [None, {"n": "n"}])
 def test_a_write_that_fails_midway_changes_nothing(spark, lake, table, write, partition_by):
     table.replace(pairs(spark, (1, 1)), partition_by=partition_by)
     doomed = spark.range(800).selectExpr("id", "IF(id < 799, 2, raise_error('disk full')) AS n")
@@ -116,7 +116,7 @@ def test_a_table_name_cannot_leave_its_namespace(lake):
 def test_sql_sees_every_kind_of_table_under_its_layer(spark, lake):
     for rows in ([(1, 1), (2, None)], [(1, 2)]):
         lake.table(SILVER, "appended").append(pairs(spark, *rows))
-        lake.table(SILVER, "partitioned").append(pairs(spark, *rows), partition_by="n")
+        lake.table(SILVER, "partitioned").append(pairs(spark, *rows), partition_by={"n": "n"})
         lake.table(SILVER, "upserted").upsert(pairs(spark, *rows), "id", "n")
         lake.table(GOLD, "replaced").replace(pairs(spark, *rows))
     lake.table(GOLD, "empty").replace(pairs(spark))
