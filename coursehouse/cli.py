@@ -97,6 +97,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, such as '1 minute'; else catch up and end")
     stream.add_argument("--files-per-batch", type=int)
     command("tables", _tables)
+    command("unused", _unused)
     query = command("sql", _sql)
     query.add_argument("statement")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -182,6 +183,15 @@ def _tables(lake: Lakehouse, _: Namespace) -> list[Outcome]:
     ]
 
 
+def _unused(lake: Lakehouse, _: Namespace) -> list[Outcome]:
+    """List the folders of replaced and unfinished loads, for a retention job. Stop jobs first."""
+    for namespace in NAMESPACES:
+        for table in lake.tables(namespace):
+            for folder in table.unused_folders():
+                print(folder)
+    return []
+
+
 def _sql(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Show the result of a Spark SQL statement over tables such as silver.payments."""
     register_tables(lake)

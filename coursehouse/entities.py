@@ -42,6 +42,7 @@ class Entity:
         return f"{self.raw_name}.csv"
 
 
+# The columns of each extract, and the value that stands in for a missing one.
 STUDENTS = Entity(
     "students",
     types={

@@ -14,18 +14,28 @@ _OPEN_LINE = rf'\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z'
 
 
 def split_fields(line: str) -> str:
-    """The line's fields without their quoting; null if the quoting is broken."""
-    quoted_fields = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
+    """The line's fields with their quotes still on; null if its quoting is broken."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_LINE}' THEN transform({quoted_fields}, field -> {_unquoted("field")})
+        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
     END"""
 
 
+def unquoted(field: str) -> str:
+    """The text that a field from ``split_fields`` stands for."""
+    inside = f"substring({field}, 2, length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+
+
+def field_texts(line: str) -> str:
+    """All fields ``unquoted``. Spark interprets a lambda, so this is slower than one by one."""
+    return f"transform({split_fields(line)}, field -> {unquoted('field')})"
+
+
 def header_names(line: str) -> str:
     """The names in a header line, without a byte order mark; none if it is empty or broken."""
     text = rf"nullif(regexp_replace({line}, r'\A\x{{FEFF}}', ''), '')"
-    return f"coalesce({split_fields(text)}, array())"
+    return f"coalesce({field_texts(text)}, array())"
 
 
 def has_odd_quotes(line: str) -> str:
@@ -35,8 +45,3 @@ def has_odd_quotes(line: str) -> str:
 def leaves_field_open(line: str) -> str:
     """Whether the line is sound up to a last, quoted field that it doesn't close."""
     return f"({line} RLIKE r'{_OPEN_LINE}')"
-
-
-def _unquoted(field: str) -> str:
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""

@@ -20,11 +20,15 @@ from coursehouse.sources.silver import Silver
 from coursehouse.storage.lakehouse import GOLD, Lakehouse
 from coursehouse.storage.tables import Table
 
+# Each set maps the name of a gold table to the report that it holds.
+
+# Built once; the student dashboard mart is made from them.
 STUDENT_SUMMARIES = {
     "student_payment_summary": students.student_payment_summary,
     "student_activity_summary": students.student_activity_totals,
 }
 
+# Built once.
 REPORTING_TABLES = {
     "enrollments_per_course": courses.enrollments_per_title,
     "revenue_per_course": courses.revenue_per_course,
@@ -38,6 +42,7 @@ REPORTING_TABLES = {
     "course_difficulty_distribution": courses.course_difficulty_distribution,
 }
 
+# Rebuilt and exported on every run.
 REFRESHED_TABLES = {
     "payments_per_course": courses.payments_per_course,
     "enrollments_per_course": courses.enrollments_per_course_id,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coursehouse.operators.frames import summarize
+from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.reports.report import report
 from coursehouse.sources.silver import Silver
@@ -52,15 +52,18 @@ def students_per_period(sketches: DataFrame) -> DataFrame:
     """Enrollments and estimated students per month, per year and overall.
 
     It reads ``monthly_student_sketches`` alone. Merging sketches counts a student once,
-    in however many months they enrolled.
+    in however many months they enrolled. The overall row is there even without any month.
     """
     periods = """stack(3,
         'month', date_format(month, 'yyyy-MM'),
         'year', date_format(month, 'yyyy'),
         'all', 'all'
     ) AS (level, period)"""
+    overall = small_frame(
+        sketches.sparkSession, [("all", "all", 0)], "level string, period string, enrollments long"
+    )
     return summarize(
-        sketches.selectExpr(periods, "enrollments", "students"),
+        stack([overall, sketches.selectExpr(periods, "enrollments", "students")], fill_gaps=True),
         "level",
         "period",
         total_enrollments="sum(enrollments)",

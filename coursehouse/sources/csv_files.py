@@ -9,7 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursehouse.functions.csv_fields import split_fields
+from coursehouse.functions.csv_fields import field_texts
 from coursehouse.operators.frames import computed_once
 from coursehouse.operators.sequences import number_slots
 from coursehouse.sources.records import UnsplittableError, read_records
@@ -53,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
 
 def _read_in_splits(text: DataFrame, path: str, position: str | None) -> DataFrame:
     """The columns of ``text``. A record with broken quoting is cut at every comma."""
-    fields = f"coalesce({split_fields('record')}, split(record, ','))"
+    fields = f"coalesce({field_texts('record')}, split(record, ','))"
     records = computed_once(read_records(text.sparkSession, path), fields=fields)
     values = {name: f"nullif(get(fields, {place}), '')" for place, name in enumerate(text.columns)}
     if position:

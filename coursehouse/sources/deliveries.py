@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from coursehouse.entities import ENTITIES, Entity
-from coursehouse.functions.csv_fields import header_names, split_fields
+from coursehouse.functions.csv_fields import header_names, split_fields, unquoted
 from coursehouse.functions.literals import literal, literal_list
 from coursehouse.functions.typed_text import read_as
 from coursehouse.operators.frames import computed_once, summarize
@@ -69,7 +69,7 @@ class Delivery:
         self.entities = [entity for entity in wanted if entity.name in found["names"]]
 
     def records(self, entities: Sequence[Entity] | None = None) -> DataFrame:
-        """Every data line with its ``fields``, and its ``defect`` if malformed."""
+        """Every data line with its still quoted ``fields``, and its ``defect`` if malformed."""
         layouts = self.files.drop("header", "declared", "data_lines")
         filled = _lines_of(self._lines, entities or self._wanted).where("line_text != ''")
         data_lines = lookup(filled, layouts, "file_path").where("line_id > header_line_id")
@@ -90,12 +90,19 @@ class Delivery:
 
         Absent, missing and unreadable values are null; no default is filled.
         """
-        sound = self.records([entity]).where("defect IS NULL")
-        texts = {column: _field_text(slot) for slot, column in enumerate(entity.columns)}
-        values = [f"{read_as(name, kind)} AS {name}" for name, kind in entity.types.items()]
-        return computed_once(sound, **texts).selectExpr(
-            "line_id", *values, "file_path", "header_line_id"
+        origin = ["line_id", "file_path", "header_line_id"]
+        fields = (f"{_field(slot)} AS {name}" for slot, name in enumerate(entity.columns))
+        texts = (
+            self.records([entity])
+            .where("defect IS NULL")
+            .selectExpr(*origin, *fields)
+            .selectExpr(*origin, *(f"{unquoted(name)} AS {name}" for name in entity.columns))
         )
+        values = {name: read_as(name, kind) for name, kind in entity.types.items()}
+        # Every load filters on the id.
+        identified = computed_once(texts, _id=values.pop(entity.key))
+        others = (f"{sql} AS {name}" for name, sql in values.items())
+        return identified.selectExpr(f"_id AS {entity.key}", *others, *origin)
 
     def cells(self) -> DataFrame:
         """One row per declared column of a sound line, and one, named ``*``, per malformed line.
@@ -112,7 +119,8 @@ class Delivery:
         columns = self.records().selectExpr(
             "*", f"inline(CASE WHEN defect IS NOT NULL THEN {whole_line} {declared} END)"
         )
-        return computed_once(columns, text=f"IF(defect IS NULL, {_field_text('slot')}, line_text)")
+        fields = columns.selectExpr("*", f"{_field('slot')} AS field")
+        return computed_once(fields, text=f"IF(defect IS NULL, {unquoted('field')}, line_text)")
 
 
 def _is_file_of(entity: Entity) -> str:
@@ -123,8 +131,8 @@ def _lines_of(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return lines.where(" OR ".join(_is_file_of(entity) for entity in entities))
 
 
-def _field_text(slot: int | str) -> str:
-    """The text of a record's declared column number ``slot``; null if it has no such field."""
+def _field(slot: int | str) -> str:
+    """A record's field for its declared column number ``slot``; null if it has none."""
     return f"get(fields, get(positions, {slot}))"
 
 

@@ -16,6 +16,7 @@ from coursehouse.operators.frames import small_frame
 from coursehouse.operators.joins import having_keys, lacking_keys
 from coursehouse.storage.commits import Commit, Load, newest_commit, publish_commit
 from coursehouse.storage.files import FileSystem
+from coursehouse.workspace import materialized
 
 Notes = Mapping[str, Any]
 Partitions = Mapping[str, str]
@@ -90,7 +91,7 @@ class Table:
 
     def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` occurs in ``keys``; null matches null."""
-        return self._current(having_keys(self._scan(self._commit.loads), keys, [key], True))
+        return self._current(self._matching(keys, [key], nulls_match=True))
 
     def read_added(self, after_version: int) -> DataFrame:
         """The rows stored since a version, without opening any older file."""
@@ -122,14 +123,12 @@ class Table:
         """Add the rows, unique by ``keys``, whose keys aren't stored; return their number.
 
         Only the key columns of the table are read. An anti join can't broadcast its left
-        side, so a large table first goes through a semi join, which can: a small load then
-        costs a scan of the stored keys but no shuffle of them.
+        side, so a large table is first narrowed by a semi join, which can.
         """
-        if self._commit.loads:
-            stored = self._scan(self._commit.loads)
-            if self._stored_rows() >= LARGE_TABLE_ROWS:
-                stored = having_keys(stored, rows, keys, nulls_match)
-            rows = lacking_keys(rows, stored, keys, nulls_match)
+        if self._is_large():
+            rows = lacking_keys(rows, self._matching(rows, keys, nulls_match), keys, nulls_match)
+        elif self._commit.loads:
+            rows = lacking_keys(rows, self._scan(self._commit.loads), keys, nulls_match)
         return self.append(rows, notes, partition_by)
 
     def upsert(self, rows: DataFrame, key: str, version: str, notes: Notes | None = None) -> int:
@@ -180,6 +179,19 @@ class Table:
     def _stored_rows(self) -> int:
         return sum(load.rows for load in self._commit.loads)
 
+    def _is_large(self) -> bool:
+        return self._stored_rows() >= LARGE_TABLE_ROWS
+
+    def _matching(self, rows: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``.
+
+        For a large table the keys are written out first, so that Spark knows their size in
+        advance. A small load then costs a scan of the table but no shuffle of it.
+        """
+        if self._is_large():
+            rows = materialized(rows.select(*keys), "keys")
+        return having_keys(self._scan(self._commit.loads), rows, keys, nulls_match)
+
     def _has_superseded_rows(self) -> bool:
         return self.latest_by is not None and self.load_count() > 1
 

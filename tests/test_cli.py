@@ -66,10 +66,21 @@ def test_extracts_read_in_splits_give_the_same_dashboard(run, lake, tmp_path, mo
     assert stored(lake, "gold.student_dashboard") == [(1, 12.5, 1, 80, 0, 30), (2, *[None] * 5)]
 
 
-def test_every_job_copes_with_an_empty_history(run, empty_folder):
+def test_a_stream_catches_up_and_compaction_frees_its_loads(run, tmp_path, capsys):
+    files = {f"{week}/students_raw.csv": ["student_id", str(week)] for week in (1, 2)}
+    landing = write_files(tmp_path / "landing", files)
+    assert run("stream", "csv", "--landing", landing, "--files-per-batch", 1) == 0
+    assert "silver students stored 2 rows" in " ".join(capsys.readouterr().out.split())
+    assert [run("compact", "silver"), run("unused")] == [0, 0]
+    assert capsys.readouterr().out.count("/silver/students/") == 2
+
+
+def test_every_job_copes_with_an_empty_history(run, empty_folder, tmp_path):
     assert run("history", "--history", empty_folder) == 0
     assert run("audit", "--history", empty_folder) == 0
     assert [run("gold", tables) for tables in ("reports", "supplement", "running")] == [0, 0, 0]
+    assert run("export", "--pack", "--output", tmp_path / "out") == 1
+    assert run("pack", "--output", tmp_path / "out") == 0
     assert run("insights", "--cutoff", "2024-01-01") == 0
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from coursehouse.entities import ACTIVITY, COURSES
 from coursehouse.reports import estimates, queries
 from coursehouse.sources.silver import Silver
-from tests.helpers import frame, rows_of, run_sql
+from tests.helpers import frame, raw_table, rows_of, run_sql, write_parquet
 
 
 def test_students_per_course_are_close_and_ignore_repeats(spark):
@@ -57,6 +58,23 @@ def test_monthly_estimates_from_the_stored_sketches(spark, awkward_folder):
     ]
 
 
+def test_the_overall_row_is_there_without_enrollments(spark, empty_folder):
+    assert rows_of(queries.approx_yearly_students(spark, empty_folder)) == [("all", "all", 0, 0)]
+
+
+def test_activity_estimates_start_from_the_kept_rows(spark, tmp_path):
+    rows = {
+        COURSES: [(1, "Knots", None, "NA")],
+        ACTIVITY: [(1, 7, 1, 10), (1, 8, 1, 99), (2, 7, 1, None), (3, None, 404, 5), (None, 9, 1)],
+    }
+    for entity in rows:
+        write_parquet(raw_table(entity, rows[entity]), tmp_path / f"{entity.raw_name}.parquet")
+    students = queries.approx_students_per_course(spark, str(tmp_path))
+    quantiles = queries.approx_activity_quantiles(spark, str(tmp_path))
+    assert rows_of(students) == [(1, 2, 1), (404, 1, 0)]
+    assert rows_of(quantiles) == [("General", "video_watched_min", 1, 10, 10, 10, 10)]
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark):
     activity = spark.range(50_000).selectExpr(
         "id % 3 AS course_id",

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from coursehouse.functions.csv_fields import header_names, split_fields
+from coursehouse.functions.csv_fields import field_texts, header_names
 from coursehouse.functions.missing import MARKERS, default_if_missing
 from coursehouse.functions.typed_text import is_bigint, read_as
 from tests.helpers import frame
@@ -35,12 +35,12 @@ def split_by_hand(line: str) -> list[str] | None:
 
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(chars) for n in range(7) for chars in itertools.product('a,"\\', repeat=n)]
-    assert evaluate(spark, split_fields("text"), lines) == {x: split_by_hand(x) for x in lines}
+    assert evaluate(spark, field_texts("text"), lines) == {x: split_by_hand(x) for x in lines}
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
     line = '"' + 'x"",' * 200_000 + '",end'
-    assert evaluate(spark, split_fields("text"), [line]) == {line: ['x",' * 200_000, "end"]}
+    assert evaluate(spark, field_texts("text"), [line]) == {line: ['x",' * 200_000, "end"]}
 
 
 def test_header_loses_one_byte_order_mark(spark):

@@ -8,6 +8,7 @@ from pathlib import Path
 from coursehouse.plans import controls, export, gold
 from coursehouse.reports import courses, students
 from coursehouse.storage.lakehouse import GOLD, SILVER
+from coursehouse.storage.tables import Table
 from tests.awkward import TEXTS
 from tests.helpers import load_silver, rows_of, settings, statuses, stored
 
@@ -24,6 +25,12 @@ def exported_records(folder: Path) -> list[dict]:
     return records
 
 
+def corrupt(table: Table) -> None:
+    # The damage is made up for the test.
+    for part in Path(table.folder).rglob("*.parquet"):
+        part.write_text("not Parquet")
+
+
 def test_build_once_goes_stale_and_refresh_does_not(lake):
     load_silver(lake, students=[(1,)])
     assert statuses(gold.build_once(lake, AGES)) == {"ages": "created"}
@@ -38,8 +45,7 @@ def test_a_table_whose_source_is_corrupt_keeps_its_rows_and_stops_no_other(lake)
     load_silver(lake, students=[(1,)], payments=[(1, 1, 1, 10)])
     gold.refresh(lake, TOTALS | AGES)
     load_silver(lake, students=[(2,)])
-    for part in Path(lake.table(SILVER, "payments").folder).rglob("*.parquet"):
-        part.write_text("corrupted for the test")
+    corrupt(lake.table(SILVER, "payments"))
     checked = controls.check_tables(lake, gold.refresh(lake, TOTALS | AGES))
     columns = ["table_name", "status", "row_count", "control_total", "message IS NOT NULL"]
     assert rows_of(checked.selectExpr(*columns)) == [
@@ -83,8 +89,7 @@ def test_a_new_export_takes_the_place_of_the_old_one_only_when_complete(lake, tm
         load_silver(lake, students=[(student,)])
         gold.refresh(lake, AGES)
         export.export_tables(lake, str(folder), AGES)
-    for part in Path(lake.table(GOLD, "ages").folder).rglob("*.parquet"):
-        part.write_text("corrupted for the test")
+    corrupt(lake.table(GOLD, "ages"))
     assert statuses(export.export_tables(lake, str(folder), AGES)) == {"ages": "failed"}
     (earlier,) = (folder / "_earlier").iterdir()
     assert exported_records(folder / "ages.csv") == [{"age_group": "0-18", "total_students": "2"}]

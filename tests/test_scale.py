@@ -8,15 +8,20 @@ import pytest
 
 from coursehouse.entities import ENTITIES
 from coursehouse.operators import overlaps
+from coursehouse.operators.cleaning import clean
 from coursehouse.operators.dedup import keep_first
 from coursehouse.operators.joins import lookup
 from coursehouse.plans import gold
-from coursehouse.quality.deliveries import line_findings
+from coursehouse.quality.deliveries import inferred_types, line_findings, marker_counts
 from coursehouse.reports import courses, students
-from coursehouse.sources.deliveries import Delivery
+from coursehouse.sources.deliveries import LINE_ORDER, Delivery
+from coursehouse.sources.extracts import Extract
+from coursehouse.sources.history import ARRIVAL_TYPES
 from coursehouse.sources.lines import read_line_table
 from coursehouse.sources.silver import Silver
-from tests.helpers import final_plan, rows_of, settings
+from coursehouse.storage import tables
+from coursehouse.storage.lakehouse import SILVER
+from tests.helpers import final_plan, rows_of, settings, write_files
 
 TABLE_SETS = (
     gold.STUDENT_SUMMARIES,
@@ -24,7 +29,7 @@ TABLE_SETS = (
     gold.REFRESHED_TABLES,
     gold.SUPPLEMENTARY_TABLES,
 )
-REPORTS = [report for tables in TABLE_SETS for report in tables.values()]
+REPORTS = [report for table_set in TABLE_SETS for report in table_set.values()]
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -75,6 +80,16 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_a_lookup(spark):
         assert "skew=true" in final_plan(lookup(facts, dimension, "key").groupBy("key").max())
 
 
+def test_a_small_change_does_not_shuffle_a_large_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_ROWS", 100_000)
+    table = lake.table(SILVER, "large")
+    table.append(spark.range(100_000))
+    few_ids_from_a_join = spark.range(50_000).join(spark.range(49_990, 99_000), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = final_plan(table.read_keys(few_ids_from_a_join, "id"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_the_inflated_dashboard_never_forms_the_combinations(spark):
     many = 100_000
     facts = spark.range(many).selectExpr(
@@ -98,9 +113,15 @@ def test_an_account_in_every_course_suggests_no_pairs(spark):
     assert rows_of(overlaps.shared_members(everywhere.union(ordinary))) == [(0, 1, 2)]
 
 
-def test_line_parsing_stays_short_enough_to_be_compiled(spark, awkward_folder, explained):
+def test_parsing_stays_short_enough_to_be_compiled(spark, awkward_folder, tmp_path, explained):
     delivery = Delivery(read_line_table(spark, awkward_folder))
+    parsers = [check(delivery) for check in (line_findings, marker_counts, inferred_types)]
+    for entity in ENTITIES:
+        header = ",".join([*entity.columns, *ARRIVAL_TYPES])
+        extract = Extract(spark, write_files(tmp_path, {entity.file_name: [header]}), entity)
+        delivered = delivery.rows(entity)
+        parsers += [extract.rows(), delivered, clean(delivered, entity, LINE_ORDER)]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        for rows in [*map(delivery.rows, ENTITIES), line_findings(delivery)]:
+        for rows in parsers:
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
             assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
