@@ -49,10 +49,12 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a path that must be free."""
+        if not self.exists(target) and self._hadoop.rename(self._path(source), self._path(target)):
+            return
+        # Another job may have taken the path between the check and the rename.
         if self.exists(target):
             raise FileExistsError(target)
-        if not self._hadoop.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target}.")
+        raise OSError(f"Could not move {source} to {target}.")
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
