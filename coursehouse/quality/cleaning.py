@@ -14,6 +14,10 @@ from coursehouse.operators.joins import lookup
 from coursehouse.sources.history import ARRIVAL_TYPES
 from coursehouse.workspace import materialized
 
+# The rows of an id are compared in parts of about this size, but in no more than so many parts.
+ROWS_PER_PART = 10_000
+MAX_PARTS = 100_000
+
 
 def discarded_rows(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """The raw rows that silver drops, one per ``src_seq``, with the reason and their values.
@@ -22,18 +26,24 @@ def discarded_rows(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     same values, or a ``correction`` that never lands.
 
     Few ids repeat, so they are found first, from the id columns alone. Only their rows are
-    then compared, each with its id's kept row, after copies have been counted.
+    then compared, each with its id's kept row, after copies have been counted. An id that
+    was resent very often is cut into parts, each of which gets the kept row.
     """
     contested = materialized(_contested_ids(raw), "contested-ids")
     rows = stack(_contested_rows(rows, entity, contested) for entity, rows in raw.items())
     arrivals = materialized(summarize(rows, *rows.columns, copies="count(*)"), "arrivals")
-    kept = arrivals.where("is_kept").selectExpr("entity", "row_id", "texts AS kept_texts")
+    kept = arrivals.where("is_kept").selectExpr(
+        "entity", "row_id", "explode(sequence(0, parts - 1)) AS part", "texts AS kept_texts"
+    )
+    dropped = arrivals.where("copies > 1 OR NOT is_kept").selectExpr(
+        "*", "pmod(hash(src_seq), parts) AS part"
+    )
     names = " ".join(
         f"WHEN {literal(entity.name)} THEN array({literal_list(entity.columns)})" for entity in raw
     )
     changed = "filter(names, (name, place) -> NOT texts[place] <=> kept_texts[place])"
     return (
-        lookup(arrivals.where("copies > 1 OR NOT is_kept"), kept, ["entity", "row_id"], "left")
+        lookup(dropped, kept, ["entity", "row_id", "part"], "left")
         .selectExpr("*", f"CASE entity {names} END AS names")
         .selectExpr(
             "entity",
@@ -84,13 +94,18 @@ def outdated_statuses(raw: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def _contested_ids(raw: Mapping[Entity, DataFrame]) -> DataFrame:
-    """The null id and the ids that repeat, with the ``src_seq`` of their first row."""
+    """The null id and the ids that repeat, with their first ``src_seq`` and their ``parts``."""
     ids = stack(
         rows.selectExpr(*labels(entity=entity.name), f"{entity.key} AS row_id", "src_seq")
         for entity, rows in raw.items()
     )
     counted = summarize(ids, "entity", "row_id", arrivals="count(*)", first_seq="min(src_seq)")
-    return counted.where("arrivals > 1 OR row_id IS NULL").drop("arrivals")
+    return counted.where("arrivals > 1 OR row_id IS NULL").selectExpr(
+        "entity",
+        "row_id",
+        "first_seq",
+        f"int(least(ceil(arrivals / {ROWS_PER_PART}), {MAX_PARTS})) AS parts",
+    )
 
 
 def _contested_rows(rows: DataFrame, entity: Entity, contested: DataFrame) -> DataFrame:
@@ -102,9 +117,10 @@ def _contested_rows(rows: DataFrame, entity: Entity, contested: DataFrame) -> Da
         f"string({name} + 0)" if kind == "double" else f"string({name})"
         for name, kind in entity.types.items()
     )
-    return missing_as_null(found, entity, ["entity", "src_seq", "first_seq"]).selectExpr(
+    return missing_as_null(found, entity, ["entity", "src_seq", "first_seq", "parts"]).selectExpr(
         "entity",
         "src_seq",
+        "parts",
         f"{entity.key} AS row_id",
         f"{entity.key} IS NOT NULL AND src_seq = first_seq AS is_kept",
         f"array({texts}) AS texts",

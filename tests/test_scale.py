@@ -6,12 +6,13 @@ import re
 
 import pytest
 
-from coursehouse.entities import ENTITIES
+from coursehouse.entities import ENTITIES, STUDENTS
 from coursehouse.operators import overlaps
 from coursehouse.operators.cleaning import clean
 from coursehouse.operators.dedup import keep_first
 from coursehouse.operators.joins import lookup
 from coursehouse.plans import gold
+from coursehouse.quality import cleaning
 from coursehouse.quality.deliveries import inferred_types, line_findings, marker_counts
 from coursehouse.reports import courses, students
 from coursehouse.sources.deliveries import LINE_ORDER, Delivery
@@ -21,7 +22,7 @@ from coursehouse.sources.lines import read_line_table
 from coursehouse.sources.silver import Silver
 from coursehouse.storage import tables
 from coursehouse.storage.lakehouse import SILVER
-from tests.helpers import final_plan, rows_of, settings, write_files
+from tests.helpers import final_plan, raw, rows_of, settings, write_files
 
 TABLE_SETS = (
     gold.STUDENT_SUMMARIES,
@@ -107,6 +108,13 @@ def test_the_inflated_dashboard_never_forms_the_combinations(spark):
     ]
 
 
+def test_every_part_of_a_much_resent_id_meets_its_kept_row(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_PART", 7)
+    rows = raw(spark, STUDENTS, [(1, "same", age % 2) for age in range(101)])
+    reasons = cleaning.discarded_rows({STUDENTS: rows}).groupBy("reason", "changed_columns").count()
+    assert rows_of(reasons) == [("correction", "age", 50), ("resend", None, 50)]
+
+
 def test_an_account_in_every_course_suggests_no_pairs(spark):
     everywhere = spark.range(100_000).selectExpr("id AS set_id", "0L AS member")
     ordinary = spark.range(2).selectExpr("id AS set_id", "1L AS member")
