@@ -33,9 +33,14 @@ ADDED = (
 _STEM_BYTES = 5
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-_PENALTY = 0.3
+# Beforehand, a sentence with one cue of this G statistic is as likely toxic as not.
+_EVEN_ODDS = 25.0
+_PRIOR_SLOPE = 3.0
+_PULL = 0.1
 _STEPS = 300
 _LOWEST_LOGIT = -25.0
+# A million sentences without a cue stay below the threshold together.
+_HIGHEST_BIAS = -15.0
 _SENTENCE_END = byte_class(rb"[.!?]")
 
 
@@ -62,10 +67,11 @@ def train_toxicity(
     examples, figures = materialized_with(
         _examples(docs, labels, max_examples), "examples", n="count(*)", toxic="count_if(toxic)"
     )
-    cues = _telling_cues(examples, figures["toxic"], figures["n"] - figures["toxic"], max_cues)
+    toxic, clean = figures["toxic"], figures["n"] - figures["toxic"]
+    cues, statistics = _telling_cues(examples, toxic, clean, max_cues)
     schema = "rank bigint, toxic boolean, size bigint, sentences array<int>, cues array<int>"
     bags = map_batches(examples, lambda batch: [_bags(batch, cues)], schema).toArrow()
-    return ToxicityModel(cues, *_fit(bags.sort_by("rank"), len(cues)))
+    return ToxicityModel(cues, *_fit(bags.sort_by("rank"), statistics))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -171,10 +177,12 @@ def _feature_tallies(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [pa.record_batch({"cue": features.view(np.int64), "n": counts, "toxic": toxic})]
 
 
-def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> np.ndarray:
-    """The features that toxic documents hold significantly more often, by the G-test."""
+def _telling_cues(
+    examples: DataFrame, toxic: int, clean: int, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic documents hold significantly more often, and their G statistics."""
     if not toxic or not clean:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
     tallies = map_batches(examples, _feature_tallies, "cue bigint, n bigint, toxic bigint")
     rate, absent = f"{toxic / (toxic + clean)}D", f"({toxic + clean} - n)"
     cells = {
@@ -194,8 +202,10 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) ->
         .where(f"statistic >= {_SIGNIFICANT}")
         .orderBy(F.desc("statistic"), "cue")
         .limit(max_cues)
+        .toArrow()
     )
-    return np.sort(np.array([row.cue for row in best.collect()], np.int64).view(np.uint64))
+    cues = best["cue"].to_numpy().view(np.uint64)
+    return np.sort(cues), best["statistic"].to_numpy()[np.argsort(cues)]
 
 
 def _bags(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
@@ -216,12 +226,13 @@ def _bags(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, statistics: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias of greatest noisy-or likelihood, by resilient propagation.
 
-    Weights stay non-negative, so friendly words can't excuse an insult, and an L1 penalty leaves
-    each toxic document to the few cues that explain it best. A leak term per document takes up
-    wrong labels, which would otherwise raise the bias and make long texts look toxic.
+    Insults come in company, so the likelihood alone would credit a few and ignore the rest. A
+    prior therefore draws each weight towards a value that grows with the cue's G statistic, and
+    clean documents that hold the cue pull it down. Weights stay non-negative, so friendly words
+    can't excuse an insult. A leak term per document takes up wrong labels and unknown insults.
     """
     toxic, sizes = bags["toxic"].to_numpy().astype(bool), bags["size"].to_numpy()
     cues = pc.list_flatten(bags["cues"]).to_numpy()
@@ -231,6 +242,7 @@ def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
     )
     documents = np.searchsorted(offsets_of(sizes), cued, side="right") - 1
     plain = sizes - np.bincount(documents, minlength=len(sizes))
+    prior = _PRIOR_SLOPE * np.log(statistics / _EVEN_ODDS) - _HIGHEST_BIAS
 
     def sigmoid(logits: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -logits))
@@ -242,19 +254,20 @@ def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
         hazards = hazards + plain * np.logaddexp(0, bias) + np.logaddexp(0, leak)
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[documents] * sigmoid(logits)
-        by_weight = np.bincount(cues, by_logit[sentences], cue_count) + _PENALTY
+        by_weight = np.bincount(cues, by_logit[sentences], len(prior)) + _PULL * (weights - prior)
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
         return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
 
     if not toxic.any():
-        return np.zeros(cue_count), _LOWEST_LOGIT
-    lowest = np.append(np.zeros(cue_count), [_LOWEST_LOGIT] * 2)
-    parameters = np.append(np.zeros(cue_count), [-8.0, -4.0])
+        return np.zeros(len(prior)), _LOWEST_LOGIT
+    lowest = np.append(np.zeros(len(prior)), [_LOWEST_LOGIT, _LOWEST_LOGIT])
+    highest = np.append(np.full(len(prior), np.inf), [_HIGHEST_BIAS, 0])
+    parameters = np.append(prior, [_HIGHEST_BIAS, -4.0])
     steps, previous = np.full(len(parameters), 0.1), np.zeros(len(parameters))
     for _ in range(_STEPS):
         signs = np.sign(gradient(parameters))
         turned = signs * previous < 0
         steps = (steps * np.where(turned, 0.5, 1.2)).clip(1e-4, 0.5)
         previous = np.where(turned, 0, signs)
-        parameters = np.maximum(parameters - previous * steps, lowest)
+        parameters = np.clip(parameters - previous * steps, lowest, highest)
     return parameters[:-2], float(parameters[-2])
