@@ -17,18 +17,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursehouse.llm.arrays import changes, offsets_of, owners_of, ranges, runs
 from coursehouse.llm.columns import Workbench, arrow_schema, map_batches
 from coursehouse.llm.texts import Texts
-from coursehouse.llm.tokens import ID_BYTES, tokenize
+from coursehouse.llm.tokens import tokenize
 from coursehouse.operators.frames import summarize
 from coursehouse.workspace import materialized_with
 
 WINDOW_TOKENS = 1024
 MAX_QUEUES = 64
+ID_BYTES = 4
 PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, token_ids binary"
@@ -51,9 +52,11 @@ def pack_mixture(
     """Tokenize all documents and place each token in one sequence. Returns the ``PIECES``.
 
     A piece is ``length`` tokens from ``start`` in its document, at ``offset`` in its sequence.
-    All sequences but the last are full. ``shares`` gives sources their fraction of each window;
-    the others divide the rest by size. When a source runs dry, the others keep their ratios.
-    Beyond the named sources and the ``max_queues`` largest, sources share one queue.
+    Its ``token_ids`` are little-endian 32-bit numbers. All sequences but the last are full.
+
+    ``shares`` gives sources their fraction of each window; the others divide the rest by size.
+    When a source runs dry, the others keep their ratios. Beyond the named sources and the
+    ``max_queues`` largest, sources share one queue.
 
     Within a queue, documents follow a hash of ``seed``, id and text, so the result doesn't
     depend on partitioning. A null or empty text is ``end_id`` alone, and a long one spans many
@@ -73,7 +76,9 @@ def pack_mixture(
     schedule = Schedule.of(totals, [None, *map(shares.get, sizes)], window_tokens)
     queued = _in_queues(tokens.withColumn("queue", _place_among(list(sizes))), totals)
     fields = arrow_schema(PIECES)
-    return map_batches(queued, lambda batch: [_pieces(batch, schedule, fields)], PIECES, "token_ids")
+    return map_batches(
+        queued, lambda batch: [_pieces(batch, schedule).cast(fields)], PIECES, "token_ids"
+    )
 
 
 def assemble_sequences(
@@ -122,7 +127,7 @@ class Schedule:
     def turns(
         self, queue: int, starts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Split documents of a queue by round: each part's document, size and place in the stream."""
+        """Split a queue's documents by round: each part's document, size and stream position."""
         if self.quanta[queue] >= PARTS:
             first, last = self._round_of(queue, starts), self._round_of(queue, starts + sizes - 1)
             docs, rounds = owners_of(last - first + 1), ranges(first, last - first + 1)
@@ -137,7 +142,7 @@ class Schedule:
         return docs, lengths, places
 
 
-def _place_among(sources: Sequence[str | None]):
+def _place_among(sources: Sequence[str | None]) -> Column:
     """The place of a row's source in the list, from 1, or 0 if it isn't there."""
     place = F.when(F.lit(False), 0)
     for number, source in enumerate(sources, 1):
@@ -175,14 +180,15 @@ def _in_queues(tokens: DataFrame, totals: Sequence[int]) -> DataFrame:
     )
     place = f"origin + {before('n_tokens', 'queue, stretch', 'rank, doc_id, source')}"
     return stretched.join(origins, ["queue", "stretch"]).selectExpr(
-        "doc_id", "source", "token_ids", "queue", f"{place} AS place"
+        "doc_id", "source", "token_ids", "n_tokens", "queue", f"{place} AS place"
     )
 
 
-def _pieces(batch: pa.RecordBatch, schedule: Schedule, fields: pa.Schema) -> pa.RecordBatch:
+def _pieces(batch: pa.RecordBatch, schedule: Schedule) -> pa.RecordBatch:
     """Cut documents where a round or a window ends."""
-    ids, window = Texts.of(batch["token_ids"]), schedule.window_tokens
-    queues, starts, sizes = batch["queue"].to_numpy(), batch["place"].to_numpy(), ids.sizes // ID_BYTES
+    stored, window = Texts.of(batch["token_ids"]).data, schedule.window_tokens
+    queues, starts, sizes = (batch[name].to_numpy() for name in ("queue", "place", "n_tokens"))
+    ids = stored.view(f"<u{len(stored) // sizes.sum()}").astype(f"<u{ID_BYTES}")
     turns = []
     for first, count in zip(*runs(changes(queues)), strict=True):
         own = slice(first, first + count)
@@ -197,11 +203,11 @@ def _pieces(batch: pa.RecordBatch, schedule: Schedule, fields: pa.Schema) -> pa.
     columns = {
         "doc_id": batch["doc_id"].take(docs),
         "source": batch["source"].take(docs),
-        "start": cuts[:-1] - ids.offsets[docs] // ID_BYTES,
+        "start": cuts[:-1] - offsets_of(sizes)[docs],
         "length": lengths,
         "doc_tokens": sizes[docs],
         "sequence_id": sequences,
         "offset": begins - sequences * window,
-        "token_ids": Texts(ids.data, cuts * ID_BYTES).to_arrow(),
+        "token_ids": Texts(ids.view(np.uint8), cuts * ID_BYTES).to_arrow(),
     }
-    return pa.record_batch(columns).cast(fields)
+    return pa.record_batch(columns)

@@ -17,7 +17,6 @@ from coursehouse.llm.arrays import offsets_of, ranges
 from coursehouse.llm.columns import Workbench, arrow_schema, extended, map_batches
 from coursehouse.llm.texts import Texts, byte_class
 
-ID_BYTES = 4
 ADDED = "token_ids binary, n_tokens bigint"
 
 _BATCH_BYTES = 4 << 20
@@ -36,18 +35,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Add each text's ids followed by ``end_id``: ``token_ids`` (uint32, little-endian), ``n_tokens``.
+    """Add each text's ids followed by ``end_id`` as ``token_ids``, and their number ``n_tokens``.
 
+    Ids are unsigned and little-endian, of two bytes if the vocabulary allows and else of four.
     A null or empty text is ``end_id`` alone. Only the session needs to see the tokenizer's file.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     bench, added = Workbench(docs, text="string"), arrow_schema(ADDED)
 
     def encode(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        ids, offsets = _encoder(definition.value).encode(batch["text"])
-        ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
+        encoder = _encoder(definition.value)
+        ids, offsets = encoder.encode(batch["text"])
+        kind = "<u2" if max(encoder.highest_id, end_id) < 1 << 16 else "<u4"
+        ended = np.insert(ids, offsets[1:], end_id).astype(kind)
         counts = np.diff(offsets) + 1
-        packed = Texts(ended.view(np.uint8), offsets_of(counts) * ID_BYTES).to_arrow()
+        packed = Texts(ended.view(np.uint8), offsets_of(counts) * ended.itemsize).to_arrow()
         return [extended(batch, added, {"token_ids": packed, "n_tokens": counts})]
 
     encoded = map_batches(bench.rows, encode, bench.schema_with(ADDED), size=_BATCH_BYTES)
@@ -67,7 +69,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.highest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
@@ -76,17 +79,18 @@ class Encoder:
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _can_cut(self) -> bool:
-        tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
-        added = tokenizer.get_added_tokens_decoder().values()
+        model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
         spelled = Texts.of(pa.array([token.content for token in added], pa.string()))
         return (
-            isinstance(tokenizer.model, models.BPE)
-            and not (tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix)
-            and tokenizer.normalizer is None
+            isinstance(model, models.BPE)
+            and not (model.end_of_word_suffix or model.continuing_subword_prefix)
+            and self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(t.content.isascii() and not (t.lstrip or t.rstrip or t.single_word) for t in added)
+            and all(token.content.isascii() for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
             and len(_cut(spelled)) == len(spelled)
         )
 
