@@ -149,10 +149,11 @@ class BenchmarkIndex:
             alike = np.searchsorted(known.hashes.hashes, hashes[hits], side="right") - first
             starts, windows = np.repeat(starts[hits], alike), ranges(first, alike)
             true = _same_words(words, starts, self._words, known.starts[windows], size)
-            texts, windows = np.unique([holders(words.offsets, starts[true]), windows[true]], axis=1)
+            starts, windows = starts[true], windows[true]
+            texts, windows = np.unique([holders(words.offsets, starts), windows], axis=1)
             counts = np.diff(known.item_offsets)[windows]
             items = known.items[ranges(known.item_offsets[windows], counts)]
-            yield starts[true], size, np.unique([np.repeat(texts, counts), items], axis=1).T
+            yield starts, size, np.unique([np.repeat(texts, counts), items], axis=1).T
 
 
 def _describe(batch: pa.RecordBatch, index: BenchmarkIndex) -> dict:

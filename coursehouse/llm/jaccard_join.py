@@ -126,7 +126,9 @@ def _profiles(shards: Shards, shingle_words: int, ratio: Fraction) -> DataFrame:
     return shards.apply_with(counts, profile, f"doc_id bigint, text_hash bigint, {_PROFILE}")
 
 
-def _describe_sets(hashes: np.ndarray, offsets: np.ndarray, counts: Counts, ratio: Fraction) -> dict:
+def _describe_sets(
+    hashes: np.ndarray, offsets: np.ndarray, counts: Counts, ratio: Fraction
+) -> dict:
     """The ``_PROFILE`` columns. A set's shared shingles are listed with its first copy only."""
     found, sizes = counts(hashes), np.diff(offsets)
     needed = -(-sizes * ratio.numerator // ratio.denominator)

@@ -53,7 +53,8 @@ LICENSE_NOTICES = (
     Template(
         "apache",
         "Unless required by applicable law or agreed to in writing, software distributed under "
-        "the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+        "the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS "
+        "OF ANY KIND",
     ),
     Template(
         "gpl",

@@ -21,7 +21,7 @@ from coursehouse.llm.toxicity import drop_toxic, train_toxicity
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Each row is judged by its text alone."""
+    """Drop what a model of the folder's labels finds toxic. A row is judged by its text alone."""
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, folder)))
 
 

@@ -74,7 +74,9 @@ def train_toxicity(
     return ToxicityModel(cues, *_fit(bags.sort_by("rank"), statistics))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, and the ``offending_sentences`` that reach ``threshold``.
 
     Only ``text`` is read, and all of it. Every row comes back and is judged alone, whatever its
@@ -108,7 +110,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 class _Sentences:
-    """The sentences of a batch that have words. One ends at a line break, or at . ! ? and a blank."""
+    """A batch's sentences that have words. One ends at a line break, or at . ! ? and a blank."""
 
     def __init__(self, column: pa.Array):
         texts = Texts.of(column)

@@ -46,8 +46,10 @@ def test_hits_equal_brute_force_in_one_broadcast_or_several(spark, index_bytes):
     chance, rows = random.Random(0), repetitive_rows(seed=5)
     quoted = [text.split()[2 : chance.randint(4, 30)] for _, text in chance.sample(rows[:80], 16)]
     items = [(number, ", ".join(words).title()) for number, words in enumerate(quoted)]
-    items += [(100, "ONE two"), (9, "one-two!"), (9, "one-two!"), (None, "so so"), (7, None), (8, "?")]
-    result = find_benchmark_passages(documents(spark, rows), benchmark(spark, items), 10, index_bytes)
+    items += [(100, "ONE two"), (9, "one-two!"), (9, "one-two!")]
+    items += [(None, "so so"), (7, None), (8, "?")]
+    docs = documents(spark, rows)
+    result = find_benchmark_passages(docs, benchmark(spark, items), 10, index_bytes)
     assert tally(result.drop("kept_text")) == tally(brute_force(rows, items))
 
 

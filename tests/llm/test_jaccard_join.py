@@ -39,7 +39,7 @@ def brute_force(rows, size, threshold):
         return {tuple(words[at : at + size]) for at in range(max(1, len(words) - size + 1))} - {()}
 
     def link(one, other):
-        return bool(one) and Fraction(len(one & other), len(one | other)) >= Fraction(str(threshold))
+        return bool(one) and len(one & other) >= len(one | other) * Fraction(str(threshold))
 
     sets = [shingles(blank_separated(lower_ascii(text))) for _, text in rows]
     links = [{b for b, other in enumerate(sets) if link(one, other)} for one in sets]

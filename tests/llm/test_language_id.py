@@ -26,10 +26,14 @@ def labelled(spark, rows):
     return frame(spark, rows, text="string", lang="string")
 
 
+def in_each_language(count, seed):
+    chance = random.Random(seed)
+    return [(prose(chance, 30, SYLLABLES[lang]), lang) for lang in SYLLABLES for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    chance = random.Random(0)
-    rows = [(prose(chance, 30, parts), lang) for lang, parts in SYLLABLES.items() for _ in range(900)]
+    rows = in_each_language(900, seed=0)
     odd = [(None, "aa"), ("", "bb"), ("123", "dd"), ("kalo", None), rows[0]]
     return train_language_model(labelled(spark, rows + odd), rejection_rate=0.05)
 
@@ -73,8 +77,7 @@ def test_a_pruned_model_still_sums_to_one(spark):
 
 
 def test_unseen_texts_get_their_language_and_few_are_rejected(spark, model):
-    chance = random.Random(1)
-    rows = [(prose(chance, 30, parts), lang) for lang, parts in SYLLABLES.items() for _ in range(200)]
+    rows = in_each_language(200, seed=1)
     found = identify_language(labelled(spark, rows), model).collect()
     assert all(row.lang_pred == row.lang and 0.9 < row.lang_score <= 1 for row in found)
     assert 0 < sum(row.lang_rejected for row in found) < 0.12 * len(rows)

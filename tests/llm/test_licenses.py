@@ -20,7 +20,8 @@ def spans(spark, texts, templates):
 
 def test_short_names_are_found_at_exactly_their_places(spark):
     chance = random.Random(0)
-    parts = "MIT License,license|apache,Apache-LICENSE,general,Public,general public,mıt,lİcense".split(",")
+    parts = ["MIT License", "license|apache", "Apache-LICENSE", "general", "Public"]
+    parts += ["general public", "mıt", "lİcense"]
     rows = [(n % 50 or None, " ".join(chance.choices(parts, k=n % 40))) for n in range(80)]
     rows += [(90, None), (91, "mit license mit license"), (91, "mit license mit license")]
 
@@ -50,7 +51,7 @@ def test_neighbouring_diagonals_merge_and_distant_ones_do_not(spark):
 
 
 def test_the_words_of_a_span_must_come_in_order(spark):
-    swapped = [word for at in range(0, 30, 6) for word in WORDS[at + 3 : at + 6] + WORDS[at : at + 3]]
+    swapped = [WORDS[at + 3 if at % 6 < 3 else at - 3] for at in range(30)]
     assert spans(spark, [" ".join(swapped)], NOTICE) == [[]]
 
 

@@ -88,7 +88,8 @@ def test_a_stage_leaves_clean_rows_as_they_are(spark, stage, rows):
     docs = cluttered(spark, rows)
     result, expected = stage(spark, docs, sample_folder("sf0.001")), docs.collect()
     assert result.dtypes == docs.dtypes
-    assert tally(result) == tally(set(expected) if stage is stages.without_near_copies else expected)
+    keeps_repeated_rows = stage is not stages.without_near_copies
+    assert tally(result) == tally(expected if keeps_repeated_rows else set(expected))
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])

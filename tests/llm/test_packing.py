@@ -54,9 +54,10 @@ def test_the_schedule_equals_a_sequential_deficit_round_robin(queues):
             deficits[queue] -= taken * PARTS
             left[queue] -= taken
             stream += [queue] * taken
+    schedule = Schedule(totals, quanta, 16)
     for queue, total in enumerate(totals):
         starts = np.arange(0, total, 7)
-        _, sizes, places = Schedule(totals, quanta, 16).turns(queue, starts, (total - starts).clip(0, 7))
+        _, sizes, places = schedule.turns(queue, starts, (total - starts).clip(0, 7))
         assert ranges(places, sizes).tolist() == [at for at, q in enumerate(stream) if q == queue]
 
 
@@ -71,7 +72,8 @@ def rows():
 
 def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, rows):
     path = tokenizer_file(BYTE_BPE)
-    packed, plain = pack_mixture(sourced(spark, rows), path, 0, 256, max_queues=3), Tokenizer.from_file(path)
+    plain = Tokenizer.from_file(path)
+    packed = pack_mixture(sourced(spark, rows), path, 0, 256, max_queues=3)
     pieces, sequences = packed.orderBy("sequence_id", "offset").collect(), defaultdict(list)
     found, expected = Counter(), Counter()
     for piece in pieces:

@@ -36,7 +36,8 @@ def test_a_query_equals_its_sql(spark, name):
 
 def test_held_out_toxicity_is_mostly_right(spark):
     folder = sample_folder("sf0.1")
-    judged = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    judged = queries.toxicity_scores(spark, folder).join(labels, "doc_id")
     rates = dict(judged.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert rates[0] < 0.02 and rates[1] > 0.9
 

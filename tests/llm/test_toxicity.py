@@ -60,7 +60,8 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
-    docs = documents(spark, enumerate(["ka snarf.", "lo blörk.", "ka snarf. lo blörk.", None, "?!"]))
+    texts = ["ka snarf.", "lo blörk.", "ka snarf. lo blörk.", None, "?!"]
+    docs = documents(spark, enumerate(texts))
     one, other, both, *wordless = (row.toxicity for row in score_toxicity(docs, model).collect())
     assert 1 - both == pytest.approx((1 - one) * (1 - other))
     assert wordless == [0, 0]

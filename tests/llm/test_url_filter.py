@@ -44,7 +44,8 @@ def test_rules_equal_brute_force(labelled, rules):
     for size in (1, 2, 3):
         for items in combinations(sorted(set().union(*(row[1] for row in labelled))), size):
             marks = [blocked for _, tokens, blocked in labelled if tokens >= set(items)]
-            if sum(marks) >= max(25, 0.9 * len(marks)) and not any(set(items) > {*s} for s in strong):
+            is_redundant = any(set(items) > set(shorter) for shorter in strong)
+            if sum(marks) >= max(25, 0.9 * len(marks)) and not is_redundant:
                 strong[items] = (sum(marks), sum(marks) / len(marks))
     assert strong.keys() == {("host:casino",), ("host:free", "path:bets")}
     assert {tuple(row["items"]): row[2:] for row in rules.collect()} == strong
