@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +65,11 @@ def share_package(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
 
 
+def release_memory() -> None:
+    """Hand Arrow's idle memory back. A Python worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
@@ -102,6 +106,7 @@ def map_batches(
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, column, size):
             yield from convert(batch)
+        release_memory()
 
     return rows.mapInArrow(task, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursehouse.llm.arrays import changes, gathered, runs
-from coursehouse.llm.columns import share_package
+from coursehouse.llm.columns import release_memory, share_package
 from coursehouse.operators.frames import summarize
 from coursehouse.workspace import materialized
 
@@ -77,7 +77,7 @@ class Route:
                 addresses.append(int(receivers[order[start]]) * width + sender % width)
                 # The first bytes of all records, then their second bytes: that compresses best.
                 planes = rows.take(order[start : start + size], axis=0).T
-                payloads.append(bytes(memoryview(compressor.compress(planes.tobytes()))))
+                payloads.append(compressor.compress(planes.tobytes()))
         return pa.table([addresses, payloads], schema=_PARCEL_FIELDS)
 
     def batches(self, parcels: pa.Table) -> Iterator[np.ndarray]:
@@ -110,9 +110,12 @@ def per_address(
     rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Call ``work(address, rows)`` once for each value of the ``address`` column."""
-    return rows.groupBy("address").applyInArrow(
-        lambda key, group: work(key[0].as_py(), group.drop_columns("address")), schema
-    )
+
+    def task(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        release_memory()
+        return work(key[0].as_py(), group.drop_columns("address"))
+
+    return rows.groupBy("address").applyInArrow(task, schema)
 
 
 class Shards:
@@ -161,7 +164,8 @@ class Shards:
     ) -> DataFrame:
         """Call ``work(shard, rows, mail)`` for each shard and the mail that has its address."""
 
-        def task(key: tuple, rows: pa.Table, received: pa.Table) -> pa.Table:
+        def task(key: tuple[pa.Scalar, ...], rows: pa.Table, received: pa.Table) -> pa.Table:
+            release_memory()
             return work(key[0].as_py(), rows.drop_columns("address"), received)
 
         # Fresh column ids keep Spark from taking this for an ambiguous self-join.
