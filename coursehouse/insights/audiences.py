@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from coursehouse.operators.components import component_roots
 from coursehouse.operators.frames import summarize
 from coursehouse.operators.joins import lookup
-from coursehouse.operators.overlaps import shared_members
+from coursehouse.operators.overlaps import shared_members, similar_sets
 from coursehouse.reports.report import report
 from coursehouse.sources.silver import Silver
 from coursehouse.workspace import materialized
@@ -34,8 +34,7 @@ def course_bundles(silver: Silver) -> DataFrame:
     A bundle is named after its lowest course id.
     """
     courses = silver.courses.select("course_id")
-    pairs = _audience_pairs(lookup(silver.enrollments, courses, "course_id"))
-    links = pairs.where(f"{LINK_ONE_IN} * shared >= in_either")
+    links = similar_sets(_seats(lookup(silver.enrollments, courses, "course_id")), LINK_ONE_IN)
     roots = component_roots(links.selectExpr("set_a AS low", "set_b AS high"))
     followers = roots.selectExpr("node AS course_id", "root")
     sizes = summarize(roots.selectExpr("root AS bundle_id"), "bundle_id", followers="count(*)")
@@ -47,12 +46,15 @@ def course_bundles(silver: Silver) -> DataFrame:
     )
 
 
+def _seats(enrollments: DataFrame) -> DataFrame:
+    known = enrollments.where("student_id IS NOT NULL AND course_id IS NOT NULL")
+    seats = known.selectExpr("course_id AS set_id", "student_id AS member").distinct()
+    return materialized(seats, "seats")
+
+
 def _audience_pairs(enrollments: DataFrame) -> DataFrame:
     """Course pairs with their numbers of students in both, ``shared``, and ``in_either``."""
-    known = enrollments.where("student_id IS NOT NULL AND course_id IS NOT NULL")
-    seats = materialized(
-        known.selectExpr("course_id AS set_id", "student_id AS member").distinct(), "seats"
-    )
+    seats = _seats(enrollments)
     audiences = summarize(seats, "set_id", audience="count(*)")
     pairs = shared_members(seats)
     for side in "ab":

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coursehouse.operators.frames import summarize
+from coursehouse.operators.frames import stack, summarize
 from coursehouse.operators.joins import lookup
+from coursehouse.operators.sequences import with_position
 from coursehouse.workspace import materialized, materialized_with
 
 # A member of more sets than this is busy. The number shapes the plan, never the result.
@@ -43,6 +44,58 @@ def shared_members(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     return _add_anchors(_count_pairs(unanchored), anchors, of_busy).where("shared >= 2")
 
 
+def similar_sets(memberships: DataFrame, one_in: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The pairs ``set_a < set_b`` that share at least two members, and one in ``one_in`` of theirs.
+
+    ``memberships`` is as for ``shared_members``. A set of n members must share
+    ``max(2, ceil(n / one_in))``, so it can hold back one fewer, its busiest, and still meet every
+    partner. Pairs are counted without those. Only a pair that could reach the threshold with
+    them has them looked up (positional filtering: Xiao, Wang, Lin and Yu, 2008).
+    """
+    ranked = _ranked_members(memberships, one_in)
+    blocks = f"int(ceil(rank.sets / {block_size})) AS blocks"
+    pairs = _count_pairs(ranked.where("NOT held_back").selectExpr("set_id", "member", blocks))
+    sets = summarize(
+        ranked,
+        "set_id",
+        side="""(max(rank) FILTER (WHERE NOT held_back) AS last_offered, set_id,
+            count(*) AS size, count_if(held_back) AS unseen)""",
+    )
+    for side in "ab":
+        pairs = lookup(pairs, sets.toDF(f"set_{side}", side), f"set_{side}")
+    # All common members that weren't counted are held back by the set whose offer ends first.
+    needed = f"greatest(2, (a.size + b.size + {one_in}) DIV {one_in + 1})"
+    hopeful = materialized(
+        pairs.selectExpr("*", "least(a, b) AS early", f"{needed} AS needed")
+        .where("least(a.size, b.size, shared + early.unseen) >= needed")
+        .selectExpr("set_a", "set_b", "early.set_id", "needed - shared AS missing"),
+        "hopeful-pairs",
+    )
+    held_back = ranked.where("held_back").select("set_id", "member")
+    probes = lookup(hopeful.where("missing > 0"), held_back, "set_id").selectExpr(
+        "set_a", "set_b", "missing", "member", "IF(set_id = set_a, set_b, set_a) AS set_id"
+    )
+    found = summarize(
+        lookup(probes, memberships, ["set_id", "member"]),
+        *("set_a", "set_b", "missing"),
+        found="count(*)",
+    )
+    linked = [hopeful.where("missing <= 0"), found.where("found >= missing")]
+    return stack(rows.select("set_a", "set_b") for rows in linked)
+
+
+def _ranked_members(memberships: DataFrame, one_in: int) -> DataFrame:
+    """Add each member's ``rank``, rarest first, and whether its set has it ``held_back``."""
+    ranks = summarize(memberships, "member", rank="(count(*) AS sets, member)")
+    placed = with_position(lookup(memberships, ranks, "member"), ["set_id", "rank"])
+    must_share = f"greatest(2, (count(*) + {one_in - 1}) DIV {one_in})"
+    ends = summarize(placed, "set_id", last_offered=f"max(position) - {must_share} + 1")
+    marked = lookup(placed, ends, "set_id").selectExpr(
+        "set_id", "member", "rank", "position > last_offered AS held_back"
+    )
+    return materialized(marked, "ranked-members")
+
+
 def _count_pairs(memberships: DataFrame) -> DataFrame:
     """Common members per pair of sets.
 

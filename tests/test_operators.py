@@ -11,10 +11,10 @@ import pytest
 
 from coursehouse.operators.changes import changed_rows
 from coursehouse.operators.components import component_roots
-from coursehouse.operators.dedup import keep_first, keep_latest
+from coursehouse.operators.dedup import keep_first
 from coursehouse.operators.frames import small_frame, sort_by
 from coursehouse.operators.joins import having_keys, lacking_keys, lookup
-from coursehouse.operators.overlaps import shared_members
+from coursehouse.operators.overlaps import shared_members, similar_sets
 from coursehouse.operators.pagerank import pagerank
 from coursehouse.operators.sequences import expand_ranges, with_position, with_previous
 from tests.awkward import BIGINT_MAX, BIGINT_MIN, TEXTS
@@ -36,7 +36,7 @@ def test_tied_rows_are_not_mixed(spark):
 
 def test_latest_row_at_the_ends_of_the_number_range(spark):
     rows = [(1, BIGINT_MIN), (1, BIGINT_MAX), (1, 0), (2, None), (2, -4), (3, BIGINT_MIN)]
-    latest = keep_latest(frame(spark, rows, id="bigint", seq="bigint"), "id", "seq")
+    latest = keep_first(frame(spark, rows, id="bigint", seq="bigint"), "id", ["seq DESC"])
     assert rows_of(latest) == [(1, BIGINT_MAX), (2, -4), (3, BIGINT_MIN)]
 
 
@@ -144,3 +144,18 @@ def test_pagerank_reaches_the_fixed_point(spark, edges):
     nodes = spark.range(9).toDF("node")
     scores = pagerank(nodes, frame(spark, edges, source="bigint", target="bigint", weight="bigint"))
     assert [score for _, score in rows_of(scores)] == pytest.approx(solve_pagerank(9, edges), 1e-7)
+
+
+@pytest.mark.parametrize(("one_in", "block_size"), [(5, 4), (2, 128)])
+def test_similar_sets_equal_brute_force(spark, one_in, block_size):
+    chance = random.Random(one_in)
+    weights = [1 / (1 + member) for member in range(80)]
+    sets = [set(chance.choices(range(80), weights, k=chance.randint(1, 45))) for _ in range(70)]
+    rows = [(set_id, member) for set_id, members in enumerate(sets) for member in members]
+    expected = [
+        (a, b)
+        for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2)
+        if len(one & other) >= max(2, len(one | other) / one_in)
+    ]
+    found = similar_sets(frame(spark, rows, set_id="bigint", member="bigint"), one_in, block_size)
+    assert rows_of(found) == expected != []
