@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 
@@ -42,6 +42,12 @@ class Entity:
         return f"{self.raw_name}.csv"
 
 
+def describe_drift(**columns: Sequence[str]) -> str | None:
+    """In words, the columns by which headers differ from the declared ones; ``None`` if none do."""
+    found = [f"{kind} columns: {', '.join(names)}" for kind, names in columns.items() if names]
+    return "; ".join(found) or None
+
+
 # The columns of each extract, and the value that stands in for a missing one.
 STUDENTS = Entity(
     "students",

@@ -1,7 +1,7 @@
 """Split one CSV line into fields.
 
-``from_csv`` needs the columns in advance and repairs broken quoting silently. A delivery
-has a header per file and its broken lines must be reported, hence these expressions.
+``from_csv`` needs the columns in advance and repairs broken quoting silently. Each file
+has a header of its own and broken lines must be reported, hence these expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def split_fields(line: str) -> str:
     """The line's fields with their quotes still on; null if its quoting is broken."""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
+        WHEN {is_whole_record(line)} THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
     END"""
 
 
@@ -38,8 +38,9 @@ def header_names(line: str) -> str:
     return f"coalesce({field_texts(text)}, array())"
 
 
-def has_odd_quotes(line: str) -> str:
-    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+def is_whole_record(line: str) -> str:
+    """Whether every quoted field closes right before a comma or the end."""
+    return f"({line} RLIKE r'{_LINE}')"
 
 
 def leaves_field_open(line: str) -> str:

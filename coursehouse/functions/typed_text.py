@@ -11,6 +11,7 @@ from coursehouse.functions.missing import null_if_missing
 _INTEGER = r"[+-]?[0-9]++"
 _WHOLE_NUMBER = rf"{_INTEGER}(?:\.0++)?"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?"
+_SCIENTIFIC = rf"{_NUMBER}(?:[eE]{_INTEGER})?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -38,10 +39,11 @@ def is_bigint(text: str) -> str:
     return f"({_matches(text, _INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL)"
 
 
-def read_as(text: str, kind: str) -> str:
+def read_as(text: str, kind: str, exponent: bool = False) -> str:
     """The text as a value of the SQL type ``kind``; null if it is missing or unreadable.
 
     Integer types take whole values only. Money rounds to cents, halves away from zero.
+    With ``exponent``, a double may also be written like ``1.5E-7``.
     """
     if kind == "string":
         return null_if_missing(text, kind)
@@ -55,7 +57,8 @@ def read_as(text: str, kind: str) -> str:
     if kind == "date":
         return f"IF({_matches(text, _DAY)}, {value}, NULL)"
     if kind == "double":
-        return f"IF({is_number(text)} AND abs({value}) < double('Infinity'), {value}, NULL)"
+        admitted = _matches(text, _SCIENTIFIC if exponent else _NUMBER)
+        return f"IF({admitted} AND abs({value}) < double('Infinity'), {value}, NULL)"
     if kind.startswith("decimal"):
         return f"IF({is_number(text)}, {value}, NULL)"
     raise ValueError(f"Text can't be read as {kind}.")

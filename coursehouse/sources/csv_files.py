@@ -1,71 +1,97 @@
 """The CSV dialect of extracts and exports: UTF-8, a header, and doubled quotes.
 
 Commas, quotes, backslashes, line breaks and surrounding white space survive a round trip.
+Fields follow the same rules as those of a delivery.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coursehouse.functions.csv_fields import field_texts
-from coursehouse.operators.frames import computed_once
-from coursehouse.operators.sequences import number_slots
-from coursehouse.sources.records import UnsplittableError, read_records
-from coursehouse.storage.files import FileSystem
-from coursehouse.workspace import materialized
-
-# A file above this size is spread over many tasks, at the price of a few more passes.
-LARGE_FILE_BYTES = 2**30
+from coursehouse.functions.csv_fields import header_names, split_fields, unquoted
+from coursehouse.operators.frames import computed_once, summarize
+from coursehouse.operators.joins import lookup
+from coursehouse.operators.sequences import with_position
+from coursehouse.sources.records import read_records
+from coursehouse.workspace import materialized_with
 
-_DIALECT = {
+DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_log = logging.getLogger(__name__)
+_FLAW = r"""CASE
+    WHEN fields IS NULL THEN 'a quoted field is not closed before a comma or the end of a line'
+    WHEN contains(record, '\r') AND regexp_replace(record, r'(?<=\A|,)"(?:[^"]++|"")*+"', '')
+        LIKE '%\r%' THEN 'a carriage return stands outside of quotes'
+END"""
+
+
+class BrokenRecordError(ValueError):
+    """A file can't be read on from ``record``, which counts from 1 after the header."""
+
+    def __init__(self, file_path: str, record: int, reason: str):
+        super().__init__(f"{file_path}, {f'record {record}' if record else 'header'}: {reason}")
+        self.record = record
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV part files. Null is an empty field."""
-    rows.write.options(**_DIALECT).csv(path, header=True)
+    rows.write.options(**DIALECT).csv(path, header=True)
 
 
 def read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
     """A CSV file or folder of part files as text columns named by the header.
 
-    If the header has no column named ``position``, one is added that rises in file order.
-    A part file with another header fails the read instead of filling the wrong columns.
+    If the header has no column named ``position``, one is added that rises in file order. Of a
+    repeated name the first column counts. Blank lines are skipped; a short record ends in nulls.
+
+    Broken quoting, surplus fields or a part file with another header would lose or shift values,
+    so the first of them raises ``BrokenRecordError`` before any row is returned.
     """
-    text = spark.read.options(**_DIALECT).csv(
-        path, header=True, multiLine=True, enforceSchema=False
+    records = computed_once(read_records(spark, path), fields=split_fields("record"))
+    files = summarize(
+        records,
+        "file_path",
+        header_line="min(line_id)",
+        first_record="min_by(record, line_id)",
+        most_fields="max(size(fields))",
+        flaws=f"count({_FLAW})",
+    )
+    files, found = materialized_with(
+        files.withColumn("header", F.expr(header_names("first_record"))),
+        "headers",
+        names="min_by(header, header_line)",
+        is_broken="min(header) != max(header) OR bool_or(flaws > 0 OR most_fields > size(header))",
     )
-    added = None if position in text.columns else position
-    if FileSystem(spark, path).largest_file(path) > LARGE_FILE_BYTES:
-        try:
-            return _read_in_splits(text, path, added)
-        except UnsplittableError as reason:
-            _log.warning("Each file of %s is read by one task. %s", path, reason)
-    return _numbered(text, added) if added else text
-
-
-def _read_in_splits(text: DataFrame, path: str, position: str | None) -> DataFrame:
-    """The columns of ``text``. A record with broken quoting is cut at every comma."""
-    fields = f"coalesce({field_texts('record')}, split(record, ','))"
-    records = computed_once(read_records(text.sparkSession, path), fields=fields)
-    values = {name: f"nullif(get(fields, {place}), '')" for place, name in enumerate(text.columns)}
-    if position:
-        values[position] = "line_id"
-    return records.selectExpr(*values.values()).toDF(*values)
-
-
-def _numbered(text: DataFrame, position: str) -> DataFrame:
-    """Number the rows of files that are each read by one task."""
-    if len(text.inputFiles()) <= 1:
-        return text.selectExpr("*", f"monotonically_increasing_id() + 1 AS {position}")
-    slotted = text.selectExpr(
-        "*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _slot"
+    header = list(found["names"] or ())
+    if found["is_broken"]:
+        raise _first_broken(records, files, header)
+    values = {name: f"get(fields, {header.index(name)})" for name in header}
+    values = {name: f"nullif({unquoted(field)}, '')" for name, field in values.items()}
+    starts = files.select("file_path", "header_line")
+    if position and position not in header:
+        starts = with_position(starts, ["header_line"], "headers_so_far")
+        values[position] = "line_id - headers_so_far"
+    rows = lookup(records, starts, "file_path").where("line_id > header_line")
+    return rows.selectExpr(*values.values()).toDF(*values)
+
+
+def _first_broken(records: DataFrame, files: DataFrame, header: list[str]) -> BrokenRecordError:
+    reason = f"""coalesce({_FLAW}, CASE
+        WHEN header != first_header THEN 'it differs from that of the first part file'
+        WHEN size(fields) > size(header)
+        THEN format_string('%d fields under a header of %d', size(fields), size(header))
+    END)"""
+    line_id, file_path, found = (
+        lookup(records, files, "file_path")
+        .withColumn("first_header", F.lit(header).cast("array<string>"))
+        .selectExpr("line_id", "file_path", f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+        .orderBy("line_id")
+        .first()
     )
-    return number_slots(materialized(slotted, "csv"), ["_file"], position).drop("_file")
+    before = records.where((F.col("file_path") == file_path) & (F.col("line_id") < line_id))
+    return BrokenRecordError(file_path, before.count(), found)

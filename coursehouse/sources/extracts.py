@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursehouse.entities import ENTITIES, Entity
+from coursehouse.entities import ENTITIES, Entity, describe_drift
 from coursehouse.functions.missing import null_if_missing
 from coursehouse.functions.typed_text import read_as
 from coursehouse.sources.csv_files import read_csv
@@ -18,22 +18,22 @@ from coursehouse.storage.files import FileSystem
 
 
 class Extract:
-    """One entity's CSV extract in ``folder``."""
+    """One entity's CSV extract in ``folder``. Opening a broken one raises ``BrokenRecordError``."""
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity):
         self.entity = entity
-        self._text = read_csv(spark, extract_path(folder, entity), position="src_seq")
-        self._found = dict(self._text.dtypes)
+        text = read_csv(spark, extract_path(folder, entity), position="src_seq")
+        self._found = dict(text.dtypes)
         self._types = {**entity.types, **ARRIVAL_TYPES}
+        # Spark would confuse an undeclared ``Name`` with the declared ``name``.
+        self._text = text.toDF(*(name if name in self._types else "_" for name in text.columns))
 
     def drift(self) -> str | None:
         """How the header differs from the declared columns, in words, if it does."""
-        differences = {
-            "absent columns": [name for name in self.entity.columns if name not in self._found],
-            "ignored columns": [name for name in self._found if name not in self._types],
-        }
-        found = [f"{what}: {', '.join(names)}" for what, names in differences.items() if names]
-        return "; ".join(found) or None
+        return describe_drift(
+            absent=[name for name in self.entity.columns if name not in self._found],
+            ignored=[name for name in self._found if name not in self._types],
+        )
 
     def rows(self) -> DataFrame:
         """Every record, with the declared and arrival columns.
@@ -50,12 +50,8 @@ class Extract:
         if kind == self._found[name]:
             # Text, or the numbers that were added as src_seq.
             return null_if_missing(name, kind)
-        if kind == "double":
-            # Programs write very large and very small doubles with an exponent.
-            return null_if_missing(f"try_cast({name} AS double)", kind)
-        if kind == "date":
-            return f"try_cast({name} AS date)"
-        return read_as(name, kind)
+        # Programs write very large and very small doubles with an exponent.
+        return read_as(name, kind, exponent=True)
 
 
 def extract_path(folder: str, entity: Entity) -> str:

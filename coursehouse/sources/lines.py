@@ -29,15 +29,28 @@ def read_line_files(spark: SparkSession, folders: str | Sequence[str]) -> DataFr
     return number_lines(with_origin(spark.read.options(**DELIVERED_FILES).text(folders)))
 
 
+def last_modified(spark: SparkSession, folder: str) -> int:
+    """When the newest delivered file was written, in milliseconds; at least 1."""
+    files = spark.read.format("binaryFile").options(**DELIVERED_FILES).load(folder)
+    return files.selectExpr("greatest(1, unix_millis(max(modificationTime)))").first()[0]
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan, with the file and the split that each line is from."""
     return text.selectExpr(
-        "value AS line_text", "_metadata.file_path", "_metadata.file_block_start AS split_start"
+        "value AS line_text",
+        "_metadata.file_path",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_block_start AS split_start",
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give ids to lines from ``with_origin`` that are still in the order of the scan."""
-    slotted = scanned.selectExpr("*", "monotonically_increasing_id() AS _slot")
-    numbered = number_slots(materialized(slotted, "lines"), ["file_path", "split_start"], "line_id")
+def number_lines(scanned: DataFrame, oldest_first: bool = False) -> DataFrame:
+    """Give ids to lines from ``with_origin`` that are still in the order of the scan.
+
+    Files follow their paths, or with ``oldest_first`` the order in which a stream takes them.
+    """
+    order = ["modified"] * oldest_first + ["file_path", "split_start"]
+    slotted = scanned.selectExpr("line_text", *order, "monotonically_increasing_id() AS _slot")
+    numbered = number_slots(materialized(slotted, "lines"), order, "line_id")
     return numbered.select("line_id", "file_path", "line_text")

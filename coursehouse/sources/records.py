@@ -1,78 +1,127 @@
-"""Read large CSV files with many tasks, even if quoted values hold line breaks.
+"""Read CSV files of any size with many tasks, even if quoted values hold line breaks.
 
 Spark gives such a file to a single task, because a split can't know whether it starts inside
-quotes. But a record with line breaks begins and ends on a line with an odd number of quotes,
-and no line between has one. So the file is read as plain lines, those few lines are paired up
-in order, and the lines of each pair are put back together.
+quotes. So the file is read as plain lines, and each line says what it would do in either case:
+open a quoted field, close one, both or neither. Those effects are composed within stretches of
+lines and then across the stretches of a file, which tells the lines that continue a record.
+Only those lines are shuffled.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coursehouse.functions.csv_fields import has_odd_quotes, leaves_field_open
+from coursehouse.functions.csv_fields import is_whole_record, leaves_field_open
+from coursehouse.functions.literals import literal
 from coursehouse.operators.frames import stack, summarize
-from coursehouse.operators.joins import lacking_keys
-from coursehouse.operators.sequences import expand_ranges, with_position
+from coursehouse.operators.joins import lacking_keys, lookup
 from coursehouse.sources.lines import number_lines, with_origin
-from coursehouse.workspace import materialized, materialized_with
+from coursehouse.storage.files import FileSystem
+from coursehouse.workspace import materialized
+
+# The length of a stretch shapes the plan, never the result.
+LINES_PER_STRETCH = 1 << 20
+
+_UPTO_HERE = "ROWS UNBOUNDED PRECEDING"
+
+
+def _without_return(text: str) -> str:
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
 
-class UnsplittableError(ValueError):
-    """Where the records begin can be told only by reading each file from its start."""
+_RESUMED = f"""('"' || {_without_return("line_text")})"""
+_OPENS = f"""contains(line_text, '"') AND {leaves_field_open("line_text")}"""
+_CLOSES = f"""contains(line_text, '"') AND {is_whole_record(_RESUMED)}"""
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The data records of a file or folder as ``record`` text, in the order of ``line_id``."""
-    lines = number_lines(with_origin(spark.read.text(path, lineSep="\n")))
-    continued = _lines_of_long_records(lines)
-    parts = "array_sort(collect_list(struct(line_id, line_text))).line_text"
-    rejoined = summarize(
-        lines.join(continued, "line_id"), "start", line_text=rf"array_join({parts}, '\n')"
-    )
-    set_aside = stack([_header_lines(lines), continued.select("line_id")])
-    records = stack(
-        [
-            lacking_keys(lines.drop("file_path"), set_aside, ["line_id"]),
-            rejoined.withColumnRenamed("start", "line_id"),
-        ]
+    """The records of a file or folder, headers included: ``file_path``, ``line_id``, ``record``.
+
+    A record that opens a quote and doesn't close it properly is null. What follows the first
+    broken record of a file is guesswork, so a reader must stop there.
+    """
+    ending = _line_ending(spark, path)
+    lines = number_lines(with_origin(spark.read.text(path, lineSep=ending)))
+    records = lines
+    if not lines.where(_OPENS).isEmpty():
+        spanned = lines.join(_spanned_lines(lines), ["file_path", "line_id"])
+        spanned = materialized(spanned, "spanned-lines")
+        records = stack([lacking_keys(lines, spanned, ["line_id"]), _rejoined(spanned, ending)])
+    return records.selectExpr(
+        "file_path", "line_id", f"{_without_return('line_text')} AS record"
+    ).where("NOT record <=> ''")
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """A lone carriage return if the first header ends in one, and otherwise a line feed."""
+    is_lone_return = re.match(rb"[^\r\n]*\r+(?![\r\n])", FileSystem(spark, path).first_bytes(path))
+    return "\r" if is_lone_return else "\n"
+
+
+def _composed(steps: DataFrame, frame: str) -> DataFrame:
+    """Add what the steps up to each one amount to, as ``all_set`` and ``all_flip``.
+
+    A step ``sets`` the state to inside or outside of quotes, or if that is null, ``flips`` it
+    or leaves it.
+    """
+    running = f"OVER ({frame} {_UPTO_HERE})"
+    return steps.selectExpr("*", f"count_if(flips) {running} % 2 = 1 AS all_flip").selectExpr(
+        "*", f"last(sets != all_flip, true) {running} != all_flip AS all_set"
     )
-    without_return = r"regexp_replace(line_text, r'\r\z', '') AS record"
-    return records.selectExpr("line_id", without_return).where("record != ''")
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+def _spanned_lines(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` of a record with line breaks, and the ``start`` line of that record."""
-    edges = lines.where(has_odd_quotes("line_text")).selectExpr(
-        "line_id", "file_path", f"{leaves_field_open('line_text')} AS opens"
+    in_stretch = "PARTITION BY file_path, stretch ORDER BY line_id"
+    in_file = "PARTITION BY file_path ORDER BY stretch"
+    keys = ["file_path", "stretch"]
+    steps = (
+        lines.selectExpr("file_path", "line_id", f"{_OPENS} AS opens", f"{_CLOSES} AS closes")
+        .where(f"opens OR closes OR line_id % {LINES_PER_STRETCH} = 0")
+        .selectExpr(
+            *("file_path", "line_id", f"line_id DIV {LINES_PER_STRETCH} AS stretch"),
+            *("IF(opens != closes, opens, NULL) AS sets", "opens AND closes AS flips"),
+        )
+    )
+    steps = materialized(_composed(steps, in_stretch), "quotes")
+    stretches = summarize(
+        steps, *keys, sets="max_by(all_set, line_id)", flips="max_by(all_flip, line_id)"
     )
-    pairs = summarize(
-        with_position(edges, ["line_id"]).selectExpr("*", "(position + 1) DIV 2 AS pair"),
-        "pair",
-        first="min(line_id)",
-        last="max(line_id)",
-        sound="count(*) = 2 AND min_by(opens, line_id) AND min(file_path) = max(file_path)",
+    entered = _composed(stretches, in_file).selectExpr(
+        *keys, f"lag(coalesce(all_set, all_flip), 1, false) OVER ({in_file}) AS entered_inside"
     )
-    spans, found = materialized_with(pairs, "spans", strays="count_if(NOT sound)")
-    if found["strays"]:
-        raise UnsplittableError("A quote neither opens nor closes a field.")
-    ranges = spans.selectExpr("first AS start", "first", "last")
-    return materialized(expand_ranges(ranges, "first", "last", "line_id"), "continued-lines")
-
-
-def _header_lines(lines: DataFrame) -> DataFrame:
-    """The ``line_id`` of each file's header, its first line that isn't blank."""
-    firsts = summarize(
-        lines.where(r"line_text NOT IN ('', '\r')"),
-        "file_path",
-        line_id="min(line_id)",
-        header="min_by(line_text, line_id)",
+    states = (
+        steps.join(entered, keys)
+        .selectExpr("*", "coalesce(all_set, entered_inside != all_flip) AS inside")
+        .selectExpr("*", f"coalesce(lag(inside) OVER ({in_stretch}), entered_inside) AS was_inside")
+        .selectExpr("*", "IF(inside AND NOT was_inside, line_id, NULL) AS opened")
     )
-    headers, found = materialized_with(
-        firsts,
-        "headers",
-        irregular=f"min(header) != max(header) OR bool_or({has_odd_quotes('header')})",
+    carried = summarize(states, *keys, opened="max(opened)").selectExpr(
+        *keys, f"lag(opened) IGNORE NULLS OVER ({in_file}) AS opened_earlier"
+    )
+    next_stretch = f"(stretch + 1) * {LINES_PER_STRETCH}"
+    reaches = states.join(carried, keys).selectExpr(
+        "*",
+        f"coalesce(max(opened) OVER ({in_stretch} {_UPTO_HERE}), opened_earlier) AS start",
+        f"coalesce(lead(line_id) OVER ({in_stretch}), {next_stretch}) AS next_step",
+    )
+    spanned = "explode(sequence(coalesce(opened, line_id + 1), next_step)) AS line_id"
+    return materialized(reaches.where("inside").selectExpr("file_path", "start", spanned), "spans")
+
+
+def _rejoined(spanned: DataFrame, ending: str) -> DataFrame:
+    """One row per record. Only a sound one is put together: an unclosed one has no bound."""
+    verdicts = summarize(
+        spanned,
+        *("file_path", "start"),
+        is_closed=f"bool_or(line_id > start AND {_CLOSES})",
+        is_sound=f"bool_and(line_id = start OR {_CLOSES} OR {leaves_field_open(_RESUMED)})",
     )
-    if found["irregular"]:
-        raise UnsplittableError("The headers differ, or one spans several lines.")
-    return headers.select("line_id")
+    judged = lookup(spanned, verdicts, ["file_path", "start"])
+    parts = "sort_array(collect_list(struct(line_id, line_text))).line_text"
+    text = f"IF(bool_and(is_closed AND is_sound), array_join({parts}, {literal(ending)}), NULL)"
+    needed = judged.where("is_closed AND is_sound OR line_id = start")
+    records = summarize(needed, "file_path", "start", line_text=text)
+    return records.withColumnRenamed("start", "line_id")

@@ -8,6 +8,7 @@ its own, and counts only once a small numbered JSON file names it.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -45,8 +46,15 @@ class Commit:
 
 
 def newest_commit(files: FileSystem, table_folder: str) -> Commit:
-    """Commits are numbered without gaps, so their count is the newest version."""
-    version = files.count(f"{table_folder}/_commits/*.json")
+    """Commits are numbered without gaps, so bisection finds the newest without listing them."""
+
+    def is_unused(version: int) -> bool:
+        return not files.exists(_commit_path(table_folder, version))
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
     if version == 0:
         return Commit()
     content = json.loads(files.read_text(_commit_path(table_folder, version)))

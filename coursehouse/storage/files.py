@@ -4,48 +4,59 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It deletes only its temporary folders."""
+    """The Hadoop file system that holds ``location``. It deletes only folders that it named."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_suffixes: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob pattern."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return 0 if matches is None else len(matches)
-
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
         matches = self._hadoop.globStatus(self._path(pattern))
         return sorted(match.getPath().toString() for match in matches or ())
 
-    def largest_file(self, path: str) -> int:
-        """The bytes in a file, or in the largest file of a folder."""
+    def first_bytes(self, path: str, size: int = 1 << 16) -> bytes:
+        """The beginning of a file, or of some data file in a folder that isn't empty."""
         listed = self._hadoop.listStatus(self._path(path))
-        return max((listed[place].getLen() for place in range(len(listed))), default=0)
+        for place in range(len(listed)):
+            entry = listed[place]
+            if entry.isFile() and entry.getLen() and entry.getPath().getName()[0] not in "_.":
+                with closing(self._hadoop.open(entry.getPath())) as stream:
+                    return bytes(stream.readNBytes(size))
+        return b""
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
+    def new_name(self, prefix: str) -> str:
+        """A name for a folder that this run is about to make, and that no other folder has."""
+        self._own_suffixes.add(suffix := uuid.uuid4().hex)
+        return f"{prefix}-{suffix}"
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if this object named it; tell whether it did."""
+        is_own = folder.rpartition("-")[2] in self._own_suffixes
+        return is_own and self._hadoop.delete(self._path(folder), True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder in ``parent``, and remove that folder when the block ends."""
-        made = f"{parent}/_work-{uuid.uuid4().hex}"
+        made = f"{parent}/{self.new_name('_work')}"
         self.make_folder(made)
         try:
             yield made
         finally:
-            self._hadoop.delete(self._path(made), True)
+            self.remove_if_own(made)
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to a path that must be free."""
@@ -57,18 +68,12 @@ class FileSystem:
         raise OSError(f"Could not move {source} to {target}.")
 
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
+        with closing(self._hadoop.open(self._path(path))) as stream:
             return stream.readAllBytes().decode("utf-8")
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that readers see whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._hadoop.create(self._path(draft), False)
-        try:
+        with closing(self._hadoop.create(self._path(draft), False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
         self.move(draft, path)

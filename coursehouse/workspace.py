@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,15 +54,16 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
-def materialized(frame: DataFrame, purpose: str) -> DataFrame:
+def materialized(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``frame`` computed once and written as Parquet in the shared folder.
 
     Unlike a checkpoint, the result can be column-pruned and has a measured size, so Spark
     broadcasts it in later joins when it is under the broadcast threshold, and only then.
+    A filter on the ``partition_by`` columns opens no other files.
     """
     spark = frame.sparkSession
     path = work_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

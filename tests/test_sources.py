@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import csv
+import random
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from coursehouse.entities import COURSES, ENTITIES, INSTRUCTORS, STUDENTS
 from coursehouse.operators.cleaning import missing_as_null
-from coursehouse.sources import csv_files
-from coursehouse.sources.csv_files import read_csv, write_csv
+from coursehouse.sources import records
+from coursehouse.sources.csv_files import BrokenRecordError, read_csv, write_csv
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.extracts import Extract, extract_path
 from coursehouse.sources.lines import read_line_files
@@ -40,32 +42,68 @@ def test_text_survives_as_first_and_last_field(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)
 
 
-@pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+@pytest.fixture(params=[(4_000, 7), (2**27, records.LINES_PER_STRETCH)], ids=["split", "whole"])
+def any_splits(spark, monkeypatch, request):
+    split_bytes, stretch = request.param
+    monkeypatch.setattr(records, "LINES_PER_STRETCH", stretch)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         yield
 
 
-@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_a_large_file_is_split_between_and_within_records(
-    spark, tmp_path, tiny_splits, caplog, line_ending
-):
-    texts = [*TEXTS, 'a ""\n\n"quoted",line\n' * 300]
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n", "\r"])
+def test_a_file_is_split_between_and_within_records(spark, tmp_path, any_splits, line_ending):
+    texts = [*TEXTS, 'a ""\n\n"quoted",line\r' * 300]
     rows = list(zip(texts, reversed(texts), strict=True)) + [(text, text) for text in texts]
     with (tmp_path / "large.csv").open("w", encoding="utf-8", newline="") as file:
         writer = csv.writer(file, lineterminator=line_ending, quoting=csv.QUOTE_ALL)
         writer.writerows([("a", "b c"), *rows[:5], (), *rows[5:]])
     found = read_csv(spark, str(tmp_path / "large.csv"), position="n")
     assert found.orderBy("n").select("a", "b c").collect() == rows
-    assert "one task" not in caplog.text
 
 
-@pytest.mark.parametrize("lines", [['5" disk', "plain", '3" disk'], ["plain", '"never closed']])
-def test_a_stray_quote_merges_no_records(spark, tmp_path, tiny_splits, caplog, lines):
-    folder = write_files(tmp_path, {"large.csv": ["a", *lines]})
-    assert read_csv(spark, folder).count() == len(lines)
-    assert "one task" in caplog.text
+def test_literal_quotes_and_quoted_line_breaks_mix_freely(spark, tmp_path, any_splits):
+    def spelled(text: str) -> str:
+        needs_quotes = text.startswith('"') or "," in text or "\n" in text
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    chance = random.Random(0)
+    texts = ["".join(chance.choices('a"",\n', k=chance.randint(1, 5))) for _ in range(4_000)]
+    rows = [('5" disk', "plain"), *zip(texts[::2], texts[1::2], strict=True)]
+    lines = [",".join(map(spelled, row)) for row in rows]
+    folder = write_files(tmp_path, {"1.csv": ["a,b", *lines[:900]], "2.csv": ["a,b", *lines[900:]]})
+    assert read_csv(spark, folder, position="n").orderBy("n").drop("n").collect() == rows
+
+
+def test_a_file_with_a_literal_quote_is_read_by_many_tasks(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": ["a", *(f'{n}" disk' for n in range(3_000))]})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        tasks = read_csv(spark, folder).selectExpr("spark_partition_id() AS task")
+        sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) < 1_000
+
+
+@pytest.mark.parametrize(
+    ("broken", "reason"),
+    [
+        ({10: '10,"cut off'}, "a quoted field is not closed"),
+        ({10: '10,"cut off', 900: '900,"cut off'}, "a quoted field is not closed"),
+        ({10: '10,"Lee, "Al" Jr",30,DE'}, "a quoted field is not closed"),
+        ({10: "10,Lee, Al,30,DE", 11: '11,"cut off'}, "5 fields under a header of 4"),
+        ({10: "10,Lee\r11,Al"}, "a carriage return"),
+    ],
+)
+def test_the_first_broken_record_is_refused_by_name(spark, tmp_path, any_splits, broken, reason):
+    lines = {n: f"{n},Lee,30,DE" for n in range(1, 1_001)} | {3: '3,"two\nlines"\n'} | broken
+    folder = write_files(tmp_path, {STUDENTS.file_name: ["student_id,name,age,x", *lines.values()]})
+    with pytest.raises(BrokenRecordError, match=f"students_raw.csv, record 10: {reason}"):
+        Extract(spark, folder, STUDENTS)
+
+
+def test_extracts_read_numbers_and_dates_as_strictly_as_deliveries(spark, tmp_path):
+    lines = ["rating,extract_date", "12d,2025", "Infinity,2025-01-07 junk", "1.5E-7, 2025-01-07"]
+    extract = Extract(spark, write_files(tmp_path, {INSTRUCTORS.file_name: lines}), INSTRUCTORS)
+    found = rows_of(extract.rows().select("rating", "extract_date"))
+    assert found == [(None, None), (None, None), (1.5e-7, date(2025, 1, 7))]
 
 
 def test_extract_columns_go_by_name_and_drift_is_described(spark, tmp_path):
@@ -94,8 +132,8 @@ def test_part_files_with_different_headers_fail(spark, tmp_path):
         "students_raw.csv/a.csv": ["student_id,age", "1,20"],
         "students_raw.csv/b.csv": ["age,student_id", "30,2"],
     }
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        Extract(spark, write_files(tmp_path, parts), STUDENTS).rows().collect()
+    with pytest.raises(BrokenRecordError, match="b.csv, header: it differs"):
+        Extract(spark, write_files(tmp_path, parts), STUDENTS)
 
 
 @pytest.mark.parametrize("lines", [[], ["student_id,name"]], ids=["no bytes", "header only"])
