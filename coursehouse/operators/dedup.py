@@ -13,16 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's first row by the SQL sort terms in ``order``.
+def place_in_key(key: str, order: Sequence[str]) -> str:
+    """SQL for a row's place, from 1, among the rows of its key by the sort terms in ``order``.
 
     Null is a key like any other. A row whose sort term is null comes last.
     """
     terms = ", ".join(f"{term} NULLS LAST" for term in order)
-    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {terms})"
-    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    return f"row_number() OVER (PARTITION BY {key} ORDER BY {terms})"
 
 
-def keep_latest(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """Each key's row with the highest ``version``. A row without one is the oldest."""
-    return keep_first(rows, key, [f"{version} DESC"])
+def keep_first(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The row of each key that has the first ``place_in_key``."""
+    placed = rows.selectExpr("*", f"{place_in_key(key, order)} AS _place")
+    return placed.where("_place = 1").drop("_place")

@@ -25,7 +25,7 @@ def check_tables(lake: Lakehouse, outcomes: Sequence[Outcome]) -> DataFrame:
     text. The figures are null if there is no such table.
     """
     tables = [lake.table(GOLD, outcome.table_name) for outcome in outcomes]
-    stored = {table.name: table.read() for table in tables if table.exists}
+    stored = {table.name: table.read_shown() for table in tables if table.exists}
     return _with_figures(lake, outcomes, stored)
 
 

@@ -45,23 +45,26 @@ def export_tables(
 
     An export is a folder of part files with headers, which in name order are in the
     table's sort order. It takes the place of an earlier export only once it is complete,
-    and the earlier one is kept under ``_earlier``.
+    and the earlier one is kept under ``_earlier``. An empty table has no export.
     """
     files = FileSystem(lake.spark, folder)
     files.make_folder(folder)
 
+    def retire(name: str) -> None:
+        if files.exists(current := export_path(folder, name)):
+            files.make_folder(earlier := f"{folder}/_earlier")
+            files.move(current, export_path(earlier, f"{name}-{uuid.uuid4().hex[:12]}"))
+
     def export(name: str) -> Outcome:
         table = lake.table(GOLD, name)
-        rows, count = table.read(), table.row_count()
+        rows, count = table.read_shown(), table.shown_count()
         if count == 0:
+            retire(name)
             return Outcome(EXPORT, name, "empty", 0)
-        target = export_path(folder, name)
         with files.temporary_folder(folder) as drafts:
             write_csv(sort_by(rows, table.notes.get("order", ())), export_path(drafts, name))
-            if files.exists(target):
-                files.make_folder(earlier := f"{folder}/_earlier")
-                files.move(target, export_path(earlier, f"{name}-{uuid.uuid4().hex[:12]}"))
-            files.move(export_path(drafts, name), target)
+            retire(name)
+            files.move(export_path(drafts, name), export_path(folder, name))
         return Outcome(EXPORT, name, EXPORTED, count)
 
     return for_each(

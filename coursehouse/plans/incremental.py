@@ -17,12 +17,10 @@ from coursehouse.entities import Entity
 from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.storage.lakehouse import GOLD, SILVER, STATE, Lakehouse
 from coursehouse.storage.tables import Table
+from coursehouse.workspace import materialized
 
 Contribution = Callable[[DataFrame], DataFrame]
 
-# After this many updates, the superseded rows of a summary are compacted away.
-UPDATES_PER_COMPACTION = 24
-
 _READ_UP_TO = "read_up_to"
 
 
@@ -66,18 +64,17 @@ class RunningSummary(ABC):
         if not progress.continues:
             notes = {**progress.notes, "shown": self._shown(), "condition": self.condition}
             return table.replace(self._finished(changes, table), notes)
+        changes = materialized(changes, "changes")
         stored = table.read_keys(changes, self.key).selectExpr(self.key, *self.measures)
         rows = self._finished(self._merged([changes, stored]), table)
-        written = table.upsert(rows, self.key, "revision", progress.notes)
-        if table.load_count() > UPDATES_PER_COMPACTION:
-            table.compact()
-        return written
+        return table.upsert(rows, self.key, "revision", progress.notes)
 
     def read(self) -> DataFrame:
         """The summary as of its last update."""
         table = self.lake.table(GOLD, self.name)
-        rows = table.read() if table.exists else self._finished(self._merged([]), table)
-        return rows.where(self.condition).selectExpr(*self._shown())
+        if table.exists:
+            return table.read_shown()
+        return self._finished(self._merged([]), table).select(*self._shown())
 
     def _shown(self) -> list[str]:
         return [self.key, *(self.shown or self.measures)]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from coursehouse.functions.literals import literal
 from coursehouse.storage.lakehouse import NAMESPACES, Lakehouse
-from coursehouse.storage.tables import LOAD_COLUMN, Table
 
 
 def register_tables(lake: Lakehouse) -> list[str]:
@@ -19,27 +17,5 @@ def register_tables(lake: Lakehouse) -> list[str]:
             lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         for table in tables:
             views.append(f"{namespace}.{table.name}")
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {_shown_rows(table)}")
+            lake.spark.sql(f"CREATE OR REPLACE VIEW {views[-1]} AS {table.view_sql()}")
     return views
-
-
-def _shown_rows(table: Table) -> str:
-    """A running summary notes which of its columns and rows are meant for readers."""
-    columns = ", ".join(table.notes.get("shown", ["*"]))
-    condition = table.notes.get("condition", "true")
-    return f"SELECT {columns} FROM ({_current_rows(table)}) WHERE {condition}"
-
-
-def _current_rows(table: Table) -> str:
-    if not table.load_count():
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in table.schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    stored = f"""SELECT * EXCEPT ({LOAD_COLUMN}) FROM parquet.`{table.path_pattern()}`
-        WITH (basePath = {literal(table.folder)}, mergeSchema = true)"""
-    if not table.latest_by:
-        return stored
-    key, version = table.latest_by
-    return f"""SELECT * EXCEPT (_place) FROM (
-        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {version} DESC) AS _place
-        FROM ({stored})
-    ) WHERE _place = 1"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import dataclasses
-import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coursehouse.operators.dedup import keep_latest
+from coursehouse.functions.literals import literal
+from coursehouse.operators.dedup import place_in_key
 from coursehouse.operators.frames import small_frame
 from coursehouse.operators.joins import having_keys, lacking_keys
 from coursehouse.storage.commits import Commit, Load, newest_commit, publish_commit
@@ -24,6 +24,9 @@ Partitions = Mapping[str, str]
 # From this size on, stored keys are narrowed to those of a load before they are shuffled.
 LARGE_TABLE_ROWS = 50_000_000
 
+# A table with this many loads merges its newer ones before it takes another.
+MAX_LOADS = 24
+
 # Each write goes to folders named ``stored_load=<name>``.
 LOAD_COLUMN = "stored_load"
 
@@ -82,16 +85,32 @@ class Table:
     def load_count(self) -> int:
         return len(self._commit.loads)
 
-    def path_pattern(self) -> str:
-        """A glob of the folders that hold the stored rows, for readers of plain Parquet."""
-        return self._load_path(f"{{{','.join(load.name for load in self._commit.loads)}}}")
-
     def read(self) -> DataFrame:
+        """The rows with all stored columns, for the jobs that maintain the table."""
         return self._current(self._scan(self._commit.loads))
 
-    def read_keys(self, keys: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` occurs in ``keys``; null matches null."""
-        return self._current(self._matching(keys, [key], nulls_match=True))
+    def read_shown(self) -> DataFrame:
+        """What readers get: the noted ``shown`` columns of the rows that meet ``condition``."""
+        return self.spark.sql(self._shown_sql("{rows}"), rows=self.read())
+
+    def shown_count(self) -> int | None:
+        """The number of rows that readers get."""
+        return self.read_shown().count() if "condition" in self.notes else self.row_count()
+
+    def view_sql(self) -> str:
+        """``read_shown`` as a statement over the present files."""
+        if not self._commit.loads:
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
+            return self._shown_sql(f"(SELECT {', '.join(nulls)} WHERE false)")
+        pattern = self._load_path(f"{{{','.join(load.name for load in self._commit.loads)}}}")
+        stored = f"""(SELECT * EXCEPT ({LOAD_COLUMN}) FROM parquet.`{pattern}`
+            WITH (basePath = {literal(self.folder)}, mergeSchema = true))"""
+        return self._shown_sql(f"({self._latest_sql(stored)})" if self.latest_by else stored)
+
+    def read_keys(self, keys: DataFrame, key: str, superseded: bool = False) -> DataFrame:
+        """The current rows, or all stored ones, whose ``key`` is in ``keys``; null matches null."""
+        matching = self._matching(keys, [key], nulls_match=True)
+        return matching if superseded else self._current(matching)
 
     def read_added(self, after_version: int) -> DataFrame:
         """The rows stored since a version, without opening any older file."""
@@ -126,6 +145,7 @@ class Table:
         side, so a large table is first narrowed by a semi join, which can.
         """
         if self._is_large():
+            rows = materialized(rows, "load")
             rows = lacking_keys(rows, self._matching(rows, keys, nulls_match), keys, nulls_match)
         elif self._commit.loads:
             rows = lacking_keys(rows, self._scan(self._commit.loads), keys, nulls_match)
@@ -149,20 +169,22 @@ class Table:
         base = Commit(rewritten_in=self.version + 1, partition_by=dict(partition_by or {}))
         return self._store(rows, base, notes)
 
-    def compact(self) -> int:
-        """Rewrite many small loads as one with evenly sized files.
+    def rewrite(self, rows: DataFrame) -> int:
+        """Like ``replace``, but the table keeps its notes and layout."""
+        base = dataclasses.replace(self._commit, loads=(), rewritten_in=self.version + 1)
+        return self._store(rows, base, None)
+
+    def compact(self, kept: int = 0) -> int:
+        """Rewrite all loads but the ``kept`` oldest as one with evenly sized files.
 
         The new load stands for the current version, so a summary that has read up to there
         carries on without a rebuild.
         """
-        partition_by = self._commit.partition_by
-        evened = self.read().hint("rebalance", *partition_by)
+        loads, partition_by = self._commit.loads, self._commit.partition_by
+        evened = self._current(self._scan(loads[kept:])).hint("rebalance", *partition_by)
         load = self._write(evened, self.version, partition_by)
-        self._publish(
-            dataclasses.replace(
-                self._commit, loads=(load,) if load.rows else (), rewritten_in=self.version
-            )
-        )
+        merged = (*loads[:kept], load) if load.rows else loads[:kept]
+        self._publish(dataclasses.replace(self._commit, loads=merged, rewritten_in=self.version))
         return load.rows
 
     def drop(self) -> None:
@@ -176,6 +198,10 @@ class Table:
         found = self._files.glob(f"{self.folder}/{{{LOAD_COLUMN}=*,*=*/{LOAD_COLUMN}=*}}")
         return [path for path in found if path.rpartition("/")[2] not in used]
 
+    def remove_own_unused(self) -> int:
+        """Remove the ``unused_folders`` that this run wrote, and count those that it didn't."""
+        return sum(not self._files.remove_if_own(folder) for folder in self.unused_folders())
+
     def _stored_rows(self) -> int:
         return sum(load.rows for load in self._commit.loads)
 
@@ -197,9 +223,18 @@ class Table:
 
     def _current(self, stored: DataFrame) -> DataFrame:
         if self._has_superseded_rows():
-            return keep_latest(stored, *self._commit.latest_by)
+            return self.spark.sql(self._latest_sql("{stored}"), stored=stored)
         return stored
 
+    def _latest_sql(self, stored: str) -> str:
+        key, version = self.latest_by
+        placed = f"SELECT *, {place_in_key(key, [f'{version} DESC'])} AS _place FROM {stored}"
+        return f"SELECT * EXCEPT (_place) FROM ({placed}) WHERE _place = 1"
+
+    def _shown_sql(self, current: str) -> str:
+        columns = ", ".join(self.notes.get("shown", ["*"]))
+        return f"SELECT {columns} FROM {current} WHERE {self.notes.get('condition', 'true')}"
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = self.schema
         if not loads:
@@ -215,6 +250,11 @@ class Table:
         return f"{self.folder}{partitions}/{LOAD_COLUMN}={name}"
 
     def _continued(self, partition_by: Partitions | None) -> Commit:
+        """What a new load goes on top of. A load larger than all later ones isn't rewritten."""
+        if self.load_count() >= MAX_LOADS:
+            sizes = [load.rows for load in self._commit.loads]
+            outgrown = (at for at in range(MAX_LOADS // 2) if sizes[at] <= sum(sizes[at + 1 :]))
+            self.compact(kept=next(outgrown, MAX_LOADS // 2))
         if self.exists:
             return self._commit
         return dataclasses.replace(self._commit, partition_by=dict(partition_by or {}))
@@ -231,12 +271,12 @@ class Table:
             loads=(*base.loads, load) if load.rows else base.loads,
             notes={**base.notes, **(notes or {})},
         )
-        if changed != base:
+        if changed != base or base.loads != self._commit.loads:
             self._publish(changed)
         return load.rows
 
     def _write(self, rows: DataFrame, version: int, partition_by: Partitions) -> Load:
-        name = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        name = self._files.new_name(f"{version:08d}")
         written = Observation()
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         if partition_by:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
-from coursehouse.plans import controls, export, gold
+from coursehouse.plans import controls, export, gold, summaries
 from coursehouse.reports import courses, students
 from coursehouse.storage.lakehouse import GOLD, SILVER
 from coursehouse.storage.tables import Table
@@ -94,3 +94,22 @@ def test_a_new_export_takes_the_place_of_the_old_one_only_when_complete(lake, tm
     (earlier,) = (folder / "_earlier").iterdir()
     assert exported_records(folder / "ages.csv") == [{"age_group": "0-18", "total_students": "2"}]
     assert exported_records(earlier) == [{"age_group": "0-18", "total_students": "1"}]
+
+
+def test_an_emptied_table_has_no_current_export(lake, tmp_path):
+    load_silver(lake, students=[(1,)])
+    gold.refresh(lake, AGES)
+    export.export_tables(lake, str(tmp_path / "out"), AGES)
+    lake.table(GOLD, "ages").replace(lake.table(GOLD, "ages").read().limit(0))
+    assert statuses(export.export_tables(lake, str(tmp_path / "out"), AGES)) == {"ages": "empty"}
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["_earlier"]
+
+
+def test_a_running_summary_exports_what_its_readers_see(lake, tmp_path):
+    load_silver(lake, courses=[(1, "a"), (2, "unpaid")], payments=[(1, 7, 1, 10), (2, 7, 99, 5)])
+    summary = summaries.PaymentsPerCourse(lake)
+    summary.update()
+    [outcome] = export.export_tables(lake, str(tmp_path / "out"), [summary.name])
+    copy = export.read_export(lake, str(tmp_path / "out"), summary.name)
+    assert (outcome.row_count, copy.columns) == (1, summary.read().columns)
+    assert copy.collect() == summary.read().collect()

@@ -100,6 +100,18 @@ def test_compaction_keeps_the_latest_rows(spark, table):
     assert (rows_of(table.read()), table.load_count()) == (latest, 1)
 
 
+def test_many_small_loads_stay_few_and_leave_a_large_one_alone(spark, lake, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 4)
+    table.append(spark.range(100))
+    large = set(table.read().inputFiles())
+    for number in range(100, 112):
+        before = table.version
+        table.insert_unseen(spark.range(number + 1), ["id"])
+        assert table.load_count() <= 4 and rows_of(table.read_added(before)) == [(number,)]
+    assert stored(lake, "silver.things") == list(zip(range(112)))
+    assert large <= set(table.read().inputFiles())
+
+
 def test_dropping_deletes_no_file(spark, lake, table):
     table.replace(pairs(spark, (1, 1)))
     files = set(Path(lake.root).rglob("*"))
