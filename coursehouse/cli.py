@@ -7,16 +7,29 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from coursehouse.entities import ENROLLMENTS, ENTITIES
 from coursehouse.insights import jobs as insights
-from coursehouse.plans import bronze, database, export, gold, runs, silver, summaries
+from coursehouse.plans import (
+    bronze,
+    database,
+    erasure,
+    export,
+    gold,
+    rollback,
+    runs,
+    silver,
+    summaries,
+    versions,
+)
 from coursehouse.plans.outcomes import FAILED, Outcome
 from coursehouse.quality import jobs as quality
 from coursehouse.session import session_builder
 from coursehouse.sources.deliveries import Delivery
-from coursehouse.sources.lines import read_line_files
+from coursehouse.sources.history import read_history
+from coursehouse.sources.lines import last_modified, read_line_files
 from coursehouse.storage.catalog import register_tables
 from coursehouse.storage.database import Database, DatabaseSettings
-from coursehouse.storage.lakehouse import NAMESPACES, Lakehouse
+from coursehouse.storage.lakehouse import GOLD, NAMESPACES, QUALITY, SILVER, Lakehouse
 from coursehouse.streaming import jobs as streams
 from coursehouse.streaming.runner import Pace
 from coursehouse.workspace import temporary_workspace
@@ -29,8 +42,16 @@ GOLD_BUILDERS = {
     "refresh": gold.refresh,
     "supplement": lambda lake: gold.refresh(lake, gold.SUPPLEMENTARY_TABLES),
     "running": summaries.update_summaries,
+    "restate": lambda lake: gold.restate(lake, [table.name for table in lake.tables(GOLD)]),
 }
 
+POLICIES = {
+    "insert": silver.insert_rows,
+    "append": silver.append_rows,
+    "upsert": silver.upsert_rows,
+}
+WHOLE_FILES = "whole-files"
+
 STREAMS = {
     "activity": streams.stream_activity,
     "revenue": streams.stream_revenue,
@@ -42,7 +63,10 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and print one line per table. The exit code is 1 if anything failed."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    if getattr(options, "policy", None) == WHOLE_FILES and not options.deliveries:
+        parser.error(f"--policy {WHOLE_FILES} needs --deliveries")
     spark = session_builder().appName(f"coursehouse {options.command}").getOrCreate()
     try:
         with temporary_workspace(spark):
@@ -50,9 +74,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except bronze.MissingExtractError as error:
         print(error, file=sys.stderr)
         return 1
-    for layer, table, status, rows, message in outcomes:
-        size = "" if rows is None else f"{rows:,} rows"
-        print(f"{layer:<11}{table:<36}{status:<10}{size:>18}  {message or ''}".rstrip())
+    except bronze.BrokenExtractError as error:
+        print(error, file=sys.stderr)
+        outcomes = error.outcomes
+    for outcome in outcomes:
+        print(outcome)
     return int(any(outcome.status == FAILED for outcome in outcomes))
 
 
@@ -76,7 +102,11 @@ def build_parser() -> ArgumentParser:
     command("bronze", _bronze, extracts=extracts).add_argument(
         "--strict", action="store_true", help="need all six, and load tables outside the layers"
     )
-    command("silver", _silver)
+    load = command("silver", _silver)
+    load.add_argument("--policy", choices=[*POLICIES, WHOLE_FILES], default="insert")
+    source = load.add_mutually_exclusive_group()
+    source.add_argument("--extracts", metavar="FOLDER", help=extracts)
+    source.add_argument("--deliveries", metavar="FOLDER", help=deliveries)
     command("gold", _gold).add_argument("tables", choices=GOLD_BUILDERS)
     chosen = command("export", _export, output=output).add_mutually_exclusive_group()
     chosen.add_argument("--tables", nargs="+", default=list(gold.REFRESHED_TABLES))
@@ -87,6 +117,14 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("--tables", nargs="+", default=list(gold.REFRESHED_TABLES))
     command("history", _history, history=history)
     command("deliver", _deliver, deliveries=deliveries, output=output)
+    command("backfill", _backfill, history=history)
+    command("versions", _versions, history=history).add_argument(
+        "entities", nargs="+", choices=[entity.name for entity in ENTITIES]
+    )
+    command("withdraw", _withdraw, deliveries=deliveries).add_argument(
+        "files", nargs="+", help="paths of the files to withdraw, relative to the deliveries"
+    )
+    command("erase", _erase, requests="Parquet table with a student_id column")
     command("check", _check, deliveries=deliveries)
     command("audit", _audit, history=history)
     command("insights", _insights).add_argument(
@@ -116,9 +154,18 @@ def _bronze(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     return load(lake, options.extracts)
 
 
-def _silver(lake: Lakehouse, _: Namespace) -> list[Outcome]:
-    """Clean bronze and add its unseen ids to silver."""
-    return silver.load_from_bronze(lake)
+def _silver(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Clean bronze, or a folder of CSV files, and load it into silver by the chosen policy."""
+    source = _delivery(lake, options.deliveries) if options.deliveries else options.extracts
+    if options.policy == WHOLE_FILES:
+        verdicts = lake.table(QUALITY, "file_verdicts")
+        files = verdicts.replace(silver.load_whole_files(lake, source))
+        refused = verdicts.read().where("status != 'committed'").count()
+        summary = Outcome(QUALITY, verdicts.name, "stored", files, f"{refused} files refused")
+        return [*_listed(lake, [SILVER]), summary]
+    if source:
+        return runs.take_in(lake, source, POLICIES[options.policy])
+    return silver.load_from_bronze(lake, policy=POLICIES[options.policy])
 
 
 def _gold(lake: Lakehouse, options: Namespace) -> list[Outcome]:
@@ -152,6 +199,35 @@ def _deliver(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     return runs.run_delivery(lake, _delivery(lake, options.deliveries), options.output)
 
 
+def _backfill(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Add archived enrollments to their own year, however late, and store what each year gained."""
+    rows = read_history(lake.spark, options.history, ENROLLMENTS)
+    years = lake.table(QUALITY, "backfill").replace(summaries.backfill_enrollments(lake, rows))
+    return [*_listed(lake, [SILVER]), Outcome(QUALITY, "backfill", "stored", years)]
+
+
+def _versions(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Merge archived rows into silver.<entity>_history, which keeps every version of an id."""
+    return [
+        versions.merge_versions(lake, entity, read_history(lake.spark, options.history, entity))
+        for entity in ENTITIES
+        if entity.name in options.entities
+    ]
+
+
+def _withdraw(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Take loaded files back out of silver, in favour of the other delivered files."""
+    delivery = _delivery(lake, options.deliveries)
+    paths = [f"{options.deliveries}/{name}" for name in options.files]
+    named = lake.spark.read.format("binaryFile").load(paths).select("_metadata.file_path")
+    return rollback.withdraw_files(lake, named, delivery)
+
+
+def _erase(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Remove students from every table for good. Afterwards remove what `unused` lists."""
+    return erasure.erase_students(lake, lake.spark.read.parquet(options.requests))
+
+
 def _check(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Check delivered CSV files without loading them, and store the findings."""
     return quality.check_delivery(lake, _delivery(lake, options.deliveries))
@@ -176,11 +252,7 @@ def _stream(lake: Lakehouse, options: Namespace) -> list[Outcome]:
 
 def _tables(lake: Lakehouse, _: Namespace) -> list[Outcome]:
     """List the stored tables."""
-    return [
-        Outcome(namespace, table.name, "stored", table.row_count())
-        for namespace in NAMESPACES
-        for table in lake.tables(namespace)
-    ]
+    return _listed(lake, NAMESPACES)
 
 
 def _unused(lake: Lakehouse, _: Namespace) -> list[Outcome]:
@@ -208,5 +280,13 @@ def _compact(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     ]
 
 
+def _listed(lake: Lakehouse, namespaces: Sequence[str]) -> list[Outcome]:
+    return [
+        Outcome(namespace, table.name, "stored", table.shown_count())
+        for namespace in namespaces
+        for table in lake.tables(namespace)
+    ]
+
+
 def _delivery(lake: Lakehouse, folder: str) -> Delivery:
-    return Delivery(read_line_files(lake.spark, folder))
+    return Delivery(read_line_files(lake.spark, folder), number=last_modified(lake.spark, folder))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 
 from coursehouse.concurrency import for_each, together
 from coursehouse.entities import ENTITIES, Entity
-from coursehouse.plans.outcomes import Outcome
+from coursehouse.plans.erased import without_erased
+from coursehouse.plans.outcomes import FAILED, Outcome
 from coursehouse.plans.quarantine import quarantine_malformed_lines
+from coursehouse.sources.csv_files import BrokenRecordError
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.extracts import Extract, absent_entities, extract_path
 from coursehouse.storage.lakehouse import BRONZE, DEFAULT, Lakehouse
@@ -23,59 +26,93 @@ class MissingExtractError(FileNotFoundError):
         self.entities = entities
 
 
-def load_extracts(lake: Lakehouse, folder: str) -> list[Outcome]:
-    """Replace each bronze table by its extract. An entity without one keeps its table."""
-    lake.create_namespace(BRONZE)
-    absent = absent_entities(lake.spark, folder)
+class BrokenExtractError(ValueError):
+    """A load stopped at a broken record. ``outcomes`` tells what became of each table."""
 
-    def load(entity: Entity) -> Outcome:
-        if entity in absent:
-            return _skipped(lake, entity, f"No extract at {extract_path(folder, entity)}")
-        return _replace_by_extract(lake, folder, entity, BRONZE, entity.raw_name)
+    def __init__(self, cause: BrokenRecordError, outcomes: Sequence[Outcome]):
+        super().__init__(str(cause))
+        self.record = cause.record
+        self.outcomes = outcomes
 
-    return for_each(lake.spark, ENTITIES, load)
+
+def load_extracts(lake: Lakehouse, folder: str) -> list[Outcome]:
+    """Replace each bronze table by its extract. An entity without one keeps its table.
+
+    A broken record stops the load with ``BrokenExtractError``. The tables of the entities
+    before its own are replaced; its own and the later ones keep their rows.
+    """
+    lake.create_namespace(BRONZE)
+    return _load(lake, folder, BRONZE, {entity: entity.raw_name for entity in ENTITIES})
 
 
 def load_extracts_strictly(lake: Lakehouse, folder: str) -> list[Outcome]:
     """Replace six plain-named tables outside the layers, or none if an extract is absent."""
     if absent := absent_entities(lake.spark, folder):
         raise MissingExtractError(folder, absent)
-
-    def load(entity: Entity) -> Outcome:
-        return _replace_by_extract(lake, folder, entity, DEFAULT, entity.name)
-
-    return for_each(lake.spark, ENTITIES, load)
+    return _load(lake, folder, DEFAULT, {entity: entity.name for entity in ENTITIES})
 
 
 def load_delivery(lake: Lakehouse, delivery: Delivery) -> list[Outcome]:
     """Replace the bronze table of each delivered entity, and quarantine malformed lines.
 
-    An entity with files but no rows ends up empty; one without files keeps its table.
+    An entity with files but no rows ends up empty; one without files keeps its table. Undeclared
+    columns are kept as text in ``extra_fields``, and outcomes name them and the absent ones.
     """
     lake.create_namespace(BRONZE)
+    delivery = delivery.parsed_once()
 
     def load(entity: Entity) -> Outcome:
+        table = lake.table(BRONZE, entity.raw_name)
         if entity not in delivery.entities:
-            return _skipped(lake, entity, f"No {entity.file_name} was delivered")
-        stored = lake.table(BRONZE, entity.raw_name).replace(delivery.rows(entity))
-        return Outcome(BRONZE, entity.raw_name, "loaded", stored)
+            reason = f"No {entity.file_name} was delivered"
+            return Outcome(BRONZE, table.name, "skipped", table.row_count(), reason)
+        stored = table.replace(without_erased(lake, delivery.rows(entity)))
+        return Outcome(BRONZE, table.name, "loaded", stored)
 
-    _, *outcomes = together(
+    drift, _, *outcomes = together(
         lake.spark,
+        delivery.drift,
         partial(quarantine_malformed_lines, lake, delivery),
         *(partial(load, entity) for entity in ENTITIES),
     )
-    return outcomes
+    return [
+        outcome._replace(message=drift.get(entity, outcome.message))
+        for entity, outcome in zip(ENTITIES, outcomes, strict=True)
+    ]
 
 
-def _replace_by_extract(
-    lake: Lakehouse, folder: str, entity: Entity, namespace: str, name: str
-) -> Outcome:
-    extract = Extract(lake.spark, folder, entity)
-    stored = lake.table(namespace, name).replace(extract.rows())
-    return Outcome(namespace, name, "loaded", stored, extract.drift())
+def _load(
+    lake: Lakehouse, folder: str, namespace: str, names: Mapping[Entity, str]
+) -> list[Outcome]:
+    """Check all extracts side by side, then load those that come before the first broken one."""
+    absent = absent_entities(lake.spark, folder)
+    extracts: dict[Entity, Extract] = {}
+    errors: dict[Entity, BrokenRecordError] = {}
 
+    def check(entity: Entity) -> None:
+        try:
+            extracts[entity] = Extract(lake.spark, folder, entity)
+        except BrokenRecordError as error:
+            errors[entity] = error
 
-def _skipped(lake: Lakehouse, entity: Entity, reason: str) -> Outcome:
-    kept = lake.table(BRONZE, entity.raw_name).row_count()
-    return Outcome(BRONZE, entity.raw_name, "skipped", kept, reason)
+    for_each(lake.spark, [entity for entity in names if entity not in absent], check)
+    reached = list(takewhile(lambda entity: entity not in errors, names))
+    broken = next((entity for entity in names if entity in errors), None)
+
+    def load(entity: Entity) -> Outcome:
+        table = lake.table(namespace, names[entity])
+        outcome = partial(Outcome, namespace, table.name)
+        if entity is broken:
+            return outcome(FAILED, table.row_count(), str(errors[entity]))
+        if entity not in reached:
+            return outcome("not_reached", table.row_count())
+        if entity in absent:
+            reason = f"No extract at {extract_path(folder, entity)}"
+            return outcome("skipped", table.row_count(), reason)
+        stored = table.replace(without_erased(lake, extracts[entity].rows()))
+        return outcome("loaded", stored, extracts[entity].drift())
+
+    outcomes = for_each(lake.spark, names, load)
+    if broken:
+        raise BrokenExtractError(errors[broken], outcomes)
+    return outcomes

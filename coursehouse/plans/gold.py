@@ -8,7 +8,7 @@ report it holds.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -76,6 +76,15 @@ def build_once(lake: Lakehouse, tables: Mapping[str, Report] = REPORTING_TABLES)
     return _build(lake, tables, keep_existing=True)
 
 
+def restate(lake: Lakehouse, names: Iterable[str]) -> list[Outcome]:
+    """Rebuild each of these stored tables by the report that it holds, whichever set made it."""
+    sets = (STUDENT_SUMMARIES, REPORTING_TABLES, REFRESHED_TABLES, SUPPLEMENTARY_TABLES)
+    known = {report.name: report for tables in sets for report in tables.values()}
+    known[students.student_dashboard_preagg.name] = students.student_dashboard_preagg
+    held = {name: lake.table(GOLD, name).notes.get("definition") for name in names}
+    return refresh(lake, {name: known[report] for name, report in held.items() if report in known})
+
+
 def build_student_marts(lake: Lakehouse) -> list[Outcome]:
     """Build the two student summaries, then the dashboard from them, each only if absent."""
 

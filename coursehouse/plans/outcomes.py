@@ -24,12 +24,25 @@ class Outcome(NamedTuple):
     row_count: int | None
     message: str | None = None
 
+    def __str__(self) -> str:
+        size = "" if self.row_count is None else f"{self.row_count:,} rows"
+        line = f"{self.layer:<11}{self.table_name:<36}{self.status:<12}{size:>18}"
+        return f"{line}  {self.message or ''}".rstrip()
+
 
 def outcome_frame(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     schema = "layer string, table_name string, status string, row_count bigint, message string"
     return small_frame(spark, outcomes, schema)
 
 
+def require_success(outcomes: Sequence[Outcome]) -> None:
+    """Log every table's outcome, and raise if any of them failed."""
+    for outcome in outcomes:
+        _log.info("%s", outcome)
+    if failures := [str(outcome) for outcome in outcomes if outcome.status == FAILED]:
+        raise RuntimeError("\n".join(failures))
+
+
 def attempt(
     action: Callable[[], Outcome], layer: str, table_name: str, rows_kept: int | None = None
 ) -> Outcome:

@@ -19,13 +19,15 @@ from coursehouse.entities import (
 )
 from coursehouse.operators.changes import changed_rows
 from coursehouse.operators.frames import small_frame
-from coursehouse.plans import bronze, controls, export, gold, runs, silver
-from coursehouse.plans.outcomes import outcome_frame
+from coursehouse.plans import bronze, controls, export, gold, rollback, runs, silver, versions
+from coursehouse.plans.outcomes import outcome_frame, require_success
+from coursehouse.quality.jobs import drift_warnings
 from coursehouse.reports.courses import payments_per_course
 from coursehouse.sources.deliveries import Delivery
+from coursehouse.sources.history import read_history
 from coursehouse.sources.lines import read_line_table
 from coursehouse.sources.silver import Silver
-from coursehouse.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from coursehouse.storage.lakehouse import BRONZE, GOLD, QUARANTINE, SILVER, Lakehouse
 from coursehouse.workspace import work_folder
 
 
@@ -111,11 +113,35 @@ def delivery_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported revenue per course after the recurring run has taken in all deliveries."""
     lake, delivery = _history_and_delivery(spark, data_dir)
     folder = work_folder(spark, "export")
-    runs.run_delivery(lake, delivery, folder)
+    require_success(runs.run_delivery(lake, delivery, folder))
     table = lake.table(GOLD, "payments_per_course")
     return export.read_export(lake, folder, table.name) if table.row_count() else table.read()
 
 
+def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's extra and absent columns, with the loaded rows that they affect."""
+    lake, delivery = _history_and_delivery(spark, data_dir)
+    require_success(runs.take_in(lake, delivery))
+    return drift_warnings(lake, delivery)
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows that go when the loaded files that lack a declared column are withdrawn."""
+    lake, delivery = _history_and_delivery(spark, data_dir)
+    delivery = delivery.parsed_once()
+    require_success(runs.run_delivery(lake, delivery, work_folder(spark, "export")))
+    incomplete = delivery.drifted_columns().where("drift = 'absent'")
+    require_success(rollback.withdraw_files(lake, incomplete, delivery))
+    return lake.table(QUARANTINE, rollback.WITHDRAWN_ROWS).read()
+
+
+def enrollments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrollment with the student's plan and the course's list price as known on its day."""
+    students, courses = (read_history(spark, data_dir, entity) for entity in (STUDENTS, COURSES))
+    enrollments = Silver.from_history(spark, data_dir).enrollments
+    return versions.terms_at_enrollment(enrollments, students, courses)
+
+
 def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses whose revenue or payers change when the deliveries are loaded."""
     lake, delivery = _history_and_delivery(spark, data_dir, [COURSES, PAYMENTS])
@@ -182,7 +208,7 @@ def _bronze_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFra
 def _silver_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     runs.load_history(lake, data_dir, [entity])
-    return lake.table(SILVER, entity.name).read()
+    return lake.table(SILVER, entity.name).read_shown()
 
 
 def _history_and_delivery(

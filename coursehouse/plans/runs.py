@@ -18,27 +18,31 @@ def load_history(
     lake: Lakehouse, folder: str, entities: Sequence[Entity] = ENTITIES
 ) -> list[Outcome]:
     """Fill silver from the archive of past deliveries."""
-    return silver.insert_all(lake, partial(read_history, lake.spark, folder), entities)
+    return silver.load_all(lake, partial(read_history, lake.spark, folder), entities)
 
 
 def run_all(lake: Lakehouse, source: str | Delivery) -> list[Outcome]:
     """Bronze, silver, then the student marts, from a folder of extracts or from a delivery."""
-    load_bronze = bronze.load_delivery if isinstance(source, Delivery) else bronze.load_extracts
     return [
-        *load_bronze(lake, source),
+        *_load_bronze(lake, source),
         *silver.load_from_bronze(lake),
         *gold.build_student_marts(lake),
     ]
 
 
+def take_in(
+    lake: Lakehouse, source: str | Delivery, policy: silver.Policy = silver.insert_rows
+) -> list[Outcome]:
+    """Load extracts or a delivery into bronze, and the entities that they hold into silver."""
+    outcomes = _load_bronze(lake, source)
+    loaded = {outcome.table_name for outcome in outcomes if outcome.status == "loaded"}
+    entities = [entity for entity in ENTITIES if entity.raw_name in loaded]
+    return outcomes + silver.load_from_bronze(lake, entities, policy)
+
+
 def run_delivery(lake: Lakehouse, delivery: Delivery, export_folder: str) -> list[Outcome]:
     """The recurring run: take in a delivery, refresh gold and export it."""
-    return [
-        *bronze.load_delivery(lake, delivery),
-        *silver.load_from_bronze(lake, delivery.entities),
-        *gold.refresh(lake),
-        *export_tables(lake, export_folder),
-    ]
+    return [*take_in(lake, delivery), *gold.refresh(lake), *export_tables(lake, export_folder)]
 
 
 def run_report_pack(lake: Lakehouse, export_folder: str) -> list[Outcome]:
@@ -48,3 +52,8 @@ def run_report_pack(lake: Lakehouse, export_folder: str) -> list[Outcome]:
         *gold.refresh(lake, {name: reports[name] for name in REPORT_PACK}),
         *export_tables(lake, export_folder, REPORT_PACK),
     ]
+
+
+def _load_bronze(lake: Lakehouse, source: str | Delivery) -> list[Outcome]:
+    load = bronze.load_delivery if isinstance(source, Delivery) else bronze.load_extracts
+    return load(lake, source)

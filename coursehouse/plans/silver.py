@@ -14,78 +14,112 @@ from coursehouse.functions.literals import labels
 from coursehouse.operators.cleaning import ARRIVAL_ORDER, clean
 from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.operators.joins import lookup
+from coursehouse.plans.erased import without_erased
 from coursehouse.plans.outcomes import Outcome
 from coursehouse.plans.quarantine import quarantine_malformed_lines, quarantine_null_ids
 from coursehouse.quality.deliveries import file_verdicts
 from coursehouse.sources.deliveries import FILE_ORDER, LINE_ORDER, ORIGIN_COLUMNS, Delivery
 from coursehouse.storage.lakehouse import BRONZE, SILVER, Lakehouse
-from coursehouse.storage.tables import Partitions
+from coursehouse.storage.tables import Partitions, Table
 from coursehouse.workspace import materialized
 
+Policy = Callable[[Lakehouse, Entity, DataFrame], int]
+
+_FOR_READERS = {"shown": ["* EXCEPT (arrival)"]}
+
+
+def silver_rows(
+    rows: DataFrame, entity: Entity, order: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Raw rows as silver stores them. ``order`` and ``carry`` are those of ``clean``.
+
+    Every row keeps its ``arrival``, by which an upsert tells later on what is newer: extracted
+    rows go by ``src_seq``, and after them come deliveries, line by line. A delivered row also
+    keeps its file and line. Without an ``order``, the first row to arrive wins.
+    """
+    if "line_id" in rows.columns:
+        first, origin, delivery_no = LINE_ORDER, ORIGIN_COLUMNS, "delivery_no"
+    else:
+        first, origin, delivery_no = ARRIVAL_ORDER, (), "0L"
+    arrival = f"struct({delivery_no} AS delivery_no, {first[0]} AS place)"
+    arrived = rows.selectExpr("*", f"{arrival} AS arrival")
+    return clean(arrived, entity, order or first, [*carry, *origin, "arrival"])
+
 
 def insert_rows(
     lake: Lakehouse,
     entity: Entity,
     rows: DataFrame,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    order: Sequence[str] = (),
     carry: Sequence[str] = (),
     partition_by: Partitions | None = None,
 ) -> int:
     """Clean raw rows and add those whose id isn't stored yet; return their number.
 
-    Stored rows never change, so repeating a load is harmless. ``order`` and ``carry`` are
-    those of ``clean``.
+    Stored rows never change, so repeating a load is harmless.
     """
-    table = lake.table(SILVER, entity.name)
-    cleaned = clean(rows, entity, order, carry)
-    write = partial(table.insert_unseen, cleaned, [entity.key], partition_by=partition_by)
-    return _with_quarantine(lake, entity, rows, write)
+
+    def write(table: Table, admitted: DataFrame) -> int:
+        cleaned = silver_rows(admitted, entity, order, carry)
+        return table.insert_unseen(cleaned, [entity.key], False, _FOR_READERS, partition_by)
+
+    return _load(lake, entity, rows, write)
 
 
 def append_rows(lake: Lakehouse, entity: Entity, rows: DataFrame, carry: Sequence[str] = ()) -> int:
     """Clean raw rows and add them all, without looking at what is stored."""
-    write = partial(lake.table(SILVER, entity.name).append, clean(rows, entity, carry=carry))
-    return _with_quarantine(lake, entity, rows, write)
 
+    def write(table: Table, admitted: DataFrame) -> int:
+        return table.append(silver_rows(admitted, entity, carry=carry), _FOR_READERS)
+
+    return _load(lake, entity, rows, write)
 
-def upsert_rows(lake: Lakehouse, entity: Entity, rows: DataFrame) -> int:
-    """Let corrections land: each id ends up as its row with the highest ``src_seq``.
+
+def upsert_rows(lake: Lakehouse, entity: Entity, rows: DataFrame, carry: Sequence[str] = ()) -> int:
+    """Let corrections land: each id ends up as its row that arrived last, by whatever policy.
 
     Only new ids and newer rows are written, so loads may repeat or come in any order.
     Return the number of rows written.
     """
-    table = lake.table(SILVER, entity.name)
-    newest = clean(rows, entity, order=["src_seq DESC"], carry=["src_seq"])
-    if table.exists and "src_seq" in table.schema.names:
-        stored = table.read_keys(newest, entity.key).selectExpr(
-            f"{entity.key} AS stored_id", "src_seq AS stored_seq"
-        )
-        outdated = F.expr(f"{entity.key} = stored_id AND src_seq <= stored_seq")
-        newest = newest.join(stored, outdated, "left_anti")
-    write = partial(table.upsert, newest, entity.key, "src_seq")
-    return _with_quarantine(lake, entity, rows, write)
 
+    def write(table: Table, admitted: DataFrame) -> int:
+        newest = silver_rows(admitted, entity, ["arrival DESC"], carry)
+        if table.exists and "arrival" in table.schema.names:
+            newest = materialized(newest, "load")
+            stored = table.read_keys(newest, entity.key).selectExpr(
+                f"{entity.key} AS stored_id", "arrival AS stored_arrival"
+            )
+            outdated = F.expr(f"{entity.key} = stored_id AND arrival <= stored_arrival")
+            newest = newest.join(stored, outdated, "left_anti")
+        return table.upsert(newest, entity.key, "arrival", _FOR_READERS)
+
+    return _load(lake, entity, rows, write)
 
-def insert_all(
-    lake: Lakehouse, rows_of: Callable[[Entity], DataFrame], entities: Sequence[Entity] = ENTITIES
+
+def load_all(
+    lake: Lakehouse,
+    rows_of: Callable[[Entity], DataFrame],
+    entities: Sequence[Entity] = ENTITIES,
+    policy: Policy = insert_rows,
 ) -> list[Outcome]:
-    """``insert_rows`` for several entities at once; ``rows_of`` gives an entity's raw rows.
+    """Load several entities at once; ``rows_of`` gives an entity's raw rows.
 
-    Rows compete by ``src_seq``, or by ``line_id`` if they were delivered as lines. Each table
-    commits on its own. An error is raised, because gold must not be built on half a layer.
+    Each table commits on its own. An error is raised, because gold must not be built on half
+    a layer.
     """
     lake.create_namespace(SILVER)
 
     def load(entity: Entity) -> Outcome:
-        rows = rows_of(entity)
-        order = ARRIVAL_ORDER if "src_seq" in rows.columns else LINE_ORDER
-        return _loaded(lake, entity, insert_rows(lake, entity, rows, order))
+        message = f"{policy(lake, entity, rows_of(entity))} rows written"
+        return Outcome(SILVER, entity.name, "loaded", _size(lake, entity), message)
 
     return for_each(lake.spark, entities, load)
 
 
-def load_from_bronze(lake: Lakehouse, entities: Sequence[Entity] = ENTITIES) -> list[Outcome]:
-    """Add the unseen ids of the entities' bronze tables. An entity without one is skipped."""
+def load_from_bronze(
+    lake: Lakehouse, entities: Sequence[Entity] = ENTITIES, policy: Policy = insert_rows
+) -> list[Outcome]:
+    """Load the entities' bronze tables. An entity without one is skipped."""
     bronze = {entity: lake.table(BRONZE, entity.raw_name) for entity in entities}
     ready = [entity for entity in entities if bronze[entity].exists]
     skipped = [
@@ -93,7 +127,7 @@ def load_from_bronze(lake: Lakehouse, entities: Sequence[Entity] = ENTITIES) ->
         for entity in entities
         if entity not in ready
     ]
-    return insert_all(lake, lambda entity: bronze[entity].read(), ready) + skipped
+    return load_all(lake, lambda entity: bronze[entity].read(), ready, policy) + skipped
 
 
 def load_with_balance(lake: Lakehouse) -> DataFrame:
@@ -127,17 +161,18 @@ def load_delivery(
     lake: Lakehouse, delivery: Delivery, order: Sequence[str] = LINE_ORDER
 ) -> list[Outcome]:
     """Add a delivery's unseen ids straight to silver, with the file and line of each row."""
-
-    def load(entity: Entity) -> Outcome:
-        inserted = insert_rows(lake, entity, delivery.rows(entity), order, ORIGIN_COLUMNS)
-        return _loaded(lake, entity, inserted)
-
-    _, *outcomes = together(
+    delivery = delivery.parsed_once()
+    insert = partial(insert_rows, order=order)
+    drift, _, outcomes = together(
         lake.spark,
+        delivery.drift,
         partial(quarantine_malformed_lines, lake, delivery),
-        *(partial(load, entity) for entity in delivery.entities),
+        partial(load_all, lake, delivery.rows, delivery.entities, insert),
     )
-    return outcomes
+    return [
+        outcome._replace(message="; ".join(filter(None, [outcome.message, drift[entity]])))
+        for entity, outcome in zip(delivery.entities, outcomes, strict=True)
+    ]
 
 
 def load_whole_files(lake: Lakehouse, delivery: Delivery) -> DataFrame:
@@ -146,14 +181,15 @@ def load_whole_files(lake: Lakehouse, delivery: Delivery) -> DataFrame:
     Return each file's ``status``, ``data_lines`` and ``inserted`` rows. A verdict depends on
     the file alone, so one set-based load in file order equals applying the files one by one.
     """
+    delivery = delivery.parsed_once()
     verdicts = materialized(file_verdicts(delivery), "verdicts")
     accepted = verdicts.where("status = 'committed'").select("file_path")
 
     def load(entity: Entity) -> DataFrame:
         table = lake.table(SILVER, entity.name)
         before = table.version
-        rows = lookup(delivery.rows(entity), accepted, "file_path")
-        table.insert_unseen(clean(rows, entity, FILE_ORDER, ORIGIN_COLUMNS), [entity.key])
+        rows = without_erased(lake, lookup(delivery.rows(entity), accepted, "file_path"))
+        table.insert_unseen(silver_rows(rows, entity, FILE_ORDER), [entity.key], notes=_FOR_READERS)
         return table.read_added(before).select("file_path")
 
     added = stack([accepted.limit(0), *for_each(lake.spark, delivery.entities, load)])
@@ -178,16 +214,18 @@ def _bronze_id_counts(lake: Lakehouse) -> DataFrame:
     )
 
 
-def _with_quarantine(
-    lake: Lakehouse, entity: Entity, rows: DataFrame, write: Callable[[], int]
+def _load(
+    lake: Lakehouse, entity: Entity, rows: DataFrame, write: Callable[[Table, DataFrame], int]
 ) -> int:
-    written, _ = together(lake.spark, write, partial(quarantine_null_ids, lake, entity, rows))
+    """Write the rows of students who aren't erased, and quarantine those without an id."""
+    admitted = without_erased(lake, rows)
+    written, _ = together(
+        lake.spark,
+        partial(write, lake.table(SILVER, entity.name), admitted),
+        partial(quarantine_null_ids, lake, entity, admitted),
+    )
     return written
 
 
 def _size(lake: Lakehouse, entity: Entity) -> int | None:
     return lake.table(SILVER, entity.name).row_count()
-
-
-def _loaded(lake: Lakehouse, entity: Entity, inserted: int) -> Outcome:
-    return Outcome(SILVER, entity.name, "loaded", _size(lake, entity), f"{inserted} rows inserted")

@@ -175,15 +175,17 @@ SUMMARIES = (
 )
 
 
-def update_summaries(lake: Lakehouse) -> list[Outcome]:
-    """Bring every running summary up to date with silver, going on past one that fails."""
+def update_summaries(
+    lake: Lakehouse, kinds: Sequence[type[RunningSummary]] = SUMMARIES
+) -> list[Outcome]:
+    """Bring the running summaries up to date with silver, going on past one that fails."""
 
     def update(summary: RunningSummary) -> Outcome:
         written = summary.update()
         return Outcome(GOLD, summary.name, "updated", None, f"{written} rows written")
 
     return for_each(
-        lake.spark, SUMMARIES, lambda kind: attempt(lambda: update(kind(lake)), GOLD, kind.name)
+        lake.spark, kinds, lambda kind: attempt(lambda: update(kind(lake)), GOLD, kind.name)
     )
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from coursehouse.concurrency import for_each
 from coursehouse.entities import PAYMENTS
+from coursehouse.functions.literals import labels
+from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.plans.outcomes import Outcome, attempt
 from coursehouse.quality import cleaning, deliveries, references, revenue, values
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.history import read_all_history
 from coursehouse.sources.silver import Silver
-from coursehouse.storage.lakehouse import QUALITY, Lakehouse
+from coursehouse.storage.lakehouse import BRONZE, QUALITY, SILVER, Lakehouse
 
 
 def check_delivery(lake: Lakehouse, delivery: Delivery) -> list[Outcome]:
@@ -29,6 +31,31 @@ def check_delivery(lake: Lakehouse, delivery: Delivery) -> list[Outcome]:
     )
 
 
+def drift_warnings(lake: Lakehouse, delivery: Delivery) -> DataFrame:
+    """For a delivery that was just loaded, each drifted column and the stored rows it affects."""
+    kept = "explode(map_keys(map_filter(extra_fields, (name, text) -> text IS NOT NULL)))"
+    schema = "file_path string, column_name string, layer string"
+    marks = [small_frame(lake.spark, [], schema)]
+    for entity in delivery.entities:
+        bronze = lake.table(BRONZE, entity.raw_name).read()
+        marks += [
+            bronze.selectExpr("file_path", f"{kept} AS column_name"),
+            bronze.selectExpr("file_path", *labels(layer=BRONZE)),
+            lake.table(SILVER, entity.name).read().selectExpr("file_path", *labels(layer=SILVER)),
+        ]
+    marked, column = stack(marks, fill_gaps=True), ["file_path", "column_name"]
+    layers = {f"{layer}_rows": f"count_if(layer = '{layer}')" for layer in (BRONZE, SILVER)}
+    rows = summarize(marked.where("layer IS NOT NULL"), "file_path", **layers)
+    values = summarize(marked.where("layer IS NULL"), *column, values_kept="count(*)")
+    return (
+        delivery.drifted_columns()
+        .join(rows, "file_path", "left")
+        .join(values, column, "left")
+        .select(*column, "drift", "bronze_rows", "values_kept", "silver_rows")
+        .fillna(0)
+    )
+
+
 def audit_history(lake: Lakehouse, folder: str) -> list[Outcome]:
     """Store what silver and gold change or leave out of the raw history in ``folder``."""
     raw, silver = read_all_history(lake.spark, folder), Silver.from_history(lake.spark, folder)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from coursehouse.entities import ENTITIES, Entity
+from coursehouse.entities import ENTITIES, Entity, describe_drift
 from coursehouse.functions.csv_fields import header_names, split_fields, unquoted
 from coursehouse.functions.literals import literal, literal_list
 from coursehouse.functions.typed_text import read_as
+from coursehouse.operators.dedup import place_in_key
 from coursehouse.operators.frames import computed_once, summarize
 from coursehouse.operators.joins import lookup
-from coursehouse.workspace import materialized_with
+from coursehouse.workspace import materialized, materialized_with
 
 # The two orders in which delivered rows can compete for an id.
 LINE_ORDER = ("line_id",)
@@ -20,6 +22,9 @@ FILE_ORDER = ("header_line_id", "line_id")
 
 ORIGIN_COLUMNS = ("file_path", "line_id")
 
+# An outcome names at most this many absent and extra columns; ``drifted_columns`` has them all.
+NAMES_PER_MESSAGE = 20
+
 
 def describe_files(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per delivered file of the entities.
@@ -55,21 +60,68 @@ class Delivery:
     Creating it takes one pass over the lines and stores the headers. Their measured size
     decides whether they are broadcast to the lines or joined with a shuffle.
     ``entities`` holds those of the wanted entities that have at least one file.
+    Where line ids start again with each delivery, a later one needs a higher ``number``.
     """
 
-    def __init__(self, lines: DataFrame, wanted: Sequence[Entity] = ENTITIES):
+    def __init__(self, lines: DataFrame, wanted: Sequence[Entity] = ENTITIES, number: int = 1):
         self._lines = lines
         self._wanted = wanted
+        self._number = number
+        self._parsed: DataFrame | None = None
+        place = "int(array_position(header, name)) - 1"
+        undeclared = "array_except(header, declared)"
         layouts = describe_files(lines, wanted).selectExpr(
             "*",
             "size(header) AS width",
-            "transform(declared, name -> int(array_position(header, name)) - 1) AS positions",
+            f"transform(declared, name -> {place}) AS positions",
+            f"transform({undeclared}, name -> (name, {place} AS place)) AS extras",
         )
         self.files, found = materialized_with(layouts, "headers", names="collect_set(entity)")
         self.entities = [entity for entity in wanted if entity.name in found["names"]]
 
+    def parsed_once(self) -> Delivery:
+        """The same delivery, for a job that fills the tables of several entities from it.
+
+        Its lines are split into fields now, and stored so that each table reads only its own.
+        """
+        if self._parsed is not None or len(self.entities) <= 1:
+            return self
+        records = self.records().selectExpr(
+            "* EXCEPT (line_text)", "IF(defect IS NULL, NULL, line_text) AS line_text"
+        )
+        parsed = copy.copy(self)
+        parsed._parsed = materialized(records, "records", ["entity", "defect"])
+        return parsed
+
+    def drifted_columns(self) -> DataFrame:
+        """Per file, each ``column_name`` whose ``drift`` is ``absent`` or ``extra``."""
+        kinds = {"absent": "array_except(declared, header)", "extra": "extras.name"}
+        columns = (
+            f"transform({names}, name -> (name AS column_name, '{kind}' AS drift))"
+            for kind, names in kinds.items()
+        )
+        return self.files.selectExpr("entity", "file_path", f"inline({' || '.join(columns)})")
+
+    def drift(self) -> dict[Entity, str | None]:
+        """How each entity's headers differ from its declared columns, in words, if they do."""
+        found = (
+            self.drifted_columns()
+            .drop("file_path")
+            .distinct()
+            .selectExpr("*", f"{place_in_key('entity, drift', ['column_name'])} AS place")
+            .where(f"place <= {NAMES_PER_MESSAGE}")
+            .collect()
+        )
+        names = {entity.name: {"absent": [], "extra": []} for entity in self.entities}
+        for row in sorted(found):
+            names[row.entity][row.drift].append(row.column_name)
+        return {entity: describe_drift(**names[entity.name]) for entity in self.entities}
+
     def records(self, entities: Sequence[Entity] | None = None) -> DataFrame:
         """Every data line with its still quoted ``fields``, and its ``defect`` if malformed."""
+        if self._parsed is not None:
+            names = literal_list(entity.name for entity in entities or self._wanted)
+            return self._parsed.where(f"entity IN ({names})")
         layouts = self.files.drop("header", "declared", "data_lines")
         filled = _lines_of(self._lines, entities or self._wanted).where("line_text != ''")
         data_lines = lookup(filled, layouts, "file_path").where("line_id > header_line_id")
@@ -88,21 +140,28 @@ class Delivery:
     def rows(self, entity: Entity) -> DataFrame:
         """One typed row per sound line, with ``line_id``, ``file_path`` and ``header_line_id``.
 
-        Absent, missing and unreadable values are null; no default is filled.
+        Absent, missing and unreadable values are null; no default is filled. ``extra_fields``
+        maps the names of undeclared columns to their text, and ``delivery_no`` is the ``number``.
         """
         origin = ["line_id", "file_path", "header_line_id"]
+        entry = f"(extra.name, {read_as(unquoted('get(fields, extra.place)'), 'string')})"
+        extra_fields = f"map_from_entries(transform(extras, extra -> {entry})) AS extra_fields"
+        kept = [*origin, "fields", "extras"]
         fields = (f"{_field(slot)} AS {name}" for slot, name in enumerate(entity.columns))
         texts = (
             self.records([entity])
             .where("defect IS NULL")
-            .selectExpr(*origin, *fields)
-            .selectExpr(*origin, *(f"{unquoted(name)} AS {name}" for name in entity.columns))
+            .selectExpr(*kept, *fields)
+            .selectExpr(*kept, *(f"{unquoted(name)} AS {name}" for name in entity.columns))
         )
         values = {name: read_as(name, kind) for name, kind in entity.types.items()}
         # Every load filters on the id.
         identified = computed_once(texts, _id=values.pop(entity.key))
         others = (f"{sql} AS {name}" for name, sql in values.items())
-        return identified.selectExpr(f"_id AS {entity.key}", *others, *origin)
+        typed = identified.selectExpr(f"_id AS {entity.key}", *others, *kept)
+        return typed.selectExpr(
+            *entity.columns, *origin, f"{self._number}L AS delivery_no", extra_fields
+        )
 
     def cells(self) -> DataFrame:
         """One row per declared column of a sound line, and one, named ``*``, per malformed line.

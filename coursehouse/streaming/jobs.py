@@ -14,15 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursehouse.concurrency import for_each
 from coursehouse.entities import ACTIVITY, ENROLLMENTS, PAYMENTS, STUDENTS, Entity
+from coursehouse.functions.literals import labels
 from coursehouse.operators.frames import stack
 from coursehouse.plans import silver, summaries
 from coursehouse.plans.incremental import RunningSummary
+from coursehouse.plans.outcomes import require_success
 from coursehouse.sources import lines
 from coursehouse.sources.deliveries import FILE_ORDER, Delivery
 from coursehouse.sources.history import history_schema
 from coursehouse.storage.files import FileSystem
 from coursehouse.storage.lakehouse import Lakehouse
 from coursehouse.streaming.runner import CATCH_UP, Pace, start, watch
+from coursehouse.workspace import materialized
 
 
 def stream_rows(
@@ -43,13 +46,16 @@ def stream_rows(
         folder = f"{landing}/{entity.raw_name}"
         FileSystem(lake.spark, folder).make_folder(folder)
         rows = watch(lake.spark, pace).schema(history_schema(entity)).parquet(folder)
-        return rows.selectExpr(f"struct(*) AS {entity.name}")
+        return rows.selectExpr(f"struct(*) AS {entity.name}", *labels(entity=entity.name))
 
     def load(batch: DataFrame, entity: Entity) -> int:
-        rows = batch.where(f"{entity.name} IS NOT NULL").select(f"{entity.name}.*")
+        rows = batch.where(batch.entity == entity.name).select(f"{entity.name}.*")
         return silver.insert_rows(lake, entity, rows, carry=carry)
 
     def apply(batch: DataFrame) -> None:
+        if len(entities) > 1:
+            # A filter can't reach the sources of a batch, so each load would scan them all.
+            batch = materialized(batch, "batch", ["entity"])
         for_each(lake.spark, entities, lambda entity: load(batch, entity))
         for_each(lake.spark, keep_current, lambda summary: summary.update())
 
@@ -80,9 +86,16 @@ def stream_enrollments(lake: Lakehouse, landing: str, pace: Pace = CATCH_UP) ->
 
 
 def stream_csv_files(lake: Lakehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Route each new ``<entity>_raw.csv`` below ``landing`` into its silver table."""
+    """Route each new ``<entity>_raw.csv`` below ``landing`` into its silver table.
+
+    Files compete for an id by their modification time, within a batch as between batches.
+    """
     text = lines.with_origin(watch(lake.spark, pace).options(**lines.DELIVERED_FILES).text(landing))
-    return start(lake, "csv-files", text, lambda rows: _route(lake, lines.number_lines(rows)), pace)
+
+    def apply(batch: DataFrame) -> None:
+        _route(lake, lines.number_lines(batch, oldest_first=True))
+
+    return start(lake, "csv-files", text, apply, pace)
 
 
 def stream_csv_lines(lake: Lakehouse, landing: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -95,4 +108,4 @@ def stream_csv_lines(lake: Lakehouse, landing: str, pace: Pace = CATCH_UP) -> St
 
 
 def _route(lake: Lakehouse, batch: DataFrame) -> None:
-    silver.load_delivery(lake, Delivery(batch), FILE_ORDER)
+    require_success(silver.load_delivery(lake, Delivery(batch), FILE_ORDER))

@@ -17,7 +17,7 @@ from coursehouse.entities import (
     PAYMENTS,
     STUDENTS,
 )
-from tests.helpers import line_table, raw_table, write_parquet
+from tests.helpers import arrow_table, line_table, raw_table, write_parquet
 
 NAN = float("nan")
 INT_MAX = 2**31 - 1
@@ -159,10 +159,13 @@ FILES = {
     "students_raw.csv": ["student_id", "303"],
 }
 
+REQUEST_TYPES = {"request_id": "bigint", "student_id": "bigint", "request_date": "date"}
+
 
 def write_awkward_tables(sample: str, folder: Path) -> str:
     """Copy the sample tables and add each awkward row twice. The last rows are stored first."""
     extras = {entity.raw_name: [raw_table(entity, ROWS[entity])] * 2 for entity in ENTITIES}
+    extras["erasure_requests"] = [arrow_table(REQUEST_TYPES, [(-1, 1), (-2, 1), (-3, None)])]
     for name, added in {**extras, "extract_lines": [line_table(FILES)]}.items():
         ordinary = pq.read_table(f"{sample}/{name}.parquet").cast(added[0].schema)
         write_parquet(pa.concat_tables([ordinary, *added])[::-1], folder / f"{name}.parquet")
@@ -173,4 +176,5 @@ def write_empty_tables(folder: Path) -> str:
     for entity in ENTITIES:
         write_parquet(raw_table(entity, []), folder / f"{entity.raw_name}.parquet")
     write_parquet(line_table({}), folder / "extract_lines.parquet")
+    write_parquet(arrow_table(REQUEST_TYPES, []), folder / "erasure_requests.parquet")
     return str(folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursehouse.entities import ENTITIES, Entity
 from coursehouse.operators.cleaning import clean
 from coursehouse.plans.outcomes import Outcome
-from coursehouse.plans.silver import insert_all
+from coursehouse.plans.silver import load_all
 from coursehouse.session import session_builder
 from coursehouse.sources.deliveries import Delivery
 from coursehouse.sources.history import ARRIVAL_TYPES
@@ -117,12 +117,12 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
 def load_silver(lake: Lakehouse, **rows: Iterable[Sequence]) -> None:
     """Insert raw rows, by entity name, into stored silver."""
     entities = [entity for entity in ENTITIES if entity.name in rows]
-    insert_all(lake, lambda entity: raw(lake.spark, entity, rows[entity.name]), entities)
+    load_all(lake, lambda entity: raw(lake.spark, entity, rows[entity.name]), entities)
 
 
 def stored(lake: Lakehouse, table: str, *columns: str) -> list[tuple]:
     """The rows of ``namespace.name``, with all columns or the given ones."""
-    return rows_of(lake.table(*table.split(".")).read().selectExpr(*columns or "*"))
+    return rows_of(lake.table(*table.split(".")).read_shown().selectExpr(*columns or "*"))
 
 
 def statuses(outcomes: Iterable[Outcome]) -> dict[str, str]:
@@ -148,7 +148,7 @@ def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run SQL in DuckDB over the raw tables of a folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for name in [*(entity.raw_name for entity in ENTITIES), "extract_lines"]:
+    for name in [*(entity.raw_name for entity in ENTITIES), "extract_lines", "erasure_requests"]:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection.execute(sql)
 
@@ -179,6 +179,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def records_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and count the records that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}

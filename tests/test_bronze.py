@@ -54,3 +54,22 @@ def test_a_malformed_line_is_quarantined_once_whatever_else_is_delivered(spark,
     assert stored(lake, "quarantine.malformed_lines", *columns) == [
         ("b/students_raw.csv", 3, "too_many_fields", "2,extra")
     ]
+
+
+def test_a_broken_extract_keeps_its_table_and_the_later_ones(lake, tmp_path):
+    bronze.load_extracts(lake, write_files(tmp_path / "first", EXTRACTS))
+    second = {name: lines[:2] for name, lines in EXTRACTS.items()}
+    second["courses_raw.csv"] += ['"cut off', "3"]
+    with pytest.raises(bronze.BrokenExtractError, match="courses_raw.csv, record 2") as failure:
+        bronze.load_extracts(lake, write_files(tmp_path / "second", second))
+    found = [(done.status, done.row_count) for done in failure.value.outcomes]
+    assert found == [*[("loaded", 1)] * 2, ("failed", 3), *[("not_reached", 3)] * 3]
+
+
+def test_drift_is_named_and_extra_values_are_kept(spark, lake):
+    files = {"a/instructors_raw.csv": ["instructor_id,Name,hobby,rating,hobby", '1,"A, B",NA,4,x']}
+    outcome = bronze.load_delivery(lake, delivery_of(spark, files))[1]
+    assert outcome.message == "absent columns: expertise_area, name; extra columns: Name, hobby"
+    assert stored(lake, "bronze.instructors_raw", "map_entries(extra_fields)") == [
+        ([("Name", "A, B"), ("hobby", None)],)
+    ]

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 
 import pytest
 
 from coursehouse.cli import main
-from coursehouse.sources import csv_files
+from coursehouse.entities import STUDENTS
 from coursehouse.storage.lakehouse import NAMESPACES
-from tests.helpers import stored, write_files
+from tests.helpers import raw_table, stored, write_files, write_parquet
 
 EXTRACTS = {
     "students_raw.csv": ["student_id,name,age", '1,"Ada, the first",31.0', "1,Resent,", "2,Bo,"],
@@ -27,7 +28,9 @@ def run(lake):
     return lambda *arguments: main([*map(str, arguments), "--store", lake.root])
 
 
-@pytest.mark.parametrize("arguments", [[], ["everything"], ["all"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["everything"], ["all"], ["silver", "--store=x", "--policy=whole-files"]]
+)
 def test_anything_but_a_whole_command_prints_the_usage(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
@@ -60,10 +63,34 @@ def test_from_extracts_over_a_delivery_to_every_output(run, lake, tmp_path, caps
     assert "|Knots       |20.00 " in capsys.readouterr().out
 
 
-def test_extracts_read_in_splits_give_the_same_dashboard(run, lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-    assert run("all", "--extracts", write_files(tmp_path / "in", EXTRACTS)) == 0
-    assert stored(lake, "gold.student_dashboard") == [(1, 12.5, 1, 80, 0, 30), (2, *[None] * 5)]
+@pytest.mark.parametrize(
+    ("policy", "names"),
+    [
+        ("insert", ["b", "new"]),
+        ("append", ["b", "later", "new"]),
+        ("upsert", ["later", "new"]),
+        ("whole-files", ["b"]),
+    ],
+)
+def test_each_silver_policy_loads_folders_of_csv_files(run, lake, tmp_path, policy, names):
+    for week, lines in enumerate([["1,b", "1,c"], ["1,later", "2,new", ",no id"]], 1):
+        files = {STUDENTS.file_name: ["student_id,name", *lines]}
+        folder = write_files(tmp_path / str(week), files)
+        os.utime(f"{folder}/{STUDENTS.file_name}", (1_700_000_000 + week,) * 2)
+        assert run("silver", "--policy", policy, "--deliveries", folder) == 0
+    assert stored(lake, "silver.students", "name") == list(zip(names))
+
+
+def test_files_are_withdrawn_and_students_erased(run, lake, tmp_path):
+    files = {f"site {n}/{name}": lines for n in (1, 2) for name, lines in EXTRACTS.items()}
+    files["site 2/students_raw.csv"] = ["student_id,name", "1,Second", "3,Cy"]
+    deliveries = write_files(tmp_path / "in", files)
+    write_parquet(raw_table(STUDENTS, [(3,)]), tmp_path / "requests.parquet")
+    assert run("silver", "--deliveries", deliveries) == 0
+    assert run("withdraw", "site 1/students_raw.csv", "--deliveries", deliveries) == 0
+    assert run("erase", "--requests", tmp_path / "requests.parquet") == 0
+    assert stored(lake, "silver.students", "name") == [("Second",)]
+    assert stored(lake, "gold.age_distribution") == [("0-18", 1)]
 
 
 def test_a_stream_catches_up_and_compaction_frees_its_loads(run, tmp_path, capsys):
@@ -77,10 +104,13 @@ def test_a_stream_catches_up_and_compaction_frees_its_loads(run, tmp_path, capsy
 
 def test_every_job_copes_with_an_empty_history(run, empty_folder, tmp_path):
     assert run("history", "--history", empty_folder) == 0
+    assert run("backfill", "--history", empty_folder) == 0
+    assert run("versions", "students", "--history", empty_folder) == 0
     assert run("audit", "--history", empty_folder) == 0
     assert [run("gold", tables) for tables in ("reports", "supplement", "running")] == [0, 0, 0]
     assert run("export", "--pack", "--output", tmp_path / "out") == 1
     assert run("pack", "--output", tmp_path / "out") == 0
+    assert run("gold", "restate") == 0
     assert run("insights", "--cutoff", "2024-01-01") == 0
 
 
@@ -89,3 +119,6 @@ def test_failures_show_in_the_exit_code(run, tmp_path, capsys):
     assert "students_raw.csv" in capsys.readouterr().err
     assert run("gold", "refresh") == 1
     assert capsys.readouterr().out.count(" failed ") == 7
+    broken = write_files(tmp_path / "in", {STUDENTS.file_name: ["student_id", "1,2"]})
+    assert run("all", "--extracts", broken) == 1
+    assert "students_raw.csv, record 1: 2 fields" in capsys.readouterr().err

@@ -4,9 +4,36 @@ from __future__ import annotations
 
 from datetime import date
 
-from coursehouse.reports import courses, instructors, overview, students, trends
+import pytest
+
+from coursehouse.reports import courses, instructors, overview, queries, students, trends
 from tests.helpers import rows_of, silver_of
 
+# The column by which each sorted report is presented. A total descends; null is the largest value.
+SORTED_BY = {
+    "age_distribution": "age_group",
+    "course_difficulty_distribution": "total_courses",
+    "enrollments_per_course_id": "total_enrollments",
+    "enrollments_per_instructor": "total_enrollments",
+    "enrollments_per_title": "total_enrollments",
+    "instructor_performance": "total_revenue",
+    "payments_per_course": "total_revenue",
+    "revenue_by_country": "total_revenue",
+    "revenue_per_course": "total_revenue",
+    "student_activity_named": "total_video_minutes",
+    "top5_courses_by_revenue": "total_revenue",
+    "top_courses": "total_enrollments",
+    "top_instructors": "total_revenue",
+    "yearly_enrollments": "year",
+}
+
+
+@pytest.mark.parametrize(("name", "column"), SORTED_BY.items())
+def test_rows_come_in_the_stated_order(spark, awkward_folder, name, column):
+    rows = getattr(queries, name)(spark, awkward_folder).collect()
+    ranks = [(row[column] is None, row[column]) for row in rows]
+    assert len(set(ranks)) > 1 and ranks == sorted(ranks, reverse=column.startswith("total_"))
+
 
 def test_age_groups_at_their_bounds(spark):
     ages = [0, 18, 19, 25, 26, 40, 41, -1, None]

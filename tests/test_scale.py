@@ -11,7 +11,8 @@ from coursehouse.operators import overlaps
 from coursehouse.operators.cleaning import clean
 from coursehouse.operators.dedup import keep_first
 from coursehouse.operators.joins import lookup
-from coursehouse.plans import gold
+from coursehouse.plans import bronze, gold
+from coursehouse.plans import silver as silver_loads
 from coursehouse.quality import cleaning
 from coursehouse.quality.deliveries import inferred_types, line_findings, marker_counts
 from coursehouse.reports import courses, students
@@ -22,7 +23,15 @@ from coursehouse.sources.lines import read_line_table
 from coursehouse.sources.silver import Silver
 from coursehouse.storage import tables
 from coursehouse.storage.lakehouse import SILVER
-from tests.helpers import final_plan, raw, rows_of, settings, write_files
+from tests.helpers import (
+    final_plan,
+    raw,
+    records_read,
+    rows_of,
+    sample_folder,
+    settings,
+    write_files,
+)
 
 TABLE_SETS = (
     gold.STUDENT_SUMMARIES,
@@ -121,6 +130,19 @@ def test_an_account_in_every_course_suggests_no_pairs(spark):
     assert rows_of(overlaps.shared_members(everywhere.union(ordinary))) == [(0, 1, 2)]
 
 
+def test_two_accounts_in_every_course_suggest_no_bundles(spark):
+    # Pairing up the courses of either account would make 1.25 billion rows.
+    member = "IF(id % 12 < 2, id % 12, id) AS member"
+    seats = spark.range(12 * 50_000).selectExpr("id DIV 12 AS set_id", member)
+    assert rows_of(overlaps.similar_sets(seats, one_in=5)) == []
+
+
+@pytest.mark.parametrize("load", [bronze.load_delivery, silver_loads.load_delivery])
+def test_a_delivery_of_six_entities_is_read_four_times_at_most(spark, lake, load):
+    lines = read_line_table(spark, sample_folder("sf0.01"))
+    assert records_read(spark, lambda: load(lake, Delivery(lines))) <= 4 * lines.count()
+
+
 def test_parsing_stays_short_enough_to_be_compiled(spark, awkward_folder, tmp_path, explained):
     delivery = Delivery(read_line_table(spark, awkward_folder))
     parsers = [check(delivery) for check in (line_findings, marker_counts, inferred_types)]

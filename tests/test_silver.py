@@ -51,7 +51,7 @@ def test_upserts_agree_in_any_order(spark, lake, order):
         raw(spark, ENROLLMENTS, [(1, 7, 3, None, "completed", 90), (1, 7)], first_seq=10),
     ]
     for number in order:
-        silver.upsert_rows(lake, ENROLLMENTS, loads[number])
+        silver.upsert_rows(lake, ENROLLMENTS, loads[number], ["src_seq"])
     assert stored(lake, "silver.enrollments") == [
         (1, 7, None, None, "active", 0, 11),
         (2, 8, None, None, "active", 0, 2),
@@ -60,10 +60,19 @@ def test_upserts_agree_in_any_order(spark, lake, order):
 
 def test_an_upsert_corrects_a_table_that_was_loaded_by_inserts(spark, lake):
     load_silver(lake, students=[(1, "a"), (2, "b")])
-    silver.upsert_rows(lake, STUDENTS, raw(spark, STUDENTS, [(1, "z")]))
+    silver.upsert_rows(lake, STUDENTS, raw(spark, STUDENTS, [(1, "z")], first_seq=3))
     assert stored(lake, "silver.students", "student_id", "name") == [(1, "z"), (2, "b")]
 
 
+def test_an_older_row_never_replaces_a_newer_one_of_another_policy(spark, lake):
+    silver.insert_rows(lake, STUDENTS, raw(spark, STUDENTS, [(1, "inserted")], first_seq=50))
+    files = {"a/students_raw.csv": ["student_id,name", "2,delivered"]}
+    silver.load_delivery(lake, delivery_of(spark, files))
+    older = raw(spark, STUDENTS, [(1, "old"), (2, "old")], first_seq=40)
+    assert silver.upsert_rows(lake, STUDENTS, older) == 0
+    assert stored(lake, "silver.students", "name") == [("delivered",), ("inserted",)]
+
+
 def test_the_balance_accounts_for_every_row(lake, tmp_path):
     load_silver(lake, students=[(1,), (9,)])
     lines = ["student_id", "1", "1", "2", "2", "2", "3", "NA"]

@@ -13,7 +13,16 @@ from coursehouse.entities import ACTIVITY, ENROLLMENTS, PAYMENTS, STUDENTS, Enti
 from coursehouse.plans import summaries
 from coursehouse.streaming import jobs
 from coursehouse.streaming.runner import Pace
-from tests.helpers import load_silver, raw_table, rows_of, stored, write_files, write_parquet
+from tests.helpers import (
+    line_table,
+    load_silver,
+    raw_table,
+    records_read,
+    rows_of,
+    stored,
+    write_files,
+    write_parquet,
+)
 
 
 class Landing:
@@ -104,3 +113,28 @@ def test_new_csv_files_are_routed_to_their_tables(lake, tmp_path):
     assert stored(lake, "silver.courses", "course_id", "category") == [(5, "General")]
     assert stored(lake, "quarantine.malformed_lines", "line_no") == [(3,)]
     assert stored(lake, "quarantine.students", "name", "line_no") == [("No id", 4)]
+
+
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)], ids=["together", "apart"])
+@pytest.mark.parametrize("job", [jobs.stream_csv_files, jobs.stream_csv_lines])
+def test_the_file_that_arrived_first_wins_however_files_are_batched(lake, tmp_path, job, pace):
+    for number, (site, name) in enumerate([("z", "First"), ("a", "Second")]):
+        files = {f"{site}/students_raw.csv": ["student_id,name", f"1,{name}"]}
+        if job is jobs.stream_csv_files:
+            path = Path(write_files(tmp_path / "landing", files), *files)
+        else:
+            path = tmp_path / "landing" / f"{site}.parquet"
+            write_parquet(line_table(files, first_id=10 * number), path)
+        os.utime(path, (1_700_000_000 + number,) * 2)
+    job(lake, str(tmp_path / "landing"), pace).awaitTermination()
+    assert stored(lake, "silver.students", "name") == [("First",)]
+
+
+def test_no_entity_of_a_batch_scans_the_rows_of_another(spark, lake, landing):
+    landing.deliver(ACTIVITY, *zip(range(5_000)))
+    landing.deliver(STUDENTS, (1,))
+
+    def catch_up():
+        jobs.stream_rows(lake, landing.path, [STUDENTS, PAYMENTS, ACTIVITY]).awaitTermination()
+
+    assert records_read(spark, catch_up) <= 3 * 5_001

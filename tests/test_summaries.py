@@ -6,11 +6,12 @@ from datetime import date
 from pathlib import Path
 
 from coursehouse.entities import ENROLLMENTS, PAYMENTS
-from coursehouse.plans import incremental, summaries
-from coursehouse.plans.silver import insert_all, upsert_rows
+from coursehouse.plans import summaries
+from coursehouse.plans.silver import load_all, upsert_rows
 from coursehouse.reports import courses, students, trends
 from coursehouse.sources.history import read_history
 from coursehouse.sources.silver import Silver
+from coursehouse.storage import tables
 from coursehouse.storage.catalog import register_tables
 from coursehouse.storage.lakehouse import GOLD, SILVER
 from tests.helpers import assert_same_rows, load_silver, raw, rows_of, statuses
@@ -27,7 +28,7 @@ REBUILT_BY = {
 def test_summaries_equal_their_reports_after_scattered_loads(spark, lake, awkward_folder):
     def load(part: int) -> None:
         chosen = f"pmod(hash(src_seq), 3) = {part}"
-        insert_all(lake, lambda entity: read_history(spark, awkward_folder, entity).where(chosen))
+        load_all(lake, lambda entity: read_history(spark, awkward_folder, entity).where(chosen))
 
     load(0)
     summaries.update_summaries(lake)
@@ -58,13 +59,13 @@ def test_a_corrected_source_causes_a_rebuild(spark, lake):
     summary = summaries.PaymentsPerCourse(lake)
     load_silver(lake, courses=[(1, "a")], payments=[(1, 7, 1, 10), (2, 8, 1, 10)])
     summary.update()
-    upsert_rows(lake, PAYMENTS, raw(spark, PAYMENTS, [(2, 7, 1, 1)]))
+    upsert_rows(lake, PAYMENTS, raw(spark, PAYMENTS, [(2, 7, 1, 1)], first_seq=3))
     summary.update()
     assert rows_of(summary.read().drop("last_load")) == [(1, "a", 11, 1)]
 
 
 def test_compaction_of_source_and_summary_loses_and_repeats_nothing(lake, monkeypatch):
-    monkeypatch.setattr(incremental, "UPDATES_PER_COMPACTION", 1)
+    monkeypatch.setattr(tables, "MAX_LOADS", 2)
     summary = summaries.YearlyEnrollments(lake)
     assert rows_of(summary.read()) == []
     for enrollment, steps in enumerate(["update", "update compact", "update", "compact update"]):
@@ -73,7 +74,7 @@ def test_compaction_of_source_and_summary_loses_and_repeats_nothing(lake, monkey
         for step in steps.split():
             actions[step]()
         assert rows_of(summary.read()) == [(None, enrollment + 1)]
-        assert lake.table(GOLD, summary.name).load_count() == 1
+        assert lake.table(GOLD, summary.name).load_count() <= 2
 
 
 def test_late_rows_join_their_own_year_and_leave_the_others_untouched(spark, lake):
