@@ -33,10 +33,10 @@ ADDED = (
 _STEM_BYTES = 5
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
-# Beforehand, a sentence with one cue of this G statistic is as likely toxic as not.
-_EVEN_ODDS = 25.0
-_PRIOR_SLOPE = 3.0
-_PULL = 0.1
+# The prior trusts a cue whose G statistic is this many times the root of the toxic examples.
+_TRUSTED = 3.0
+_TRUSTED_WEIGHT = 17.0
+_PULL = 0.05
 _STEPS = 300
 _LOWEST_LOGIT = -25.0
 # A million sentences without a cue stay below the threshold together.
@@ -232,9 +232,10 @@ def _fit(bags: pa.Table, statistics: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias of greatest noisy-or likelihood, by resilient propagation.
 
     Insults come in company, so the likelihood alone would credit a few and ignore the rest. A
-    prior therefore draws each weight towards a value that grows with the cue's G statistic, and
-    clean documents that hold the cue pull it down. Weights stay non-negative, so friendly words
-    can't excuse an insult. A leak term per document takes up wrong labels and unknown insults.
+    prior therefore holds the weight of a well attested cue high until clean documents pull it
+    down. It draws the others to zero unless toxic documents need them: a large sample has many
+    words that pass the G-test by chance. Weights stay non-negative, so friendly words can't
+    excuse an insult. A leak term per document takes up wrong labels and unknown insults.
     """
     toxic, sizes = bags["toxic"].to_numpy().astype(bool), bags["size"].to_numpy()
     cues = pc.list_flatten(bags["cues"]).to_numpy()
@@ -244,7 +245,7 @@ def _fit(bags: pa.Table, statistics: np.ndarray) -> tuple[np.ndarray, float]:
     )
     documents = np.searchsorted(offsets_of(sizes), cued, side="right") - 1
     plain = sizes - np.bincount(documents, minlength=len(sizes))
-    prior = _PRIOR_SLOPE * np.log(statistics / _EVEN_ODDS) - _HIGHEST_BIAS
+    prior = _TRUSTED_WEIGHT / (1 + (_TRUSTED * np.sqrt(toxic.sum()) / statistics) ** 6)
 
     def sigmoid(logits: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -logits))
@@ -264,7 +265,8 @@ def _fit(bags: pa.Table, statistics: np.ndarray) -> tuple[np.ndarray, float]:
         return np.zeros(len(prior)), _LOWEST_LOGIT
     lowest = np.append(np.zeros(len(prior)), [_LOWEST_LOGIT, _LOWEST_LOGIT])
     highest = np.append(np.full(len(prior), np.inf), [_HIGHEST_BIAS, 0])
-    parameters = np.append(prior, [_HIGHEST_BIAS, -4.0])
+    # All cues start out nearly decisive: from zero, the likelihood has next to no slope.
+    parameters = np.append(prior.clip(min=-2 - _HIGHEST_BIAS), [_HIGHEST_BIAS, -4.0])
     steps, previous = np.full(len(parameters), 0.1), np.zeros(len(parameters))
     for _ in range(_STEPS):
         signs = np.sign(gradient(parameters))
