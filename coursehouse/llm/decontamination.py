@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +124,9 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, window_words: int):
         self.item_ids = items["item_id"].to_pylist()
-        self._words = words = _normalised(items["text"])
+        words = _normalised(items["text"])
+        # Hashing caches a view of the texts that would be broadcast at eight times their size.
+        self._words = replace(words, texts=replace(words.texts))
         windows = words.shingles(window_words)
         hashes = RollingHash(words).of(windows.starts, windows.ends)
         sizes, owners = windows.ends - windows.starts, owners_of(np.diff(windows.offsets))
