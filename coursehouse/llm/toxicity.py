@@ -25,6 +25,7 @@ from coursehouse.workspace import materialized, materialized_with
 THRESHOLD = 0.3
 MAX_EXAMPLES = 30_000
 MAX_CUES = 5_000
+MAX_OCCURRENCES = 1_000_000
 ADDED = (
     "toxicity double, "
     "offending_sentences array<struct<position: bigint, sentence: string, toxicity: double>>"
@@ -36,7 +37,7 @@ _SIGNIFICANT = 10.83
 # The prior trusts a cue whose G statistic is this many times the root of the toxic examples.
 _TRUSTED = 3.0
 _TRUSTED_WEIGHT = 17.0
-_PULL = 0.05
+_PULL_UP, _PULL_DOWN = 0.05, 0.1
 _STEPS = 300
 _LOWEST_LOGIT = -25.0
 # A million sentences without a cue stay below the threshold together.
@@ -54,15 +55,20 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_cues: int = MAX_CUES,
+    max_occurrences: int = MAX_OCCURRENCES,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, are used. Spark
-    picks the ``max_cues`` cues most tied to the label; only their occurrences are collected.
+    picks the ``max_cues`` cues most tied to the label. The weights are fitted in the session, on as
+    many of those documents as hold ``max_occurrences`` occurrences of cues.
 
     Null ids, labels and texts teach nothing. Copies of a text count once, and among conflicting
-    labels 1 wins. Without toxic examples the model scores every text close to 0.
+    labels 1 wins. Without examples of both classes, the model scores every text close to 0.
     """
     examples, figures = materialized_with(
         _examples(docs, labels, max_examples), "examples", n="count(*)", toxic="count_if(toxic)"
@@ -70,8 +76,9 @@ def train_toxicity(
     toxic, clean = figures["toxic"], figures["n"] - figures["toxic"]
     cues, statistics = _telling_cues(examples, toxic, clean, max_cues)
     schema = "rank bigint, toxic boolean, size bigint, sentences array<int>, cues array<int>"
-    bags = map_batches(examples, lambda batch: [_bags(batch, cues)], schema).toArrow()
-    return ToxicityModel(cues, *_fit(bags.sort_by("rank"), statistics))
+    bags = map_batches(examples, lambda batch: [_bags(batch, cues)], schema)
+    sample = _first_bags(materialized(bags, "bags"), max_occurrences)
+    return ToxicityModel(cues, *_fit(sample, statistics))
 
 
 def score_toxicity(
@@ -182,7 +189,7 @@ def _feature_tallies(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
 def _telling_cues(
     examples: DataFrame, toxic: int, clean: int, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic documents hold significantly more often, and their G statistics."""
+    """Significant features that toxic documents hold twice as often, and their G statistics."""
     if not toxic or not clean:
         return np.zeros(0, np.uint64), np.zeros(0)
     tallies = map_batches(examples, _feature_tallies, "cue bigint, n bigint, toxic bigint")
@@ -199,7 +206,7 @@ def _telling_cues(
     )
     best = (
         summarize(tallies, "cue", n="sum(n)", toxic="sum(toxic)")
-        .where(f"toxic > n * {rate}")
+        .where(f"toxic / {toxic} >= 2 * (n - toxic) / {clean}")
         .selectExpr("cue", f"{statistic} AS statistic")
         .where(f"statistic >= {_SIGNIFICANT}")
         .orderBy(F.desc("statistic"), "cue")
@@ -228,6 +235,14 @@ def _bags(batch: pa.RecordBatch, cues: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _first_bags(bags: DataFrame, max_occurrences: int) -> pa.Table:
+    """The bags in order of rank, as far as they fit. The window spans ``max_examples`` rows."""
+    sizes = bags.selectExpr("rank", "size(cues) AS n").where(f"n <= {max_occurrences}")
+    totals = sizes.selectExpr("rank", "sum(n) OVER (ORDER BY rank) AS total")
+    fitting = totals.where(f"total <= {max_occurrences}")
+    return bags.join(F.broadcast(fitting), "rank", "semi").toArrow().sort_by("rank")
+
+
 def _fit(bags: pa.Table, statistics: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and bias of greatest noisy-or likelihood, by resilient propagation.
 
@@ -257,7 +272,8 @@ def _fit(bags: pa.Table, statistics: np.ndarray) -> tuple[np.ndarray, float]:
         hazards = hazards + plain * np.logaddexp(0, bias) + np.logaddexp(0, leak)
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[documents] * sigmoid(logits)
-        by_weight = np.bincount(cues, by_logit[sentences], len(prior)) + _PULL * (weights - prior)
+        pulls = np.where(weights < prior, _PULL_UP, _PULL_DOWN) * (weights - prior)
+        by_weight = np.bincount(cues, by_logit[sentences], len(prior)) + pulls
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
         return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from coursehouse.llm import toxicity
 from coursehouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.helpers import frame
 from tests.llm.corpus import documents, prose
@@ -72,7 +73,13 @@ def test_training_does_not_depend_on_partitioning(training, model):
     assert np.array_equal(again.weights, model.weights) and again.bias == model.bias
 
 
-@pytest.mark.parametrize(("marks", "kept"), [([], 1), ([(1, 0)], 1), ([(1, 1)], 0)])
-def test_one_class_or_none_gives_a_constant_verdict(spark, marks, kept):
+def test_the_fit_sees_no_more_occurrences_than_allowed(training, monkeypatch):
+    monkeypatch.setattr(toxicity, "_fit", lambda bags, _: (bags["cues"].to_pylist(), 0))
+    seen = train_toxicity(*training, max_occurrences=50).weights
+    assert 40 < sum(map(len, seen)) <= 50
+
+
+@pytest.mark.parametrize("marks", [[], [(1, 0)], [(1, 1)]])
+def test_one_class_or_none_gives_no_ground_to_reject(spark, marks):
     docs = documents(spark, [(1, "ka lo.")])
-    assert drop_toxic(docs, train_toxicity(docs, labels(spark, marks))).count() == kept
+    assert drop_toxic(docs, train_toxicity(docs, labels(spark, marks))).count() == 1
