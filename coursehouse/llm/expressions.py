@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_uppercase
 
 BLANK = r"\x20\x09-\x0D"
-# After A-Z is lowered: digits, a-z and everything beyond ASCII.
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII.
+ALPHANUMERIC_WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
 
 
 def ascii_lower(text: str) -> str:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    """``text`` with A-Z in lower case and every other character as it is.
+
+    ``replace`` scans bytes, so 26 of them are several times faster than one ``translate``.
+    """
+    for letter in ascii_uppercase:
+        text = f"replace({text}, '{letter}', '{letter.lower()}')"
+    return text
 
 
 def alphanumeric_words(text: str) -> str:
@@ -20,6 +25,10 @@ def alphanumeric_words(text: str) -> str:
     return f"regexp_extract_all({lowered}, r'{ALPHANUMERIC_WORD}', 0)"
 
 
+def count_alphanumeric_words(text: str) -> str:
+    return f"bigint(regexp_count(coalesce({text}, ''), r'{ALPHANUMERIC_WORD}'))"
+
+
 def let(body: str, **values: str) -> str:
     """``body`` with names for values, each of which may use those before it.
 

@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursehouse.llm.columns import Workbench
-from coursehouse.llm.expressions import ALPHANUMERIC_WORD, alphanumeric_words
+from coursehouse.llm.expressions import (
+    ALPHANUMERIC_WORD,
+    alphanumeric_words,
+    count_alphanumeric_words,
+)
 from coursehouse.operators.frames import computed_once, small_frame, summarize
 from coursehouse.operators.joins import lookup
 
@@ -110,13 +114,13 @@ def find_licenses(
         raise ValueError("gram_words must be at least 1.")
     bench = Workbench(docs, doc_id="bigint", text="string")
     rows = bench.rows.withColumn("text_hash", F.xxhash64("text"))
-    lengths = {len(re.findall(ALPHANUMERIC_WORD, text.lower())) for _, text in templates}
+    lengths = {len(re.findall(ALPHANUMERIC_WORD, text)) for _, text in templates}
     sizes = sorted({min(length, gram_words) for length in lengths if length} or {gram_words})
     hits = _grams(rows, _ROW, sizes).join(_index(rows, templates, gram_words, sizes), "hash")
     spans = _verified(_merged(_diagonals(hits), max_drift), gram_words, min_coverage)
     span = "struct(start, end, template, label, coverage)"
     found = summarize(spans, *_ROW, licenses=f"sort_array(collect_list({span}))")
-    counted = rows.withColumn("n_words", F.expr(f"bigint(size({alphanumeric_words('text')}))"))
+    counted = rows.withColumn("n_words", F.expr(count_alphanumeric_words("text")))
     marked = lookup(counted, found, _ROW, "left")
     marked = marked.withColumn("licenses", F.expr("coalesce(licenses, array())"))
     return bench.finish(marked, ["n_words", "licenses"])
