@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursehouse.llm import stages
 from coursehouse.llm.queries import read_table
-from coursehouse.workspace import materialized
+from coursehouse.session import session_builder
+from coursehouse.workspace import materialized, temporary_workspace
 
 STAGES = [
     ("toxicity", stages.without_toxic),
@@ -27,3 +31,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the pieces to a new folder, and remove the run's scratch data."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(argv)
+    spark = session_builder().appName("corpus pipeline").getOrCreate()
+    with temporary_workspace(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
