@@ -82,8 +82,8 @@ def test_the_pipeline_packs_clean_text_and_nothing_planted(spark, tmp_path):
     for name, table in {"documents": with_planted, "labels": labels, "benchmark": items}.items():
         pq.write_table(table, tmp_path / f"{name}.parquet")
 
-    ids = {}
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id >= 1000000")
+    corpus_pipeline.main([str(tmp_path), output := str(tmp_path / "packed")])
+    pieces, ids = spark.read.parquet(output).where("doc_id >= 1000000"), {}
     for piece in pieces.orderBy("doc_id", "start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.token_ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
