@@ -112,8 +112,10 @@ def build_parser() -> ArgumentParser:
     chosen.add_argument("--tables", nargs="+", default=list(gold.REFRESHED_TABLES))
     chosen.add_argument("--pack", dest="tables", action="store_const", const=export.REPORT_PACK)
     command("pack", _pack, output=output)
-    publish = command("publish", _publish)
-    publish.add_argument("--database", required=True, metavar="FILE", help="JDBC settings as JSON")
+    publish, relational = command("publish", _publish), command("database", _database)
+    for job in (publish, relational):
+        job.add_argument("--database", required=True, metavar="FILE", help="JDBC settings as JSON")
+    relational.add_argument("layer", choices=[SILVER, GOLD])
     publish.add_argument("--tables", nargs="+", default=list(gold.REFRESHED_TABLES))
     command("history", _history, history=history)
     command("deliver", _deliver, deliveries=deliveries, output=output)
@@ -189,6 +191,14 @@ def _publish(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     return database.publish(lake, target, options.tables)
 
 
+def _database(lake: Lakehouse, options: Namespace) -> list[Outcome]:
+    """Load bronze into a relational database's silver tables, or rebuild its gold from those."""
+    target = Database(lake.spark, DatabaseSettings.from_file(options.database))
+    if options.layer == SILVER:
+        return database.load_from_bronze(lake, target)
+    return database.refresh(target)
+
+
 def _history(lake: Lakehouse, options: Namespace) -> list[Outcome]:
     """Fill silver from the archive of past deliveries."""
     return runs.load_history(lake, options.history)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -179,15 +180,26 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def records_read(spark: SparkSession, job: Callable[[], object]) -> int:
-    """Run ``job``, and count the records that its tasks read from files."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    job()
+def records_read(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    """Run ``job``, and count the records that its tasks read by an event log in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        *("events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    context.addSparkListener(log)
+    try:
+        job()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open(encoding="utf-8") as lines:
+        tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
 @contextmanager

@@ -58,6 +58,9 @@ def test_from_extracts_over_a_delivery_to_every_output(run, lake, tmp_path, caps
     database = tmp_path / "database.json"
     database.write_text(json.dumps({"url": url, "text_type": "VARCHAR(99)", "decimal_digits": 31}))
     assert run("publish", "--database", database) == 0
+    for layer in ("silver", "gold"):
+        assert run("database", layer, "--database", database) == 0
+    assert "database payments loaded 1 rows written" in " ".join(capsys.readouterr().out.split())
     assert run("compact", "silver") == 0
     assert run("sql", "SELECT course_title, total_revenue FROM gold.payments_per_course") == 0
     assert "|Knots       |20.00 " in capsys.readouterr().out

@@ -138,9 +138,10 @@ def test_two_accounts_in_every_course_suggest_no_bundles(spark):
 
 
 @pytest.mark.parametrize("load", [bronze.load_delivery, silver_loads.load_delivery])
-def test_a_delivery_of_six_entities_is_read_four_times_at_most(spark, lake, load):
+def test_a_delivery_of_six_entities_is_read_four_times_at_most(spark, lake, tmp_path, load):
     lines = read_line_table(spark, sample_folder("sf0.01"))
-    assert records_read(spark, lambda: load(lake, Delivery(lines))) <= 4 * lines.count()
+    read = records_read(spark, lambda: load(lake, Delivery(lines)), tmp_path)
+    assert 1 <= read / lines.count() <= 4
 
 
 def test_parsing_stays_short_enough_to_be_compiled(spark, awkward_folder, tmp_path, explained):

@@ -130,11 +130,11 @@ def test_the_file_that_arrived_first_wins_however_files_are_batched(lake, tmp_pa
     assert stored(lake, "silver.students", "name") == [("First",)]
 
 
-def test_no_entity_of_a_batch_scans_the_rows_of_another(spark, lake, landing):
+def test_no_entity_of_a_batch_scans_the_rows_of_another(spark, lake, landing, tmp_path):
     landing.deliver(ACTIVITY, *zip(range(5_000)))
     landing.deliver(STUDENTS, (1,))
 
     def catch_up():
         jobs.stream_rows(lake, landing.path, [STUDENTS, PAYMENTS, ACTIVITY]).awaitTermination()
 
-    assert records_read(spark, catch_up) <= 3 * 5_001
+    assert 1 <= records_read(spark, catch_up, tmp_path) / 5_001 <= 3
