@@ -1,9 +1,12 @@
 """Grouping near copies by an exact Jaccard join, as a blocked sparse matrix product.
 
-The incidence matrix has a row per distinct shingle set and a column per shingle. Its product
-with its transpose holds all overlaps. Rows are grouped into blocks of bounded size, and a task
-multiplies one block with one bounded slice of other rows: a tile. Three bounds that follow from
-a set's size ``n`` and the threshold ``t`` keep nearly all tiles empty without losing a link:
+The incidence matrix has a column per shingle that several documents hold. Documents that agree in
+those shingles and in their size share one row, so copies and filled-in templates cost one row
+however many they are. The matrix's product with its transpose holds all overlaps.
+
+Rows are grouped into blocks of bounded size, and a task multiplies one block with one bounded
+slice of other rows: a tile. Three bounds that follow from a set's size ``n`` and the threshold
+``t`` keep nearly all tiles empty without losing a link:
 
 * A partner has between ``t * n`` and ``n / t`` shingles.
 * It shares at least ``t * n`` of them, so the rarest ``n - ceil(t * n) + 1`` shingles of both
@@ -30,7 +33,7 @@ from coursehouse.llm.shards import DEFAULT_SHARDING, Sharding, Shards
 from coursehouse.llm.sieve import Counts, Sieve
 from coursehouse.llm.texts import NON_BLANK, RollingHash, Texts
 from coursehouse.operators.components import component_roots
-from coursehouse.operators.frames import summarize
+from coursehouse.operators.frames import stack, summarize
 from coursehouse.operators.joins import having_keys, lookup
 from coursehouse.workspace import materialized, materialized_with
 
@@ -72,18 +75,17 @@ def near_copy_groups(
     rows = Workbench(docs, doc_id="bigint", text="string").rows
     shards = Shards(rows.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash"), sharding)
     profiles = materialized(_profiles(shards, shingle_words, ratio), "shingles")
-    sets, figures = materialized_with(_distinct_sets(profiles), "sets", entries="sum(entries)")
+    sets, figures = materialized_with(_sets(profiles, ratio), "sets", entries="sum(entries)")
     matrix = sets.where("entries IS NOT NULL")
     blocks = _blocks(matrix, (figures["entries"] or 0) // block_entries + 1, block_entries)
     linked = materialized(_multiply(matrix, _tiles(blocks, ratio, block_entries), ratio), "forest")
-    grouped = lookup(profiles.where("digest IS NOT NULL"), _components(sets, linked), "digest")
-    own = ["doc_id", "text_hash", "n_shingles"]
-    return grouped.selectExpr(
-        *own, "head.doc_id AS component_id", "n_links", f"head <=> {_FIRST_ROW} AS is_first"
-    ).unionByName(
-        profiles.where("digest IS NULL").selectExpr(
-            *own, "doc_id AS component_id", "0L AS n_links", "true AS is_first"
-        )
+    components = _components(sets, linked)
+    grouped = lookup(profiles.where("digest IS NOT NULL"), components, "digest", "left")
+    return stack([grouped, profiles.where("digest IS NULL")], fill_gaps=True).selectExpr(
+        *("doc_id", "text_hash", "n_shingles"),
+        "IF(head IS NULL, doc_id, head.doc_id) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
+        f"head IS NULL OR head <=> {_FIRST_ROW} AS is_first",
     )
 
 
@@ -115,7 +117,7 @@ def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 
 def _profiles(shards: Shards, shingle_words: int, ratio: Fraction) -> DataFrame:
-    """One row per document. Only one that may have a partner has a ``digest`` of its set."""
+    """A row per document. Only one that may have a partner has the ``digest`` of a matrix row."""
     sieve, added = Sieve(shards), arrow_schema(_PROFILE)
 
     def profile(_: int, rows: pa.Table, counts: pa.Table) -> pa.Table:
@@ -129,19 +131,20 @@ def _profiles(shards: Shards, shingle_words: int, ratio: Fraction) -> DataFrame:
 def _describe_sets(
     hashes: np.ndarray, offsets: np.ndarray, counts: Counts, ratio: Fraction
 ) -> dict:
-    """The ``_PROFILE`` columns. A set's shared shingles are listed with its first copy only."""
+    """The ``_PROFILE`` columns. Shared shingles are listed with a digest's first document only."""
     found, sizes = counts(hashes), np.diff(offsets)
     needed = -(-sizes * ratio.numerator // ratio.denominator)
     shared = np.diff(offsets_of(found > 1)[offsets])
     names = ("digest", "family", "prefix_count", "prefix", "rest")
     values, seen = {name: [None] * len(sizes) for name in names}, set()
     for row in np.flatnonzero((shared >= needed) & (sizes > 0)):
-        own = slice(offsets[row], offsets[row + 1])
-        digest = values["digest"][row] = hashlib.blake2b(hashes[own], digest_size=16).digest()
+        own = offsets[row] + np.flatnonzero(found[offsets[row] : offsets[row + 1]] > 1)
+        identity = sizes[row].tobytes() + hashes[own].tobytes()
+        digest = values["digest"][row] = hashlib.blake2b(identity, digest_size=16).digest()
         if digest not in seen:
             seen.add(digest)
-            order = np.argsort(found[own], kind="stable")[-shared[row] :]
-            shingles, frequencies = hashes[own][order].view(np.int64), found[own][order]
+            rarest_first = own[np.argsort(found[own], kind="stable")]
+            shingles, frequencies = hashes[rarest_first].view(np.int64), found[rarest_first]
             cut = shared[row] - needed[row] + 1
             values["prefix"][row], values["rest"][row] = shingles[:cut], shingles[cut:]
             values["prefix_count"][row] = int(frequencies[cut - 1])
@@ -151,8 +154,12 @@ def _describe_sets(
     return {"n_shingles": sizes, **values}
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One row per set. It has ``entries`` if more documents than its copies meet its prefix."""
+def _sets(profiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """One row per digest. It has ``entries`` if more documents than its ``copies`` meet its prefix.
+
+    Its documents differ only in shingles that nobody else has, so they have the same partners.
+    It ``is_close`` if those shingles are so few that they are also linked with each other.
+    """
     listed = ("n_shingles", "family", "prefix_count", "prefix", "rest")
     sets = summarize(
         profiles.where("digest IS NOT NULL"),
@@ -161,11 +168,13 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
         head=f"min({_FIRST_ROW})",
         **{name: f"any_value({name}, true)" for name in listed},
     )
-    entries = f"size(prefix) + size(rest) + {_ENTRIES_PER_ROW}"
-    in_matrix = {"prefix": "prefix", "rest": "rest", "entries": entries}
+    shared = "bigint(size(prefix) + size(rest))"
+    in_either = f"(2 * n_shingles - {shared})"
+    in_matrix = {"prefix": "prefix", "rest": "rest", "entries": f"{shared} + {_ENTRIES_PER_ROW}"}
     return sets.selectExpr(
         "monotonically_increasing_id() AS set_id",
         *("digest", "copies", "head", "n_shingles", "family"),
+        f"{shared} * {ratio.denominator} >= {in_either} * {ratio.numerator} AS is_close",
         *(f"IF(prefix_count > copies, {sql}, NULL) AS {name}" for name, sql in in_matrix.items()),
     )
 
@@ -254,16 +263,17 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _components(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each set's ``digest``: its component's first row as ``head``, and ``n_links``."""
+    """For each ``digest`` with links: its component's first row as ``head``, and ``n_links``."""
     forest = linked.where("root < set_id").selectExpr("root AS low", "set_id AS high").distinct()
     roots = component_roots(forest).withColumnRenamed("node", "set_id")
     members = (
-        sets.select("set_id", "digest", "copies", "head")
+        sets.join(summarize(linked, "set_id", links="sum(links)"), "set_id", "left")
         .join(roots, "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
+        .selectExpr(
+            *("digest", "head", "coalesce(root, set_id) AS root"),
+            "IF(is_close, copies - 1, 0) + coalesce(links, 0) AS n_links",
+        )
+        .where("n_links > 0")
     )
     heads = summarize(members, "root", head="min(head)")
-    counted = members.join(summarize(linked, "set_id", links="sum(links)"), "set_id", "left")
-    return lookup(counted.drop("head"), heads, "root").selectExpr(
-        "digest", "head", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
+    return lookup(members.drop("head"), heads, "root").drop("root")

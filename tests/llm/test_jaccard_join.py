@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from coursehouse.llm import jaccard_join
 from coursehouse.llm.arrays import offsets_of
 from coursehouse.llm.incidence import overlaps
 from coursehouse.llm.jaccard_join import BLOCK_ENTRIES, drop_near_copies, near_copy_groups
@@ -34,6 +35,11 @@ def test_sparse_and_crowded_columns_add_up_to_the_dense_product():
     assert len(strips) > 1 and (np.vstack([counts for _, counts in strips]) == expected).all()
 
 
+def filled_in(form, number, words):
+    """The form, followed by words that no other document has."""
+    return " ".join([form, *(f"field{number}x{word}" for word in range(words))])
+
+
 def brute_force(rows, size, threshold):
     def shingles(words):
         return {tuple(words[at : at + size]) for at in range(max(1, len(words) - size + 1))} - {()}
@@ -65,7 +71,10 @@ def test_groups_and_links_equal_brute_force(spark, size, threshold, sharding, bl
     while len(chain) < 25:
         chain.append(edited(chance, chain[-1], 1))
     family = [edited(chance, template, chance.randint(1, 4)) for _ in range(70)]
-    rows = [*repetitive_rows(seed=size), *enumerate([*family, *reversed(chain)], 3_000)]
+    forms = [prose(chance, 100) for _ in range(6)]
+    filled = [filled_in(forms[n % 6], n, (1, 8, 18)[n % 3]) for n in range(18)]
+    texts = [*family, *reversed(chain), *filled, *forms[:3]]
+    rows = [*repetitive_rows(seed=size), *enumerate(texts, 3_000)]
     result = near_copy_groups(documents(spark, rows), size, threshold, sharding, block_entries)
     found = result.select("doc_id", "n_shingles", "component_id", "n_links")
     assert tally(found) == tally(brute_force(rows, size, threshold))
@@ -79,6 +88,18 @@ def test_a_similarity_right_at_the_threshold_links_even_long_texts(spark):
     assert dict(result.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3}
 
 
+def test_a_much_used_template_makes_few_rows_of_the_matrix(spark, monkeypatch):
+    def counted(matrix, *sizes):
+        heights.append(matrix.count())
+        return blocks(matrix, *sizes)
+
+    heights, blocks, form = [], jaccard_join._blocks, prose(random.Random(0), 60)
+    monkeypatch.setattr(jaccard_join, "_blocks", counted)
+    docs = documents(spark, [(n, filled_in(form, n, 1)) for n in range(20_000)])
+    found = near_copy_groups(docs).select("component_id", "n_links")
+    assert tally(found) == {(0, 19_999): 20_000} and heights[0] < 200
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other, third = (prose(random.Random(seed), 100) for seed in range(3))
     rows = [(5, one), (3, f"{one} more"), (None, one), (8, other), (8, other), (9, other)]
