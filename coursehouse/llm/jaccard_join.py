@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from coursehouse.llm.arrays import changes, offsets_of, owners_of
 from coursehouse.llm.columns import Workbench, arrow_schema, extended
 from coursehouse.llm.incidence import overlaps
-from coursehouse.llm.shards import DEFAULT_SHARDING, Sharding, Shards
+from coursehouse.llm.shards import DEFAULT_SHARDING, Sharding, Shards, shuffles_freed
 from coursehouse.llm.sieve import Counts, Sieve
 from coursehouse.llm.texts import NON_BLANK, RollingHash, Texts
 from coursehouse.operators.components import component_roots
@@ -74,12 +74,13 @@ def near_copy_groups(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     rows = Workbench(docs, doc_id="bigint", text="string").rows
     shards = Shards(rows.selectExpr("doc_id", "text", "xxhash64(text) AS text_hash"), sharding)
-    profiles = materialized(_profiles(shards, shingle_words, ratio), "shingles")
-    sets, figures = materialized_with(_sets(profiles, ratio), "sets", entries="sum(entries)")
-    matrix = sets.where("entries IS NOT NULL")
-    blocks = _blocks(matrix, (figures["entries"] or 0) // block_entries + 1, block_entries)
-    linked = materialized(_multiply(matrix, _tiles(blocks, ratio, block_entries), ratio), "forest")
-    components = _components(sets, linked)
+    with shuffles_freed(docs.sparkSession):
+        profiles = materialized(_profiles(shards, shingle_words, ratio), "shingles")
+        sets, figures = materialized_with(_sets(profiles, ratio), "sets", entries="sum(entries)")
+        matrix = sets.where("entries IS NOT NULL")
+        blocks = _blocks(matrix, (figures["entries"] or 0) // block_entries + 1, block_entries)
+        linked = _multiply(matrix, _tiles(blocks, ratio, block_entries), ratio)
+        components = _components(sets, materialized(linked, "forest"))
     grouped = lookup(profiles.where("digest IS NOT NULL"), components, "digest", "left")
     return stack([grouped, profiles.where("digest IS NULL")], fill_gaps=True).selectExpr(
         *("doc_id", "text_hash", "n_shingles"),
