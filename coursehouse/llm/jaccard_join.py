@@ -119,7 +119,8 @@ def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 def _profiles(shards: Shards, shingle_words: int, ratio: Fraction) -> DataFrame:
     """A row per document. Only one that may have a partner has the ``digest`` of a matrix row."""
-    sieve, added = Sieve(shards), arrow_schema(_PROFILE)
+    # A private shingle that passes for shared would give its document a row of its own.
+    sieve, added = Sieve(shards, spare_bits=10), arrow_schema(_PROFILE)
 
     def profile(_: int, rows: pa.Table, counts: pa.Table) -> pa.Table:
         values = _describe_sets(*_shingle_sets(rows, shingle_words), sieve.read(counts), ratio)

@@ -3,7 +3,7 @@
 This is the distributed single-shot filter of Sanders, Schlag and Müller (2013). Hashes are
 cut to a few more bits than the size of the corpus needs, which makes them cheap to shuffle.
 Hashes that agree in those bits are counted together. A count is thus never too low, and it
-is the same in every shard; about one in a hundred is too high.
+is the same in every shard.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from coursehouse.llm.shards import PARCELS, Shards, per_address
 
 Counts = Callable[[np.ndarray], np.ndarray]
 
-_SPARE_BITS = 4
 _HASHES_AT_ONCE = 1 << 20
 _HIGHEST_COUNT = (1 << 32) - 1
 
 
 class Sieve:
-    """The counting of hashes for one sharded corpus."""
+    """The counting of hashes for one sharded corpus.
 
-    def __init__(self, shards: Shards):
-        bits = shards.text_bytes.bit_length() + _SPARE_BITS
+    By default about one count in a hundred is too high. Each further spare bit halves that.
+    """
+
+    def __init__(self, shards: Shards, spare_bits: int = 4):
+        bits = min(shards.text_bytes.bit_length() + spare_bits, 63)
         self._dropped_bits = np.uint64(64 - bits)
         self._keys_per_target = np.uint64((1 << bits) // shards.count + 1)
         self._route = shards.route(sender="u4", key="u8", count="u4")

@@ -97,7 +97,7 @@ def test_a_much_used_template_makes_few_rows_of_the_matrix(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_blocks", counted)
     docs = documents(spark, [(n, filled_in(form, n, 1)) for n in range(20_000)])
     found = near_copy_groups(docs).select("component_id", "n_links")
-    assert tally(found) == {(0, 19_999): 20_000} and heights[0] < 200
+    assert tally(found) == {(0, 19_999): 20_000} and heights[0] < 10
 
 
 def test_one_row_of_each_group_stays(spark):
