@@ -106,7 +106,7 @@ def map_batches(
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, column, size):
             yield from convert(batch)
-        release_memory()
+            release_memory()
 
     return rows.mapInArrow(task, schema)
 

@@ -19,8 +19,7 @@ from coursehouse.llm.texts import Texts, byte_class
 
 ADDED = "token_ids binary, n_tokens bigint"
 
-_BATCH_BYTES = 4 << 20
-_REMEMBERED_PIECES = 1_500_000
+_REMEMBERED_PIECES = 600_000
 _PIECES_PER_CALL = 1_000
 _VISIBLE = byte_class(rb"[\x21-\x7E]")
 _ACCENT_LEAD = byte_class(rb"[\xC3-\xDF]")
@@ -52,7 +51,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         packed = Texts(ended.view(np.uint8), offsets_of(counts) * ended.itemsize).to_arrow()
         return [extended(batch, added, {"token_ids": packed, "n_tokens": counts})]
 
-    encoded = map_batches(bench.rows, encode, bench.schema_with(ADDED), size=_BATCH_BYTES)
+    encoded = map_batches(bench.rows, encode, bench.schema_with(ADDED))
     return bench.finish(encoded, added.names)
 
 
@@ -72,12 +71,15 @@ class Encoder:
         self.highest_id = max(vocabulary.values())
         self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
-
-    def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _forget_later_half(self) -> None:
+        """Frequent pieces are met early, so those stay."""
+        kept = len(self._pieces) // 2
+        self._pieces, self._offsets = self._pieces[:kept], self._offsets[: kept + 1]
+        self._ids = self._ids[: self._offsets[-1]]
+
     def _can_cut(self) -> bool:
         model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -115,7 +117,7 @@ class Encoder:
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Encode the pieces that are new, and give the place of each among those remembered."""
         if len(self._pieces) > _REMEMBERED_PIECES:
-            self._forget()
+            self._forget_later_half()
         matches = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from coursehouse.llm import tokens
 from coursehouse.llm.arrays import ranges
 from coursehouse.llm.packing import PARTS, Schedule, assemble_sequences, pack_mixture
 from coursehouse.llm.tokens import Encoder, tokenizer_file
@@ -31,7 +32,8 @@ def ids_of(data):
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
-def test_remembered_pieces_give_the_ids_of_whole_texts(name):
+def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_PIECES", 3_000)
     chance, path = random.Random(0), tokenizer_file(name)
     parts = [*"ab  \n\n\t\r.,'!1é語🙂\0\x1c\x85\xa0\u2003\u2028\u3000", "'s", "'ll", "<|endoftext|>"]
     encoder, plain = Encoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
