@@ -13,7 +13,8 @@ slice of other rows: a tile. Three bounds that follow from a set's size ``n`` an
   sets, their prefixes, meet. A row visits only the blocks whose prefixes meet its own.
 * A row whose prefix no other row has needs no place in the matrix.
 
-A tile returns link counts and a spanning forest, never its pairs.
+No bound parts the rows of a large family of near copies, so its core is linked without any tiles
+(see ``cores``). A tile returns link counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from coursehouse.llm.arrays import changes, offsets_of, owners_of
 from coursehouse.llm.columns import Workbench, arrow_schema, extended
+from coursehouse.llm.cores import core_links, find_cores
 from coursehouse.llm.incidence import overlaps
 from coursehouse.llm.shards import DEFAULT_SHARDING, Sharding, Shards, shuffles_freed
 from coursehouse.llm.sieve import Counts, Sieve
@@ -56,6 +58,7 @@ def near_copy_groups(
     threshold: float = THRESHOLD,
     sharding: Sharding = DEFAULT_SHARDING,
     block_entries: int = BLOCK_ENTRIES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -63,6 +66,7 @@ def near_copy_groups(
     than a shingle is one shingle. Returns for each row ``doc_id``, ``text_hash`` (``xxhash64``),
     ``n_shingles``, ``component_id`` (the smallest id that links reach, its own included),
     ``n_links`` (the other rows it is linked with) and ``is_first`` (it stands for its component).
+    Without ``count_links`` there is no ``n_links``, and the same groups take fewer comparisons.
 
     A null or wordless text is linked with nothing; a text of any length is compared whole.
     Each row is judged by its own text, so repeated rows are linked like other copies. Among
@@ -78,16 +82,19 @@ def near_copy_groups(
         profiles = materialized(_profiles(shards, shingle_words, ratio), "shingles")
         sets, figures = materialized_with(_sets(profiles, ratio), "sets", entries="sum(entries)")
         matrix = sets.where("entries IS NOT NULL")
-        blocks = _blocks(matrix, (figures["entries"] or 0) // block_entries + 1, block_entries)
-        linked = _multiply(matrix, _tiles(blocks, ratio, block_entries), ratio)
+        cores = find_cores(matrix, ratio, block_entries, all_linked=count_links)
+        count = (figures["entries"] or 0) // block_entries + 1
+        tiles = _tiles(_blocks(matrix, cores, count, block_entries), ratio, block_entries)
+        linked = _multiply(matrix, tiles, ratio).unionByName(core_links(cores))
         components = _components(sets, materialized(linked, "forest"))
     grouped = lookup(profiles.where("digest IS NOT NULL"), components, "digest", "left")
-    return stack([grouped, profiles.where("digest IS NULL")], fill_gaps=True).selectExpr(
+    groups = stack([grouped, profiles.where("digest IS NULL")], fill_gaps=True).selectExpr(
         *("doc_id", "text_hash", "n_shingles"),
         "IF(head IS NULL, doc_id, head.doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
         f"head IS NULL OR head <=> {_FIRST_ROW} AS is_first",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(
@@ -98,7 +105,7 @@ def drop_near_copies(
     Of rows that agree in both id and text, one stays, even if that text has no words.
     """
     bench, key = Workbench(docs, doc_id="bigint", text="string"), ["doc_id", "text_hash"]
-    firsts = near_copy_groups(docs, shingle_words, threshold).where("is_first")
+    firsts = near_copy_groups(docs, shingle_words, threshold, count_links=False).where("is_first")
     others = F.struct(*(name for name in bench.rows.columns if name != "text"))
     keyed = bench.rows.withColumns({"text_hash": F.xxhash64("text"), "tie": others.cast("string")})
     copy = F.expr("row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY tie)")
@@ -185,41 +192,56 @@ def _parts(rows: DataFrame, key: str, block_entries: int) -> DataFrame:
     return summarize(rows, key, parts=f"ceil(sum(entries) / {block_entries})")
 
 
-def _blocks(matrix: DataFrame, count: int, block_entries: int) -> DataFrame:
-    """Give each row a block. A family shares one, unless it is too large for that."""
-    rows = matrix.select("set_id", "family", "n_shingles", "entries", "prefix")
-    block = f"pmod(xxhash64(family, pmod(xxhash64(set_id), parts)), {count})"
+def _blocks(matrix: DataFrame, cores: DataFrame, count: int, block_entries: int) -> DataFrame:
+    """Give each row a block. A family shares one, unless it is too large for that.
+
+    A core has blocks to itself, which have negative numbers.
+    """
+    rows = matrix.join(cores.drop("copies"), "set_id", "left").selectExpr(
+        *("set_id", "core", "n_shingles", "entries", "prefix"),
+        "IF(core IS NULL, family, xxhash64(core)) AS family",
+    )
+    drawn = "xxhash64(family, pmod(xxhash64(set_id), parts))"
+    block = f"IF(core IS NULL, pmod({drawn}, {count}), ~shiftrightunsigned({drawn}, 1))"
     placed = lookup(rows, _parts(rows, "family", block_entries), "family")
     return materialized(placed.withColumn("block", F.expr(block)), "blocks")
 
 
-def _tiles(blocks: DataFrame, ratio: Fraction, block_entries: int) -> DataFrame:
-    """The rows of each tile ``(host, part)``. Part -1 multiplies the host block with itself."""
+def _visits(blocks: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each row with each ``host`` that may hold a partner: a later block, or a later core's."""
     prefixes = blocks.withColumn("shingle", F.explode("prefix")).drop("prefix", "parts")
     hosts = summarize(
-        prefixes.withColumnRenamed("block", "host"),
-        *("shingle", "host"),
+        prefixes.withColumnsRenamed({"block": "host", "core": "host_core"}),
+        *("shingle", "host_core", "host"),
         smallest="min(n_shingles)",
         largest="max(n_shingles)",
     )
-    visits = materialized(
-        lookup(prefixes, hosts, "shingle")
-        .where("host > block")
+    to_plain = lookup(prefixes, hosts.where("host >= 0"), "shingle").where("host > block")
+    # A row picks the other cores first, so that it never meets the many blocks of its own.
+    in_cores = prefixes.where("block < 0")
+    rivals = in_cores.selectExpr("shingle", "core AS host_core").distinct()
+    leaving = lookup(in_cores, rivals, "shingle").where("host_core > core")
+    to_cores = lookup(leaving, hosts.where("host < 0"), ["shingle", "host_core"])
+    return (
+        to_plain.unionByName(to_cores)
         .where(f"n_shingles * {ratio.denominator} >= smallest * {ratio.numerator}")
         .where(f"largest * {ratio.denominator} >= n_shingles * {ratio.numerator}")
         .select("set_id", "entries", "host")
-        .distinct(),
-        "visits",
+        .distinct()
     )
+
+
+def _tiles(blocks: DataFrame, ratio: Fraction, block_entries: int) -> DataFrame:
+    """The rows of each tile ``(host, part)``. Part -1 multiplies the host block with itself."""
+    visits = materialized(_visits(blocks, ratio), "visits")
     parts = _parts(visits, "host", block_entries)
     visitors = lookup(visits, parts, "host").selectExpr(
         "set_id", "host", "pmod(xxhash64(set_id, host), parts) AS part", "false AS at_home"
     )
     residents = lookup(blocks.selectExpr("set_id", "block AS host"), parts, "host", "left")
     every_part = "explode(sequence(-1L, coalesce(parts, 0) - 1)) AS part"
-    return visitors.unionByName(
-        residents.selectExpr("set_id", "host", every_part, "true AS at_home")
-    )
+    hosting = residents.selectExpr("set_id", "host", every_part, "true AS at_home")
+    return visitors.unionByName(hosting.where("host >= 0 OR part >= 0"))
 
 
 def _multiply(matrix: DataFrame, tiles: DataFrame, ratio: Fraction) -> DataFrame:

@@ -100,6 +100,54 @@ def test_a_much_used_template_makes_few_rows_of_the_matrix(spark, monkeypatch):
     assert tally(found) == {(0, 19_999): 20_000} and heights[0] < 10
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each join sends to its tiles."""
+
+    def counted(matrix, tiles, ratio):
+        counts.append(tiles.count())
+        return multiply(matrix, tiles, ratio)
+
+    counts, multiply = [], jaccard_join._multiply
+    monkeypatch.setattr(jaccard_join, "_multiply", counted)
+    return counts
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, tile_rows):
+    chance = random.Random(0)
+    original = prose(chance, 300)
+    docs = documents(spark, [(n, edited(chance, original, 2)) for n in range(6_000)])
+    found = near_copy_groups(docs).select("component_id", "n_links")
+    assert tally(found) == {(0, 5_999): 6_000} and tile_rows == [0]
+
+
+def test_copies_that_only_their_original_connects_need_no_tiles_for_their_group(spark, tile_rows):
+    chance = random.Random(0)
+    original = prose(chance, 300)
+    copies = [edited(chance, original, 5) for _ in range(3_000)]
+    found = near_copy_groups(documents(spark, enumerate([*copies, original])), count_links=False)
+    assert tally(found.select("component_id")) == {(0,): 3_001} and tile_rows == [0]
+    assert "n_links" not in found.columns
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_links_between_cores_and_fringes_equal_brute_force(spark, monkeypatch, count_links):
+    def recorded(*arguments, **options):
+        cores.append(find_cores(*arguments, **options))
+        return cores[-1]
+
+    cores, find_cores, chance = [], jaccard_join.find_cores, random.Random(4)
+    monkeypatch.setattr(jaccard_join, "find_cores", recorded)
+    words = prose(chance, 400).split()
+    excerpts = [" ".join(words[start : start + 100]) for start in range(0, 300, 6)]
+    texts = [edited(chance, text, edits) for text in excerpts for edits in (0, 0, 1, 1, 1, 2, 3, 6)]
+    rows = list(enumerate(texts))
+    found = near_copy_groups(documents(spark, rows), 2, 0.8, DEFAULT_SHARDING, 1_500, count_links)
+    expected = (row[: 3 + count_links] for row in brute_force(rows, 2, 0.8))
+    assert tally(found.drop("text_hash", "is_first")) == tally(expected)
+    assert cores[0].select("core").distinct().count() > 1
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other, third = (prose(random.Random(seed), 100) for seed in range(3))
     rows = [(5, one), (3, f"{one} more"), (None, one), (8, other), (8, other), (9, other)]
