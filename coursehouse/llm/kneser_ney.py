@@ -1,4 +1,10 @@
-"""Interpolated Kneser-Ney character models (Chen and Goodman, 1999), counted with Spark."""
+"""Interpolated Kneser-Ney character models (Chen and Goodman, 1999), counted with Spark.
+
+The models are a stored table that keeps every n-gram. It is cut into parts of bounded size by
+ranges of *histories*: the characters before the predicted one, read backwards. A character's
+probability needs only the beginnings of its history, so one part prices it, and a text's bits are
+the sum over all parts.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 from coursehouse.llm.arrays import HashArray, mix, offsets_of
 from coursehouse.operators.frames import summarize
 from coursehouse.operators.joins import lookup
+from coursehouse.operators.sequences import with_position
 from coursehouse.workspace import materialized
 
 CODE_POINTS = sys.maxunicode + 1
@@ -104,12 +111,77 @@ def surprisals(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarra
     return -np.log2(probabilities)
 
 
-def estimate(counts: DataFrame, keys: Sequence[str], order: int, max_entries: int) -> dict:
-    """One model per value of the ``keys``, from the counts ``n`` of each full-length ``gram``.
+@dataclass(frozen=True)
+class ModelPart:
+    """Each language's model for the histories that come after ``number`` of the ``cuts``."""
+
+    models: dict[str, CharacterModel]
+    order: int
+    cuts: np.ndarray
+    number: int
+
+    def measure(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's bits per language in this part, and its scored characters in all parts."""
+        bits, sizes = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
+        for grams in character_grams(texts, self.order):
+            present = np.flatnonzero(np.diff(grams.offsets))
+            sizes += np.diff(grams.offsets)
+            for column, costs in enumerate(self.costs(grams.distinct)):
+                paid = costs.take(grams.numbers)
+                bits[present, column] += np.add.reduceat(paid, grams.offsets[present])
+        return bits, sizes
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The ``surprisals`` of the n-grams that belong to this part, and zero for the others."""
+        histories = np.ascontiguousarray(grams[:, -2::-1]).view(f"U{self.order - 1}").ravel()
+        belongs = np.searchsorted(self.cuts, histories, side="right") == self.number
+        costs = np.zeros((len(self.models), len(grams)))
+        costs[:, belongs] = surprisals(list(self.models.values()), grams[belongs])
+        return costs
+
+
+class StoredModels:
+    """The ``entries`` of one model per ``lang``, in ``parts`` of about ``part_entries`` rows.
+
+    Beyond those rows a part holds the entries of at most ``order`` histories, its first one and
+    that one's beginnings. A history has at most one entry per language and letter.
+    """
 
-    Shorter n-grams are weighted by the number of different characters seen before them, and each
-    length has the discount ``n1 / (n1 + 2 * n2)``. The statistics cover all counts. Only the
-    ``max_entries`` most frequent n-grams are stored; the mass of the others goes to backing off.
+    def __init__(self, entries: DataFrame, order: int, part_entries: int):
+        self._order = order
+        self._entries = entries.selectExpr(
+            "substr(reverse(gram), 2) AS history", "lang", "gram", "share"
+        )
+        self._cuts: list[str] = []
+        if entries.count() > part_entries:
+            placed = with_position(self._entries.drop("share"), ["history", "lang", "gram"])
+            firsts = placed.where(f"position % {part_entries} = 0 AND history <> ''")
+            self._cuts = sorted({row.history for row in firsts.collect()})
+
+    @property
+    def parts(self) -> int:
+        return len(self._cuts) + 1
+
+    def load(self, number: int) -> ModelPart:
+        """Fetch one part into sorted hash arrays, with its languages in order of name."""
+        history, first = F.col("history"), F.lit(["", *self._cuts][number])
+        needed = (history >= first) | first.startswith(history)
+        if number < len(self._cuts):
+            needed &= history < self._cuts[number]
+        entries = self._entries.where(needed).drop("history").toArrow()
+        models = {
+            lang: CharacterModel.of(entries.filter(pc.field("lang") == lang), self._order)
+            for lang in sorted(entries["lang"].unique().to_pylist())
+        }
+        return ModelPart(models, self._order, np.array(self._cuts, f"U{self._order - 1}"), number)
+
+
+def estimate(counts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
+    """The ``share`` of every ``gram`` up to ``order`` long, in one model per value of the ``keys``.
+
+    ``counts`` has the count ``n`` of each full-length ``gram``. Shorter n-grams are weighted by
+    the number of different characters seen before them, and each length has the discount
+    ``n1 / (n1 + 2 * n2)``.
     """
     endings = f"explode(transform(sequence(1, {order}), size -> right(gram, size))) AS gram"
     seen = summarize(counts.selectExpr(*keys, "n", endings), *keys, "gram", n="sum(n)")
@@ -119,19 +191,10 @@ def estimate(counts: DataFrame, keys: Sequence[str], order: int, max_entries: in
     )
     grams = materialized(weighted.withColumn("size", F.length("gram")), "grams")
     once, twice = "(count_if(weight = 1) + 1)", "(count_if(weight = 2) + 1)"
-    levels = summarize(grams, *keys, "size", total="sum(n)", cut=f"{once} / ({once} + 2 * {twice})")
+    levels = summarize(grams, *keys, "size", cut=f"{once} / ({once} + 2 * {twice})")
     # A context has at most one row per character of the alphabet.
     context = f"sum(weight) OVER (PARTITION BY {', '.join(keys)}, left(gram, size - 1))"
-    entries = (
-        lookup(grams, levels, [*keys, "size"])
-        .selectExpr(*keys, "gram", "n / total AS frequency", f"(weight - cut) / {context} AS share")
-        .orderBy(F.desc("frequency"), *keys, "gram")
-        .limit(max_entries)
-        .toArrow()
+    entries = lookup(grams, levels, [*keys, "size"]).selectExpr(
+        *keys, "gram", f"(weight - cut) / {context} AS share"
     )
-    entries = entries.append_column("row", pa.array(np.arange(len(entries))))
-    groups = entries.group_by(list(keys), use_threads=False).aggregate([("row", "list")])
-    return {
-        tuple(key.values()): CharacterModel.of(entries.take(rows.values), order)
-        for key, rows in zip(groups.select(keys).to_pylist(), groups["row_list"], strict=True)
-    }
+    return materialized(entries, "models")

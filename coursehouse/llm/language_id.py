@@ -15,16 +15,18 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coursehouse.llm.columns import Workbench, annotate, map_batches
-from coursehouse.llm.kneser_ney import CharacterModel, character_grams, estimate, surprisals
+from coursehouse.llm.columns import Workbench, annotate, arrow_schema, map_batches
+from coursehouse.llm.kneser_ney import ModelPart, StoredModels, character_grams, estimate
 from coursehouse.operators.frames import summarize
 from coursehouse.workspace import materialized
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_ENTRIES = 1_000_000
+PART_ENTRIES = 1_000_000
 REJECTION_RATE = 0.01
 ADDED = "lang_pred string, lang_score double, cross_entropy double, lang_rejected boolean"
 
@@ -32,47 +34,44 @@ _CALIBRATION_FOLDS = 10
 _BINS_PER_BIT = 100
 _SHARPNESSES = [2 ** (-step / 2) for step in range(16)]
 _COUNTING_BYTES = 8 << 20
+_BITS = "array<double>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A character model per language, and its calibration.
+class Calibration:
+    """Likelihoods are raised to the power ``sharpness`` before they are compared.
 
-    Likelihoods are raised to the power ``sharpness`` before they are compared. A text whose
-    cross-entropy is above its language's entry in ``limits`` is rejected.
+    A text whose cross-entropy is above its language's entry in ``limits`` is rejected.
     """
 
-    models: dict[str, CharacterModel]
-    order: int
     sharpness: float = 1.0
     limits: dict[str, float] = field(default_factory=dict)
 
-    def measure(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bits under each language, and the number of characters that cost them."""
-        bits, sizes = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
-        for grams in character_grams(texts, self.order):
-            present = np.flatnonzero(np.diff(grams.offsets))
-            sizes += np.diff(grams.offsets)
-            for column, costs in enumerate(surprisals(list(self.models.values()), grams.distinct)):
-                paid = costs.take(grams.numbers)
-                bits[present, column] += np.add.reduceat(paid, grams.offsets[present])
-        return bits, sizes
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A character model per language, and how far to trust their verdicts."""
+
+    models: StoredModels
+    calibration: Calibration
 
 
 def train_language_model(
     docs: DataFrame,
     order: int = ORDER,
-    max_entries: int = MAX_ENTRIES,
+    part_entries: int = PART_ENTRIES,
     rejection_rate: float = REJECTION_RATE,
 ) -> LanguageModel:
     """Count the character n-grams of every ``text`` that has a ``lang``, and calibrate.
 
-    ``max_entries`` bounds the n-grams that are collected and broadcast, at about 50 bytes each.
+    No n-gram is dropped. One broadcast holds about ``part_entries`` of them, at some 50 bytes each.
+    A larger model is applied part by part, with one scan of the texts each and the same result.
+
     About ``rejection_rate`` of a known language's texts will be rejected; a language with too few
     texts to tell rejects none. Rows with a null ``lang`` or no letter teach nothing.
     """
-    if order < 2:
-        raise ValueError("order must be at least 2.")
+    if order < 2 or part_entries < 1:
+        raise ValueError("order must be at least 2, and part_entries at least 1.")
     rows = Workbench(docs, text="string", lang="string").rows
     rows = rows.where("lang IS NOT NULL AND text <> ''").selectExpr(
         "text", "lang", f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS held_back"
@@ -82,11 +81,10 @@ def train_language_model(
     uses = "explode(IF(held_back, array(true), array(true, false))) AS is_final"
     counts = summarize(tallies, "lang", "held_back", "gram", n="sum(n)")
     counts = materialized(counts, "counts").selectExpr("*", uses)
-    models = sorted(estimate(counts, ["lang", "is_final"], order, max_entries).items())
-    final = {lang: model for (lang, is_final), model in models if is_final}
-    trial = {lang: model for (lang, is_final), model in models if not is_final}
-    calibration = _calibrate(rows.where("held_back"), LanguageModel(trial, order), rejection_rate)
-    return LanguageModel(final, order, *calibration)
+    entries = estimate(counts, ["lang", "is_final"], order)
+    trial = StoredModels(entries.where("NOT is_final"), order, part_entries)
+    calibration = _calibrate(rows.where("held_back"), trial, rejection_rate)
+    return LanguageModel(StoredModels(entries.where("is_final"), order, part_entries), calibration)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -99,8 +97,39 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without a letter, and any text under a model that learned no language, is
     ``und``: score 0, no cross-entropy, rejected. Other columns pass through unless replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, lambda batch: _describe(batch["text"], shared.value), ADDED)
+    bench, calibration = Workbench(docs, text="string"), model.calibration
+    rows, last = _up_to_last_part(bench.rows, model.models)
+    described = annotate(
+        rows, lambda batch: _describe(batch, last.value, calibration), ADDED, earlier_bits=_BITS
+    )
+    return bench.finish(described, arrow_schema(ADDED).names)
+
+
+def _up_to_last_part(rows: DataFrame, models: StoredModels) -> tuple[DataFrame, Broadcast]:
+    """The rows with their ``earlier_bits`` under all parts but the last, and that last part."""
+
+    def scan(held: DataFrame, part: Broadcast) -> DataFrame:
+        def bits(batch: pa.RecordBatch) -> dict:
+            return {"bits": _measure(batch, part.value)[0].tolist()}
+
+        scanned = annotate(held, bits, f"bits {_BITS}", earlier_bits=_BITS)
+        return scanned.drop("earlier_bits").withColumnRenamed("bits", "earlier_bits")
+
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    rows = rows.withColumn("earlier_bits", F.array().cast(_BITS))
+    for number in range(models.parts - 1):
+        part = broadcast(models.load(number))
+        rows = materialized(scan(rows, part), "scanned")
+        part.destroy()
+    return rows, broadcast(models.load(models.parts - 1))
+
+
+def _measure(batch: pa.RecordBatch, part: ModelPart) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's bits per language up to this part, and the characters that it is scored on."""
+    bits, sizes = part.measure(batch["text"].fill_null("").to_pylist())
+    if len(earlier := batch["earlier_bits"].flatten()):
+        bits += earlier.to_numpy().reshape(bits.shape)
+    return bits, sizes
 
 
 def _tally(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
@@ -119,28 +148,28 @@ def _log_posteriors(bits: np.ndarray, sharpness: float) -> np.ndarray:
     return scaled - np.logaddexp2.reduce(scaled, axis=1, keepdims=True)
 
 
-def _describe(column: pa.Array, model: LanguageModel) -> dict:
-    texts = column.fill_null("").to_pylist()
-    known = np.array([bool(model.models) and any(map(str.isalpha, text)) for text in texts], bool)
-    choices, scores = np.full(len(texts), len(model.models)), np.zeros(len(texts))
+def _describe(batch: pa.RecordBatch, last: ModelPart, calibration: Calibration) -> dict:
+    texts, languages = batch["text"].fill_null("").to_pylist(), list(last.models)
+    known = np.array([bool(languages) and any(map(str.isalpha, text)) for text in texts], bool)
+    choices, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
     entropies = np.zeros(len(texts))
     if known.any():
-        bits, sizes = (figures[known] for figures in model.measure(texts))
+        bits, sizes = (figures[known] for figures in _measure(batch, last))
         choices[known], entropies[known] = bits.argmin(axis=1), bits.min(axis=1) / sizes
-        scores[known] = np.exp2(_log_posteriors(bits, model.sharpness).max(axis=1))
-    limits = np.array([*(model.limits.get(lang, math.inf) for lang in model.models), -math.inf])
+        scores[known] = np.exp2(_log_posteriors(bits, calibration.sharpness).max(axis=1))
+    limits = np.array([*(calibration.limits.get(lang, math.inf) for lang in languages), -math.inf])
     return {
-        "lang_pred": pa.array([*model.models, UNDETERMINED]).take(choices),
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(choices),
         "lang_score": scores,
         "cross_entropy": pa.array(entropies, mask=~known),
         "lang_rejected": entropies > limits[choices],
     }
 
 
-def _trial_results(batch: pa.RecordBatch, model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _trial_results(batch: pa.RecordBatch, last: ModelPart) -> Iterator[pa.RecordBatch]:
     """Per held-back text: the bin of its cross-entropy, and its log loss at each sharpness."""
-    truths = pc.index_in(batch["lang"], pa.array(list(model.models))).fill_null(-1).to_numpy()
-    bits, sizes = model.measure(batch["text"].to_pylist())
+    truths = pc.index_in(batch["lang"], pa.array(list(last.models))).fill_null(-1).to_numpy()
+    bits, sizes = _measure(batch, last)
     rows = np.flatnonzero((truths >= 0) & (sizes > 0))
     bins = np.ceil(bits[rows, truths[rows]] / sizes[rows] * _BINS_PER_BIT).astype(np.int64)
     losses = {
@@ -150,24 +179,23 @@ def _trial_results(batch: pa.RecordBatch, model: LanguageModel) -> Iterator[pa.R
     yield pa.record_batch({"lang": batch["lang"].take(rows), "bin": bins, **losses})
 
 
-def _calibrate(
-    held_back: DataFrame, trial: LanguageModel, rejection_rate: float
-) -> tuple[float, dict[str, float]]:
+def _calibrate(held_back: DataFrame, trial: StoredModels, rejection_rate: float) -> Calibration:
     """The sharpness of least log loss, and each language's conformal limit on cross-entropy."""
-    if not trial.models:
-        return trial.sharpness, {}
-    shared = held_back.sparkSession.sparkContext.broadcast(trial)
+    held_back, last = _up_to_last_part(held_back, trial)
+    if not (languages := list(last.value.models)):
+        return Calibration()
     losses = [f"loss{step}" for step in range(len(_SHARPNESSES))]
     schema = ", ".join(["lang string", "bin bigint", *(f"{loss} double" for loss in losses)])
-    results = map_batches(held_back, lambda batch: _trial_results(batch, shared.value), schema)
+    results = map_batches(held_back, lambda batch: _trial_results(batch, last.value), schema)
     sums = {loss: f"sum({loss})" for loss in losses}
     histogram = sorted(summarize(results, "lang", "bin", n="count(*)", **sums).collect())
-    shared.destroy()
+    last.destroy()
     limits = {}
-    for lang in trial.models:
+    for lang in languages:
         bins = [row for row in histogram if row.lang == lang]
         rank = math.ceil((sum(row.n for row in bins) + 1) * (1 - rejection_rate))
         place = np.searchsorted(np.cumsum([row.n for row in bins]), rank)
         if place < len(bins):
             limits[lang] = bins[place].bin / _BINS_PER_BIT
-    return _SHARPNESSES[np.argmin([sum(row[loss] for row in histogram) for loss in losses])], limits
+    totals = [sum(row[loss] for row in histogram) for loss in losses]
+    return Calibration(_SHARPNESSES[np.argmin(totals)], limits)

@@ -9,8 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from coursehouse.llm.kneser_ney import CODE_POINTS, surprisals
-from coursehouse.llm.language_id import identify_language, train_language_model
+from coursehouse.llm.kneser_ney import CODE_POINTS
+from coursehouse.llm.language_id import PART_ENTRIES, identify_language, train_language_model
 from tests.helpers import frame
 from tests.llm.corpus import documents, prose
 
@@ -60,20 +60,35 @@ def textbook_bits(training, text, order):
     return -sum(math.log2(probability(gram)) for gram in grams(text))
 
 
-def test_cross_entropy_equals_the_textbook_recursion(spark):
+@pytest.mark.parametrize("part_entries", [PART_ENTRIES, 70])
+def test_cross_entropy_equals_the_textbook_recursion(spark, part_entries):
     training = [prose(random.Random(seed), 12, SYLLABLES["aa"]) for seed in range(20)]
-    model = train_language_model(labelled(spark, [(text, "aa") for text in training]))
+    docs = labelled(spark, [(text, "aa") for text in training])
+    model = train_language_model(docs, part_entries=part_entries)
     text = "kalo mix nuriß ta"
     found = identify_language(documents(spark, [(1, text.title())]), model).first()
     assert found.cross_entropy == pytest.approx(textbook_bits(training, text, 4) / (len(text) + 1))
 
 
-def test_a_pruned_model_still_sums_to_one(spark):
+def test_a_model_in_parts_still_sums_to_one(spark):
     rows = [(prose(random.Random(0), 200, SYLLABLES["aa"]), "aa")]
-    models = list(train_language_model(labelled(spark, rows), max_entries=60).models.values())
+    models = train_language_model(labelled(spark, rows), part_entries=60).models
     grams = np.tile(np.array([*map(ord, " ka"), 0], np.uint32), (CODE_POINTS - 1, 1))
     grams[:, -1] = np.arange(1, CODE_POINTS)
-    assert np.exp2(-surprisals(models, grams)).sum() == pytest.approx(1, abs=1e-5)
+    bits = sum(models.load(number).costs(grams) for number in range(models.parts))
+    assert models.parts > 1 and np.exp2(-bits).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_size_of_a_part_changes_no_result(spark):
+    training = labelled(spark, [*in_each_language(120, seed=3), ("𐌰𐌱 語ａ 𐌰語", "dd")])
+    texts = [text for text, _ in in_each_language(20, seed=4)]
+    texts += ["𐌰𐌱ａ ka 語", "zzz", "", None]
+    docs = documents(spark, enumerate(texts)).selectExpr("*", "'mine' AS earlier_bits")
+    whole, cut = (train_language_model(training, 4, size, 0.2) for size in (PART_ENTRIES, 300))
+    assert cut.models.parts > 2
+    assert whole.calibration.limits and cut.calibration == whole.calibration
+    expected = [pytest.approx(row) for row in sorted(identify_language(docs, whole).collect())]
+    assert sorted(map(tuple, identify_language(docs, cut).collect())) == expected
 
 
 def test_unseen_texts_get_their_language_and_few_are_rejected(spark, model):
