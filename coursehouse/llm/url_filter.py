@@ -8,7 +8,7 @@ which gives their exact support and confidence, and later with the URLs to be ju
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coursehouse.llm.columns import Workbench
 from coursehouse.llm.urls import ALLOW, BLOCK, HOST, PATH, ListEntry, listed_entry, url_tokens
-from coursehouse.operators.frames import small_frame, summarize
+from coursehouse.operators.frames import small_frame, stack, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.workspace import materialized, materialized_with
 
@@ -32,8 +32,9 @@ class Mining:
 
     It has at most ``max_tokens`` tokens and matches ``min_support`` of the blocked URLs, and no
     fewer than ``min_count``. Of all URLs that it matches, ``min_confidence`` are blocked.
-    FP-growth lists every subset of a frequent set, so a URL proposes sets of only its
-    ``basket_tokens`` most suspicious tokens. Counting and matching see all of its tokens.
+
+    ``basket_tokens`` changes the cost, never the rules. FP-growth lists every subset of a frequent
+    set, however long, so URLs with more frequent tokens than that are mined length by length.
     """
 
     min_support: float = 0.005
@@ -60,14 +61,15 @@ def mine_url_rules(examples: DataFrame, mining: Mining = DEFAULT_MINING) -> Data
     needed = max(1, mining.min_count, math.ceil(mining.min_support * figures["blocked"]))
     if figures["blocked"] < needed:
         return small_frame(examples.sparkSession, [], RULES)
-    proposed = _frequent_sets(urls, needed, figures["blocked"], mining)
+    proposed = _candidates(urls, needed, mining)
     counted = summarize(
         _matches(urls.drop("url"), proposed),
         *("items", "key"),
         support="count_if(blocked)",
         confidence="count_if(blocked) / count(*)",
     )
-    rules = materialized(counted.where(F.col("confidence") >= mining.min_confidence), "rules")
+    is_strong = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
+    rules = materialized(counted.where(is_strong), "rules")
     longer = _matches(rules.selectExpr("items AS tokens"), rules).where("items <> tokens")
     return materialized(rules.join(longer.selectExpr("tokens AS items"), "items", "anti"), "rules")
 
@@ -96,26 +98,56 @@ def judge_urls(pages: DataFrame, rules: DataFrame, entries: Sequence[ListEntry]
     return bench.finish(judged, ["host", "path", *added])
 
 
-def _frequent_sets(urls: DataFrame, needed: int, blocked: int, mining: Mining) -> DataFrame:
-    """The sorted ``items`` and ``key`` of each token set in ``needed`` baskets of blocked URLs."""
+def _candidates(urls: DataFrame, needed: int, mining: Mining) -> DataFrame:
+    """The sorted ``items`` and ``key`` of every token set that may be a rule."""
     postings = urls.selectExpr("url", "blocked", "explode(tokens) AS token")
     tokens = summarize(postings, "token", n="count(*)", support="count_if(blocked)")
     tokens = materialized(tokens.where(f"support >= {needed}"), "tokens")
-    by_suspicion = "sort_array(collect_list(struct(-support / n, token))).token"
-    baskets = summarize(
-        lookup(postings.where("blocked"), tokens, "token"),
-        "url",
-        items=f"slice({by_suspicion}, 1, {mining.basket_tokens})",
-    )
-    miner = FPGrowth(minSupport=(needed - 0.5) / blocked)
-    sets = miner.fit(materialized(baskets.select("items"), "baskets")).freqItemsets
-    members = sets.where(f"freq >= {needed} AND size(items) <= {mining.max_tokens}").selectExpr(
-        "sort_array(items) AS items", "explode(items) AS token"
-    )
+    # A token that makes a rule alone is part of no longer one.
+    undecided = tokens.where(F.expr("support / n") < mining.min_confidence)
+    suspects = lookup(postings.where("blocked"), undecided, "token")
+    baskets = summarize(suspects, "url", tokens="sort_array(collect_list(token))").drop("url")
+    singles = tokens.selectExpr("array(token) AS items")
+    sets = stack([singles, *_frequent_sets(baskets, needed, mining)])
+    members = sets.selectExpr("items", "explode(items) AS token")
     rarest = "min(struct(n, token)).token"
     return materialized(summarize(lookup(members, tokens, "token"), "items", key=rarest), "sets")
 
 
+def _frequent_sets(baskets: DataFrame, needed: int, mining: Mining) -> Iterator[DataFrame]:
+    """Sorted ``items`` among which is every set that ``needed`` baskets hold.
+
+    Such a set is in ``in_long`` of the long baskets, or else in ``in_short`` of the short ones.
+    """
+    is_long = f"size(tokens) > {mining.basket_tokens}"
+    baskets, figures = materialized_with(
+        baskets, "baskets", long=f"count_if({is_long})", short=f"count_if(NOT {is_long})"
+    )
+    in_long = min(figures["long"], needed // 2) + 1
+    in_short = needed - in_long + 1
+    if figures["short"] >= in_short:
+        miner = FPGrowth(itemsCol="tokens", minSupport=(in_short - 0.5) / figures["short"])
+        sets = miner.fit(baskets.where(f"NOT {is_long}")).freqItemsets
+        fitting = sets.where(f"size(items) <= {mining.max_tokens}")
+        yield fitting.selectExpr("sort_array(items) AS items")
+    if figures["long"] >= in_long:
+        yield from _grown_sets(baskets.where(is_long), in_long, mining.max_tokens)
+
+
+def _grown_sets(baskets: DataFrame, needed: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The frequent ``items`` of each length. Only a frequent set is extended, by a later token."""
+    stems = baskets.withColumn("items", F.array().cast("array<string>"))
+    for _ in range(max_tokens):
+        grown = stems.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
+            "array_append(items, token) AS items",
+            "slice(tokens, place + 2, size(tokens)) AS tokens",
+        )
+        counted = summarize(grown, "items", n="count(*)")
+        frequent = materialized(counted.where(f"n >= {needed}").drop("n"), "sets")
+        yield frequent
+        stems = lookup(grown, frequent, "items")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose items are among its ``tokens``.
 

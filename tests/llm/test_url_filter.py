@@ -51,6 +51,24 @@ def test_rules_equal_brute_force(labelled, rules):
     assert {tuple(row["items"]): row[2:] for row in rules.collect()} == strong
 
 
+@pytest.mark.parametrize("basket_tokens", [1, 4])
+def test_the_length_of_a_basket_changes_no_rule(spark, labelled, rules, basket_tokens):
+    rows = examples(spark, [(url, blocked) for url, _, blocked in labelled])
+    found = mine_url_rules(rows, Mining(min_count=25, basket_tokens=basket_tokens))
+    assert tally(found) == tally(rules)
+
+
+@pytest.mark.parametrize(("long", "short"), [(10, 0), (6, 4), (5, 5), (1, 9), (5, 4)])
+def test_a_rule_gathers_its_support_from_long_and_short_urls(spark, long, short):
+    padding = "/".join(f"part{letter}" for letter in "abcdefghijkl")
+    paths = {f"free/bets/{padding}": (long, 1), "free/bets": (short, 1), f"{padding}/1": (20, 1)}
+    paths |= {f"{padding}/0": (10, 0), "free": (90, 0), "bets": (90, 0)}
+    paths |= {f"{padding}/free": (5, 0), f"{padding}/bets": (5, 0)}
+    rows = [(f"x:///{path}/{n}", bad) for path, (count, bad) in paths.items() for n in range(count)]
+    found = mine_url_rules(examples(spark, rows)).select("items", "support")
+    assert tally(found) == tally([(("path:bets", "path:free"), 10)] * (long + short == 10))
+
+
 def test_the_list_decides_before_the_mined_rules(spark, rules):
     verdicts = {
         "http://my-casino.example/": ("block", "host:casino"),
