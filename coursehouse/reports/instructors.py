@@ -21,7 +21,9 @@ def instructor_performance(silver: Silver) -> DataFrame:
     A payment counts once per enrollment in its course, and once if there is none. That is
     a course's revenue times its enrollments, so no payment is ever paired with one.
     """
-    counts = summarize(silver.enrollments, "course_id", enrollments="count(*)")
+    # This is count(*), but on the columns that the student count reads, so one scan feeds both.
+    every_row = "count(student_id) + count_if(student_id IS NULL)"
+    counts = summarize(silver.enrollments, "course_id", enrollments=every_row)
     revenue = summarize(silver.payments, "course_id", paid=money_sum())
     inflated = revenue.join(counts, "course_id", "left").selectExpr(
         "course_id", "paid * coalesce(enrollments, 1) AS revenue"

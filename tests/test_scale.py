@@ -15,7 +15,7 @@ from coursehouse.plans import bronze, gold
 from coursehouse.plans import silver as silver_loads
 from coursehouse.quality import cleaning
 from coursehouse.quality.deliveries import inferred_types, line_findings, marker_counts
-from coursehouse.reports import courses, students
+from coursehouse.reports import courses, instructors, students
 from coursehouse.sources.deliveries import LINE_ORDER, Delivery
 from coursehouse.sources.extracts import Extract
 from coursehouse.sources.history import ARRIVAL_TYPES
@@ -72,6 +72,11 @@ def test_no_report_needs_python_a_broadcast_or_all_pairs(spark, silver, explaine
         assert not re.search("Python|Broadcast|Cartesian", explained(report(silver)))
 
 
+def test_instructor_performance_scans_and_cleans_enrollments_once(silver):
+    plan = final_plan(instructors.instructor_performance(silver))
+    assert len(re.findall(r"FileScan parquet \[enrollment_id", plan)) == 1
+
+
 def test_a_top_five_reads_few_columns_and_sorts_no_table(silver, explained):
     plan = explained(courses.top5_courses_by_revenue(silver), "formatted")
     assert "struct<payment_id:bigint,course_id:bigint,amount:decimal(18,2),src_seq:bigint>" in plan
