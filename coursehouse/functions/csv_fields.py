@@ -21,6 +21,15 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def count_fields(line: str) -> str:
+    """The number of ``split_fields``. A line without quotes needn't be split for that."""
+    return f"""IF(
+        contains({line}, '"'),
+        array_size({split_fields(line)}),
+        octet_length({line}) - octet_length(replace({line}, ',')) + 1
+    )"""
+
+
 def unquoted(field: str) -> str:
     """The text that a field from ``split_fields`` stands for."""
     inside = f"substring({field}, 2, length({field}) - 2)"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursehouse.functions.csv_fields import header_names, split_fields, unquoted
+from coursehouse.functions.csv_fields import count_fields, header_names, split_fields, unquoted
 from coursehouse.operators.frames import computed_once, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.operators.sequences import with_position
@@ -23,7 +23,7 @@ DIALECT = {
 }
 
 _FLAW = r"""CASE
-    WHEN fields IS NULL THEN 'a quoted field is not closed before a comma or the end of a line'
+    WHEN width IS NULL THEN 'a quoted field is not closed before a comma or the end of a line'
     WHEN contains(record, '\r') AND regexp_replace(record, r'(?<=\A|,)"(?:[^"]++|"")*+"', '')
         LIKE '%\r%' THEN 'a carriage return stands outside of quotes'
 END"""
@@ -51,14 +51,16 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
     Broken quoting, surplus fields or a part file with another header would lose or shift values,
     so the first of them raises ``BrokenRecordError`` before any row is returned.
     """
-    records = computed_once(read_records(spark, path), fields=split_fields("record"))
+    records = read_records(spark, path)
+    checked = computed_once(records, width=count_fields("record")).withColumn("flaw", F.expr(_FLAW))
+    # With a set among the measures, Spark groups by hashing. Without, it would sort all records.
     files = summarize(
-        records,
+        checked,
         "file_path",
         header_line="min(line_id)",
         first_record="min_by(record, line_id)",
-        most_fields="max(size(fields))",
-        flaws=f"count({_FLAW})",
+        most_fields="max(width)",
+        flaws="size(collect_set(flaw))",
     )
     files, found = materialized_with(
         files.withColumn("header", F.expr(header_names("first_record"))),
@@ -68,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
     )
     header = list(found["names"] or ())
     if found["is_broken"]:
-        raise _first_broken(records, files, header)
+        raise _first_broken(checked, files, header)
     values = {name: f"get(fields, {header.index(name)})" for name in header}
     values = {name: f"nullif({unquoted(field)}, '')" for name, field in values.items()}
     starts = files.select("file_path", "header_line")
@@ -76,14 +78,15 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
         starts = with_position(starts, ["header_line"], "headers_so_far")
         values[position] = "line_id - headers_so_far"
     rows = lookup(records, starts, "file_path").where("line_id > header_line")
-    return rows.selectExpr(*values.values()).toDF(*values)
+    split = computed_once(rows, fields=split_fields("record"))
+    return split.selectExpr(*values.values()).toDF(*values)
 
 
 def _first_broken(records: DataFrame, files: DataFrame, header: list[str]) -> BrokenRecordError:
-    reason = f"""coalesce({_FLAW}, CASE
+    reason = """coalesce(flaw, CASE
         WHEN header != first_header THEN 'it differs from that of the first part file'
-        WHEN size(fields) > size(header)
-        THEN format_string('%d fields under a header of %d', size(fields), size(header))
+        WHEN width > size(header)
+        THEN format_string('%d fields under a header of %d', width, size(header))
     END)"""
     line_id, file_path, found = (
         lookup(records, files, "file_path")

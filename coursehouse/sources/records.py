@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from coursehouse.functions.csv_fields import is_whole_record, leaves_field_open
 from coursehouse.functions.literals import literal
@@ -43,9 +44,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     broken record of a file is guesswork, so a reader must stop there.
     """
     ending = _line_ending(spark, path)
-    lines = number_lines(with_origin(spark.read.text(path, lineSep=ending)))
+    scanned, seen = with_origin(spark.read.text(path, lineSep=ending)), Observation()
+    lines = number_lines(scanned.observe(seen, F.expr(f"count_if({_OPENS}) AS open_lines")))
     records = lines
-    if not lines.where(_OPENS).isEmpty():
+    if seen.get["open_lines"]:
         spanned = lines.join(_spanned_lines(lines), ["file_path", "line_id"])
         spanned = materialized(spanned, "spanned-lines")
         records = stack([lacking_keys(lines, spanned, ["line_id"]), _rejoined(spanned, ending)])
