@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coursehouse.llm.shards import DEFAULT_SHARDING
+from coursehouse.llm.shards import DEFAULT_SHARDING, Sharding
 from coursehouse.llm.suffix_dedup import remove_repeated_bytes
 from coursehouse.llm.suffix_sort import SuffixArray
 from tests.helpers import final_plan
@@ -81,3 +82,20 @@ def test_the_texts_are_shuffled_once(spark, tmp_path):
     documents(spark, rows).write.parquet(path := str(tmp_path / "documents"))
     plan = final_plan(remove_repeated_bytes(spark.read.parquet(path)))
     assert plan.count("FileScan") == 1
+
+
+def test_a_large_corpus_never_leaves_all_its_segments_on_disk(spark):
+    chance = random.Random(2)
+    texts = [chance.randbytes(5_000).hex() for _ in range(200)]
+    rows = list(enumerate(texts * 2))
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[Path]:
+        return {f for top in blocks.localDirs() for f in Path(top.getPath()).rglob("*.data")}
+
+    earlier = shuffle_files()
+    result = remove_repeated_bytes(documents(spark, rows), sharding=Sharding(170_000, fan_out=8))
+    removed = result.select("doc_id", "n_removed")
+    assert dict(removed.collect()) == {n: 10_000 * (n >= 200) for n in range(400)}
+    held = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert held < 3 * sum(len(text) for _, text in rows)
