@@ -40,15 +40,15 @@ _CLOSES = f"""contains(line_text, '"') AND {is_whole_record(_RESUMED)}"""
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file or folder, headers included: ``file_path``, ``line_id``, ``record``.
 
-    A record that opens a quote and doesn't close it properly is null. What follows the first
-    broken record of a file is guesswork, so a reader must stop there.
+    A record that never closes a quote ends with its first line, and one that closes it improperly
+    is null. What follows the first broken record of a file is guesswork, so a reader must stop.
     """
     ending = _line_ending(spark, path)
     scanned, seen = with_origin(spark.read.text(path, lineSep=ending)), Observation()
     lines = number_lines(scanned.observe(seen, F.expr(f"count_if({_OPENS}) AS open_lines")))
     records = lines
-    if seen.get["open_lines"]:
-        spanned = lines.join(_spanned_lines(lines), ["file_path", "line_id"])
+    if seen.get["open_lines"] and not (spans := _spanned_lines(lines)).isEmpty():
+        spanned = lines.join(spans, ["file_path", "line_id"])
         spanned = materialized(spanned, "spanned-lines")
         records = stack([lacking_keys(lines, spanned, ["line_id"]), _rejoined(spanned, ending)])
     return records.selectExpr(
@@ -109,8 +109,11 @@ def _spanned_lines(lines: DataFrame) -> DataFrame:
         f"coalesce(max(opened) OVER ({in_stretch} {_UPTO_HERE}), opened_earlier) AS start",
         f"coalesce(lead(line_id) OVER ({in_stretch}), {next_stretch}) AS next_step",
     )
+    # A quote that is never closed would span, and shuffle, all the rest of its file.
+    closed = reaches.where("was_inside AND NOT inside").select("file_path", "start")
+    within = lookup(reaches.where("inside"), closed, ["file_path", "start"])
     spanned = "explode(sequence(coalesce(opened, line_id + 1), next_step)) AS line_id"
-    return materialized(reaches.where("inside").selectExpr("file_path", "start", spanned), "spans")
+    return materialized(within.selectExpr("file_path", "start", spanned), "spans")
 
 
 def _rejoined(spanned: DataFrame, ending: str) -> DataFrame:

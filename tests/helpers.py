@@ -182,6 +182,20 @@ def final_plan(result: DataFrame) -> str:
 
 def records_read(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
     """Run ``job``, and count the records that its tasks read by an event log in ``folder``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, job, folder))
+
+
+def bytes_written(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    return sum(task["Output Metrics"]["Bytes Written"] for task in task_metrics(spark, job, folder))
+
+
+def records_shuffled(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    tasks = task_metrics(spark, job, folder)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, job: Callable[[], object], folder: Path) -> list[dict]:
+    """Run ``job``, and take the metrics of its tasks from an event log in ``folder``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false")
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -198,8 +212,7 @@ def records_read(spark: SparkSession, job: Callable[[], object], folder: Path) -
         context.removeSparkListener(log)
         log.stop()
     with (folder / "events").open(encoding="utf-8") as lines:
-        tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
-        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        return list(filter(None, (json.loads(line).get("Task Metrics") for line in lines)))
 
 
 @contextmanager
