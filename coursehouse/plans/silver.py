@@ -13,6 +13,7 @@ from coursehouse.entities import ENTITIES, Entity
 from coursehouse.functions.literals import labels
 from coursehouse.operators.cleaning import ARRIVAL_ORDER, clean
 from coursehouse.operators.frames import small_frame, stack, summarize
+from coursehouse.operators.id_sets import id_words
 from coursehouse.operators.joins import lookup
 from coursehouse.plans.erased import without_erased
 from coursehouse.plans.outcomes import Outcome
@@ -60,7 +61,7 @@ def insert_rows(
     """
 
     def write(table: Table, admitted: DataFrame) -> int:
-        cleaned = silver_rows(admitted, entity, order, carry)
+        cleaned = silver_rows(table.possibly_unseen(admitted, entity.key), entity, order, carry)
         return table.insert_unseen(cleaned, [entity.key], False, _FOR_READERS, partition_by)
 
     return _load(lake, entity, rows, write)
@@ -206,11 +207,11 @@ def _bronze_id_counts(lake: Lakehouse) -> DataFrame:
             rows = table.read()
             ids.append(rows.selectExpr(*labels(table_name=entity.name), f"{entity.key} AS id"))
     return summarize(
-        stack(ids),
+        id_words(stack(ids), "id", "table_name"),
         "table_name",
-        rows_read="count(*)",
-        with_id="count(id)",
-        ids="count(DISTINCT id)",
+        rows_read="sum(row_count)",
+        with_id="sum(IF(word IS NULL, 0L, row_count))",
+        ids="sum(bit_count(bits))",
     )
 
 

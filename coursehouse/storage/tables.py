@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from coursehouse.functions.literals import literal
 from coursehouse.operators.dedup import place_in_key
 from coursehouse.operators.frames import small_frame
+from coursehouse.operators.id_sets import near_unknown_ids
 from coursehouse.operators.joins import having_keys, lacking_keys
 from coursehouse.storage.commits import Commit, Load, newest_commit, publish_commit
 from coursehouse.storage.files import FileSystem
@@ -24,6 +25,9 @@ Partitions = Mapping[str, str]
 # From this size on, stored keys are narrowed to those of a load before they are shuffled.
 LARGE_TABLE_ROWS = 50_000_000
 
+# Below this size, shuffling a repeated load costs less than finding out what it repeats.
+SMALL_TABLE_ROWS = 100_000
+
 # A table with this many loads merges its newer ones before it takes another.
 MAX_LOADS = 24
 
@@ -151,6 +155,18 @@ class Table:
             rows = lacking_keys(rows, self._scan(self._commit.loads), keys, nulls_match)
         return self.append(rows, notes, partition_by)
 
+    def possibly_unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """All rows whose non-null ``key`` isn't stored, and perhaps others. None is shuffled.
+
+        This spares ``insert_unseen`` most of a full extract that was loaded before. A load that
+        is much smaller than the table isn't worth another scan of its keys, and comes back whole.
+        """
+        stored = self._stored_rows()
+        has_ids = (key, "bigint") in rows.dtypes
+        if has_ids and stored >= SMALL_TABLE_ROWS and rows.count() >= stored / 2:
+            return near_unknown_ids(rows, self._scan(self._commit.loads), key)
+        return rows
+
     def upsert(self, rows: DataFrame, key: str, version: str, notes: Notes | None = None) -> int:
         """Store rows, unique by ``key``, of which readers see each key's highest ``version``.
 

@@ -93,6 +93,16 @@ def raw(spark: SparkSession, entity: Entity, rows: Iterable[Sequence], **arrival
     return spark.createDataFrame(raw_table(entity, rows, **arrival))
 
 
+def many_sittings(spark: SparkSession, count: int, activity_id: str = "id") -> DataFrame:
+    """Raw activity rows, whose ids are SQL over the row number ``id``."""
+    return spark.range(count, numPartitions=2).selectExpr(
+        f"{activity_id} AS activity_id",
+        *("id % 1009 AS student_id", "id % 53 AS course_id", "int(id % 90) AS video_watched_min"),
+        *("int(id % 101) AS quiz_score", "int(id % 97) AS assignment_score"),
+        *("id AS src_seq", f"DATE '{DELIVERY_DAY}' AS extract_date"),
+    )
+
+
 def silver_of(spark: SparkSession, **rows: Iterable[Sequence]) -> Silver:
     """Silver from raw rows by entity name; the other entities are empty."""
     return Silver(lambda entity: clean(raw(spark, entity, rows.get(entity.name, [])), entity))
