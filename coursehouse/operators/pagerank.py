@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from coursehouse.operators.frames import stack, summarize
 from coursehouse.operators.joins import lookup
-from coursehouse.workspace import materialized, materialized_with
+from coursehouse.workspace import materialized_with
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
@@ -14,9 +14,8 @@ TOLERANCE = 1e-8
 STEPS_PER_WRITE = 6
 MAX_WRITES = 200
 
-# The share of its score that the hub holds back in a step. Any share gives the same result;
-# a half keeps the scores from swinging to and fro when most nodes are dead ends.
-_HUB_KEEPS = 0.5
+# A task adds up what it sends to each node, so few large tasks shuffle less than many small ones.
+FLOWS_PER_TASK = 4_000_000
 
 
 def pagerank(
@@ -27,36 +26,48 @@ def pagerank(
     Scores add up to 1, and a node without outgoing edges passes its score equally to all.
     Iteration ends when a step changes no score by more than the share ``tolerance``.
 
-    Whatever is spread over all nodes travels through one extra node, the hub, whose id is
-    null. That leaves the other scores in the same proportions, and spares each step a
-    global sum: a step is one join and one aggregation, and many steps run as one job.
+    Whatever is spread over all nodes reaches each as the same ``base``. Its size only scales
+    the result, so it is corrected once per write. That spares each step a global sum: a step is
+    one join and one aggregation, and many steps run as one job. The edges are partitioned once
+    and stay in place; only scores move.
     """
     edges = edges.withColumnRenamed("source", "node")
     outgoing = summarize(edges, "node", outgoing="sum(weight)")
     senders, found = materialized_with(
-        nodes.join(outgoing, "node", "left"), "nodes", nodes="count(*)"
+        nodes.join(outgoing, "node", "left"), "nodes", nodes="count(*)", linked="count(outgoing)"
     )
-    scores = senders.selectExpr("node", f"1D / {found['nodes'] or 1} AS score")
-    if not found["nodes"]:
+    count = found["nodes"]
+    scores = senders.selectExpr("node", f"1D / {count or 1} AS score")
+    if not count:
         return scores
 
-    flows = materialized(_flows(senders, edges, found["nodes"], damping), "flows")
-    for _ in range(MAX_WRITES):
-        for _ in range(STEPS_PER_WRITE):
-            scores = _step(scores, flows)
-        scores, found = materialized_with(
-            scores,
-            "scores",
-            total="sum(IF(node IS NULL, 0D, score))",
-            change="max(abs(score - previous) / score)",
-        )
-        if found["change"] <= tolerance:
-            share = f"score / {found['total']!r}D AS score"
-            return scores.where("node IS NOT NULL").selectExpr("node", share)
+    base = (1 - damping * found["linked"] / count) / count
+    flows, found = materialized_with(_flows(senders, edges, damping), "flows", flows="count(*)")
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, found["flows"] // FLOWS_PER_TASK)
+    flows = flows.repartition(tasks, "node").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        flows.count()
+        for _ in range(MAX_WRITES):
+            for _ in range(STEPS_PER_WRITE):
+                scores = _step(scores.repartition(tasks, "node"), flows, base)
+            scores, found = materialized_with(
+                scores,
+                "scores",
+                total="sum(score)",
+                lost="sum(previous - score)",
+                change="max(abs(score - previous) / score)",
+            )
+            if found["change"] <= tolerance:
+                return scores.selectExpr("node", f"score / {found['total']!r}D AS score")
+            base += found["lost"] / count
+    finally:
+        flows.unpersist()
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 
-def _flows(senders: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
+def _flows(senders: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its score that each ``node`` sends to each ``target``.
 
     Every node also has a flow to itself, which carries its previous score into the next step.
@@ -64,22 +75,14 @@ def _flows(senders: DataFrame, edges: DataFrame, count: int, damping: float) ->
     along_edges = lookup(edges, senders, "node").selectExpr(
         "node", "target", f"{damping}D * weight / outgoing AS share"
     )
-    with_hub = senders.selectExpr(
-        f"""stack(3,
-            node, node, 0D,
-            node, NULL, IF(outgoing IS NULL, 1D, 1 - {damping}D),
-            NULL, node, (1 - {_HUB_KEEPS}D) / {count}
-        ) AS (node, target, share)"""
-    )
-    within_hub = senders.sparkSession.sql(f"SELECT {_HUB_KEEPS}D AS share")
-    return stack([along_edges, with_hub, within_hub], fill_gaps=True)
+    return stack([along_edges, senders.selectExpr("node", "node AS target", "0D AS share")])
 
 
-def _step(scores: DataFrame, flows: DataFrame) -> DataFrame:
+def _step(scores: DataFrame, flows: DataFrame, base: float) -> DataFrame:
     received = summarize(
-        lookup(flows, scores, "node"),
+        flows.join(scores.hint("shuffle_hash"), "node"),
         "target",
-        score="sum(share * score)",
-        previous="max(IF(node <=> target, score, NULL))",
+        score=f"{base!r}D + sum(share * score)",
+        previous="max(IF(node = target, score, NULL))",
     )
     return received.withColumnRenamed("target", "node")
