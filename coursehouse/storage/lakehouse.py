@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from coursehouse.entities import ACTIVITY, ENROLLMENTS, PAYMENTS
 from coursehouse.storage.files import FileSystem
 from coursehouse.storage.tables import Table
 from coursehouse.workspace import work_folder
@@ -20,6 +21,12 @@ DEFAULT = "default"
 
 NAMESPACES = (BRONZE, SILVER, GOLD, QUARANTINE, QUALITY, STATE, DEFAULT)
 
+# Tables that are looked up keep the default encoding: Spark broadcasts by the size of their files.
+_FACT_ENCODING = {"compression": "zstd"}
+# Raw rows are in order of arrival, where the delta encoding of version 2 pays off.
+_RAW_ENCODING = {**_FACT_ENCODING, "parquet.writer.version": "v2"}
+_FACTS = (ENROLLMENTS.name, ACTIVITY.name, PAYMENTS.name)
+
 
 class Lakehouse:
     """The stored tables under ``root``, a folder that all executors can reach."""
@@ -42,10 +49,17 @@ class Lakehouse:
         """Open a table at its newest version. It need not exist yet."""
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name.")
-        return Table(self.spark, self.files, f"{self.root}/{namespace}/{name}")
+        encoding = _encoding(namespace, name)
+        return Table(self.spark, self.files, f"{self.root}/{namespace}/{name}", **encoding)
 
     def tables(self, namespace: str) -> list[Table]:
         """The tables that exist in a namespace, by name."""
         logs = self.files.glob(f"{self.root}/{namespace}/*/_commits")
         opened = [self.table(namespace, log.split("/")[-2]) for log in logs]
         return [table for table in opened if table.exists]
+
+
+def _encoding(namespace: str, name: str) -> dict[str, str]:
+    if namespace in (BRONZE, DEFAULT):
+        return _RAW_ENCODING
+    return _FACT_ENCODING if namespace == SILVER and name in _FACTS else {}

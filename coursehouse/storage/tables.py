@@ -44,11 +44,13 @@ class Table:
 
     A write that fails or is killed leaves the table as it was. No file is ever changed or
     deleted, so a DataFrame from ``read`` keeps its rows whatever is written later.
+    ``encoding`` holds options for the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, files: FileSystem, folder: str):
+    def __init__(self, spark: SparkSession, files: FileSystem, folder: str, **encoding: str):
         self.spark = spark
         self.folder = folder
+        self.encoding = encoding
         self._files = files
         self._commit = newest_commit(files, folder)
 
@@ -152,7 +154,11 @@ class Table:
             rows = materialized(rows, "load")
             rows = lacking_keys(rows, self._matching(rows, keys, nulls_match), keys, nulls_match)
         elif self._commit.loads:
-            rows = lacking_keys(rows, self._scan(self._commit.loads), keys, nulls_match)
+            stored = self._scan(self._commit.loads)
+            if self._stored_rows() >= SMALL_TABLE_ROWS:
+                # Keys compress so well that millions of them can pass for a small broadcast.
+                stored = stored.hint("merge")
+            rows = lacking_keys(rows, stored, keys, nulls_match)
         return self.append(rows, notes, partition_by)
 
     def possibly_unseen(self, rows: DataFrame, key: str) -> DataFrame:
@@ -297,9 +303,10 @@ class Table:
         counted = rows.observe(written, F.expr("count(*) AS rows"))
         if partition_by:
             writer = counted.withColumn(LOAD_COLUMN, F.lit(name)).write.mode("append")
+            writer = writer.options(**self.encoding)
             writer.partitionBy(*partition_by, LOAD_COLUMN).parquet(self.folder)
         else:
-            counted.write.parquet(f"{self.folder}/{LOAD_COLUMN}={name}")
+            counted.write.options(**self.encoding).parquet(f"{self.folder}/{LOAD_COLUMN}={name}")
         return Load(version, name, written.get["rows"])
 
     def _publish(self, content: Commit) -> None:
