@@ -42,9 +42,11 @@ def silver_rows(
         first, origin, delivery_no = LINE_ORDER, ORIGIN_COLUMNS, "delivery_no"
     else:
         first, origin, delivery_no = ARRIVAL_ORDER, (), "0L"
-    arrival = f"struct({delivery_no} AS delivery_no, {first[0]} AS place)"
-    arrived = rows.selectExpr("*", f"{arrival} AS arrival")
-    return clean(arrived, entity, order or first, [*carry, *origin, "arrival"])
+    arrival = f"struct({delivery_no} AS delivery_no, {first[0]} AS place) AS arrival"
+    if order:
+        return clean(rows.selectExpr("*", arrival), entity, order, [*carry, *origin, "arrival"])
+    # Nothing sorts by the struct here, so it is built after the shuffle.
+    return clean(rows, entity, first, [*carry, *origin, arrival])
 
 
 def insert_rows(

@@ -161,3 +161,10 @@ def test_parsing_stays_short_enough_to_be_compiled(spark, awkward_folder, tmp_pa
         for rows in parsers:
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen"))
             assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_a_first_load_does_not_shuffle_the_order_of_arrival_twice(spark, explained):
+    cleaned = silver_loads.silver_rows(raw(spark, STUDENTS, [(1, "a"), (1, "b")]), STUDENTS)
+    _, before_the_shuffle = explained(cleaned).split("Exchange")
+    assert "arrival" not in before_the_shuffle
+    assert rows_of(cleaned.select("name", "arrival.*")) == [("a", 0, 1)]
