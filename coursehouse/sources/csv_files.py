@@ -22,6 +22,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A gzip file can't be split, so its rows are limited. Higher levels take longer and gain little.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "500000", "zlib.compress.level": "FOUR"}
+
 _FLAW = r"""CASE
     WHEN width IS NULL THEN 'a quoted field is not closed before a comma or the end of a line'
     WHEN contains(record, '\r') AND regexp_replace(record, r'(?<=\A|,)"(?:[^"]++|"")*+"', '')
@@ -37,9 +40,9 @@ class BrokenRecordError(ValueError):
         self.record = record
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV part files. Null is an empty field."""
-    rows.write.options(**DIALECT).csv(path, header=True)
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a new folder of CSV part files, plain or with gzip. Null is an empty field."""
+    rows.write.options(**DIALECT, **(_GZIP if compressed else {})).csv(path, header=True)
 
 
 def read_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:

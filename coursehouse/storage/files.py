@@ -13,6 +13,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``. It deletes only folders that it named."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_suffixes: set[str] = set()
@@ -26,12 +27,16 @@ class FileSystem:
         return sorted(match.getPath().toString() for match in matches or ())
 
     def first_bytes(self, path: str, size: int = 1 << 16) -> bytes:
-        """The beginning of a file, or of some data file in a folder that isn't empty."""
+        """The decompressed beginning of a file, or of a folder's data file that isn't empty."""
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codecs = factory(self._hadoop.getConf())
         listed = self._hadoop.listStatus(self._path(path))
         for place in range(len(listed)):
             entry = listed[place]
             if entry.isFile() and entry.getLen() and entry.getPath().getName()[0] not in "_.":
-                with closing(self._hadoop.open(entry.getPath())) as stream:
+                codec = codecs.getCodec(entry.getPath())
+                stored = self._hadoop.open(entry.getPath())
+                with closing(codec.createInputStream(stored) if codec else stored) as stream:
                     return bytes(stream.readNBytes(size))
         return b""
 
