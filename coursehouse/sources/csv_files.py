@@ -13,7 +13,7 @@ from coursehouse.functions.csv_fields import count_fields, header_names, split_f
 from coursehouse.operators.frames import computed_once, summarize
 from coursehouse.operators.joins import lookup
 from coursehouse.operators.sequences import with_position
-from coursehouse.sources.records import read_records
+from coursehouse.sources.records import read_records, scan_lines
 from coursehouse.workspace import materialized_with
 
 DIALECT = {
@@ -53,9 +53,52 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
 
     Broken quoting, surplus fields or a part file with another header would lose or shift values,
     so the first of them raises ``BrokenRecordError`` before any row is returned.
+
+    The rows may be read from the files themselves, which must stay as they are while in use.
     """
+    header, rows = _in_place(spark, path, position) or _numbered(spark, path, position)
+    values = {name: f"get(fields, {header.index(name)})" for name in header}
+    values = {name: f"nullif({unquoted(field)}, '')" for name, field in values.items()}
+    if position and position not in header:
+        values[position] = "line_id - headers_so_far"
+    split = computed_once(rows, fields=split_fields("record"))
+    return split.selectExpr(*values.values()).toDF(*values)
+
+
+def _checked(records: DataFrame) -> DataFrame:
+    return computed_once(records, width=count_fields("record")).withColumn("flaw", F.expr(_FLAW))
+
+
+def _in_place(
+    spark: SparkSession, path: str, position: str | None
+) -> tuple[list[str], DataFrame] | None:
+    """The header and the data records, if those can be told without numbering the lines.
+
+    That is so if each line is a sound record, and all files start with the same line and don't
+    repeat it. One scan checks this, and nothing is stored.
+    """
+    first_line, lines = scan_lines(spark, path)
+    [header] = spark.sql(f"SELECT {header_names(':line')}", {"line": first_line}).first()
+    if not header or (position and position not in header):
+        return None
+    is_header = F.col("record") == first_line
+    placed = lines.withColumns({"is_header": is_header, "slot": F.monotonically_increasing_id()})
+    files = summarize(
+        _checked(placed),
+        "file_path",
+        is_sound=f"bool_and(flaw IS NULL AND width <= {len(header)})",
+        headers="count_if(is_header)",
+        header_leads="min(IF(is_header, slot, NULL)) <=> min(IF(split_start = 0, slot, NULL))",
+    )
+    if files.where("NOT (is_sound AND headers = 1 AND header_leads)").isEmpty():
+        return header, lines.where(~is_header)
+    return None
+
+
+def _numbered(spark: SparkSession, path: str, position: str | None) -> tuple[list[str], DataFrame]:
+    """The header and the data records of any files, from a stored copy with numbered lines."""
     records = read_records(spark, path)
-    checked = computed_once(records, width=count_fields("record")).withColumn("flaw", F.expr(_FLAW))
+    checked = _checked(records)
     # With a set among the measures, Spark groups by hashing. Without, it would sort all records.
     files = summarize(
         checked,
@@ -74,15 +117,10 @@ def read_csv(spark: SparkSession, path: str, position: str | None = None) -> Dat
     header = list(found["names"] or ())
     if found["is_broken"]:
         raise _first_broken(checked, files, header)
-    values = {name: f"get(fields, {header.index(name)})" for name in header}
-    values = {name: f"nullif({unquoted(field)}, '')" for name, field in values.items()}
     starts = files.select("file_path", "header_line")
     if position and position not in header:
         starts = with_position(starts, ["header_line"], "headers_so_far")
-        values[position] = "line_id - headers_so_far"
-    rows = lookup(records, starts, "file_path").where("line_id > header_line")
-    split = computed_once(rows, fields=split_fields("record"))
-    return split.selectExpr(*values.values()).toDF(*values)
+    return header, lookup(records, starts, "file_path").where("line_id > header_line")
 
 
 def _first_broken(records: DataFrame, files: DataFrame, header: list[str]) -> BrokenRecordError:

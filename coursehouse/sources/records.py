@@ -43,7 +43,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     A record that never closes a quote ends with its first line, and one that closes it improperly
     is null. What follows the first broken record of a file is guesswork, so a reader must stop.
     """
-    ending = _line_ending(spark, path)
+    ending = _line_ending(FileSystem(spark, path).first_bytes(path))
     scanned, seen = with_origin(spark.read.text(path, lineSep=ending)), Observation()
     lines = number_lines(scanned.observe(seen, F.expr(f"count_if({_OPENS}) AS open_lines")))
     records = lines
@@ -56,10 +56,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ).where("NOT record <=> ''")
 
 
-def _line_ending(spark: SparkSession, path: str) -> str:
+def scan_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The text that a file starts with, and all filled lines, neither stored nor numbered.
+
+    The columns are ``file_path``, ``split_start`` and ``record``, which is a whole record unless
+    a quoted value holds a line break.
+    """
+    beginning = FileSystem(spark, path).first_bytes(path)
+    ending = _line_ending(beginning)
+    lines = with_origin(spark.read.text(path, lineSep=ending)).selectExpr(
+        "file_path", "split_start", f"{_without_return('line_text')} AS record"
+    )
+    first_line = beginning.decode("utf-8-sig", "replace").partition(ending)[0].removesuffix("\r")
+    return first_line, lines.where("record != ''")
+
+
+def _line_ending(beginning: bytes) -> str:
     """A lone carriage return if the first header ends in one, and otherwise a line feed."""
-    is_lone_return = re.match(rb"[^\r\n]*\r+(?![\r\n])", FileSystem(spark, path).first_bytes(path))
-    return "\r" if is_lone_return else "\n"
+    return "\r" if re.match(rb"[^\r\n]*\r+(?![\r\n])", beginning) else "\n"
 
 
 def _composed(steps: DataFrame, frame: str) -> DataFrame:
