@@ -60,12 +60,13 @@ def withdraw_files(lake: Lakehouse, files: DataFrame, delivered: Delivery) -> li
     )
 
     def restore(entity: Entity) -> Outcome:
+        def restored(rows: DataFrame) -> DataFrame:
+            kept = lacking_keys(rows, withdrawn, ["file_path"])
+            return stack([kept, successors[entity]], fill_gaps=True)
+
         table = tables[entity]
-        if taken_out(entity).isEmpty():
-            return Outcome(SILVER, entity.name, "kept", table.row_count())
-        kept = lacking_keys(table.read(), withdrawn, ["file_path"])
-        stored = table.rewrite(stack([kept, successors[entity]], fill_gaps=True))
-        return Outcome(SILVER, entity.name, "restored", stored)
+        changed = table.amend(lambda rows: having_keys(rows, withdrawn, ["file_path"]), restored)
+        return Outcome(SILVER, entity.name, "restored" if changed else "kept", table.row_count())
 
     return [*for_each(lake.spark, entities, restore), *gold.refresh(lake)]
 

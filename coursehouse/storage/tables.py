@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +21,7 @@ from coursehouse.workspace import materialized
 
 Notes = Mapping[str, Any]
 Partitions = Mapping[str, str]
+Transform = Callable[[DataFrame], DataFrame]
 
 # From this size on, stored keys are narrowed to those of a load before they are shuffled.
 LARGE_TABLE_ROWS = 50_000_000
@@ -196,6 +197,23 @@ class Table:
         base = dataclasses.replace(self._commit, loads=(), rewritten_in=self.version + 1)
         return self._store(rows, base, None)
 
+    def amend(self, affected: Transform, change: Transform) -> bool:
+        """``rewrite`` by ``change``, if ``affected`` finds any rows; tell whether it did.
+
+        The loads before the first one with such a row stay as they are, and ``change`` gets
+        only the other rows. A table with superseded rows is rewritten whole.
+        """
+        loads = self._commit.loads
+        parts = [loads] if self._has_superseded_rows() else [[load] for load in loads]
+        for kept, part in enumerate(parts):
+            if not affected(self._current(self._scan(part))).isEmpty():
+                base = dataclasses.replace(
+                    self._commit, loads=loads[:kept], rewritten_in=self.version + 1
+                )
+                self._store(change(self._current(self._scan(loads[kept:]))), base, None)
+                return True
+        return False
+
     def compact(self, kept: int = 0) -> int:
         """Rewrite all loads but the ``kept`` oldest as one with evenly sized files.
 
